@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CLEAN = F.col("problem").isNull()
+def clean() -> F.Column:
+    """Records that passed every validation check."""
+    return F.col("problem").isNull()
 
 
 def _count() -> F.Column:
@@ -35,7 +37,7 @@ def host_appearances(adus: DataFrame) -> DataFrame:
 
 def traffic_legs(flows: DataFrame) -> DataFrame:
     """A 'sent' leg and a 'recv' leg per clean record, each with both byte columns."""
-    clean = flows.where(CLEAN)
+    clean = flows.where(clean())
     return clean.select(
         "file_name", "line_no",
         F.inline(F.array(
@@ -67,13 +69,13 @@ def host_traffic(flows: DataFrame) -> DataFrame:
 
 def bytes_sent(flows: DataFrame) -> DataFrame:
     """Byte total of every host that sent at least one clean record (0-byte senders included)."""
-    return (flows.where(CLEAN).groupBy(F.col("sender").alias("host"))
+    return (flows.where(clean()).groupBy(F.col("sender").alias("host"))
             .agg(F.sum("bytes").alias("bytes")))
 
 
 def bytes_received(flows: DataFrame) -> DataFrame:
     """Byte total of every host that received at least one clean record."""
-    return (flows.where(CLEAN).groupBy(F.col("receiver").alias("host"))
+    return (flows.where(clean()).groupBy(F.col("receiver").alias("host"))
             .agg(F.sum("bytes").alias("bytes")))
 
 
@@ -94,7 +96,7 @@ def host_lookup(flows: DataFrame, host: str) -> DataFrame:
     A global aggregate over the records that name the host: the filter runs
     before any shuffle and the result is a single row.
     """
-    mine = flows.where(CLEAN & ((F.col("sender") == host) | (F.col("receiver") == host)))
+    mine = flows.where(clean() & ((F.col("sender") == host) | (F.col("receiver") == host)))
     return mine.agg(
         F.sum(F.when(F.col("sender") == host, F.col("bytes"))).alias("bytes_sent"),
         F.sum(F.when(F.col("receiver") == host, F.col("bytes"))).alias("bytes_recv"),
@@ -109,7 +111,7 @@ def host_detail(flows: DataFrame, host: str, checkpoint: bool = True) -> DataFra
     aggregate of at most two rows, broadcast back. No window or collect over
     the host is used: a busy host may own a tenth of all records.
     """
-    mine = flows.where(CLEAN & ((F.col("sender") == host) | (F.col("receiver") == host)))
+    mine = flows.where(clean() & ((F.col("sender") == host) | (F.col("receiver") == host)))
     legs = mine.select(
         "file_name", "line_no",
         F.inline(F.array(
