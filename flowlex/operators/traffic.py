@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 def clean() -> F.Column:
     """Records that passed every validation check."""
     return F.col("problem").isNull()
@@ -37,8 +38,8 @@ def host_appearances(adus: DataFrame) -> DataFrame:
 
 def traffic_legs(flows: DataFrame) -> DataFrame:
     """A 'sent' leg and a 'recv' leg per clean record, each with both byte columns."""
-    clean = flows.where(clean())
-    return clean.select(
+    kept = flows.where(clean())
+    return kept.select(
         "file_name", "line_no",
         F.inline(F.array(
             F.struct(F.lit("sent").alias("leg"), F.col("sender").alias("host"),
