@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flowlex.functions.text import token_array
 from flowlex.operators import lexicon as match
+from flowlex.operators import sketches
 from flowlex.operators import text as words
 from flowlex.sources import comments as src
 from flowlex.sources.lexicon import DEFAULT_FILE, Lexicon, load_lexicon
@@ -117,6 +118,13 @@ def top_words_by_month(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_
         "period", "rank", "word", "n")
 
 
+def approx_distinct_words_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct words per dump month (HyperLogLog++)."""
+    docs = comment_bodies(spark, data_dir).select(
+        "period", F.explode(token_array(F.col("body"), "text")).alias("word"))
+    return sketches.approx_distinct(docs, "word", ["period"], out="distinct_words")
+
+
 # ---------------------------------------------------------------- lexicon matching
 
 def lexicon_exact_matches(spark: SparkSession, data_dir: str, file: str = DEFAULT_FILE) -> DataFrame:

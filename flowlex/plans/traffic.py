@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlex.operators import audit, ranking
+from flowlex.operators import audit, graph, ranking, sketches
 from flowlex.operators import traffic as ops
 from flowlex.operators.patterns import (
     collect_pattern_groups,
@@ -333,3 +333,33 @@ GROUP BY role, host"""
 
 DIFF_RESULTS_SQL = PARSED_ADUS_SQL + """
 SELECT 'left' AS side, host, n FROM sender_counts WHERE false"""
+
+APPROX_DISTINCT_HOSTS_SQL = PARSED_ADUS_SQL + """
+SELECT CAST(count(DISTINCT host) AS DOUBLE) AS distinct_hosts FROM (
+  SELECT host1 AS host FROM parsed WHERE host1 IS NOT NULL AND host2 IS NOT NULL
+  UNION ALL
+  SELECT host2 FROM parsed WHERE host1 IS NOT NULL AND host2 IS NOT NULL) h"""
+
+
+# ---------------------------------------------------------------- estimates and graph
+
+def approx_distinct_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct hosts at either end of usable records (HyperLogLog++)."""
+    return sketches.approx_distinct(ops.endpoint_hosts(adus(spark, data_dir)), "host", out="distinct_hosts")
+
+
+def approx_adu_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated 0.5, 0.9, 0.99 and 0.999 quantiles of clean record sizes."""
+    clean = adus(spark, data_dir).where(F.col("problem").isNull())
+    return sketches.approx_quantiles(clean, "bytes").select(F.col("q").cast("double"), "bytes")
+
+
+def approx_top_receivers(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Hosts receiving at least ``share`` of all records, with their record count."""
+    counts = receiver_counts(spark, data_dir)
+    return sketches.heavy_hitters(counts, "host", "n", share).select("host", F.col("n").alias("n_est"))
+
+
+def host_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of the undirected host graph, named by their smallest host."""
+    return graph.connected_components(adus(spark, data_dir))
