@@ -334,7 +334,7 @@ GROUP BY role, host"""
 DIFF_RESULTS_SQL = PARSED_ADUS_SQL + """
 SELECT 'left' AS side, host, n FROM sender_counts WHERE false"""
 
-APPROX_DISTINCT_HOSTS_SQL = PARSED_ADUS_SQL + """
+DISTINCT_HOSTS_SQL = PARSED_ADUS_SQL + """
 SELECT CAST(count(DISTINCT host) AS DOUBLE) AS distinct_hosts FROM (
   SELECT host1 AS host FROM parsed WHERE host1 IS NOT NULL AND host2 IS NOT NULL
   UNION ALL
