@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlex.sources.tables import spread_small_input
+
 STRING, BIGINT, BOOLEAN, EPOCH, EDITED = "string", "bigint", "boolean", "epoch", "edited"
 
 # The 21 fields of a comment record, in their usual order, with how each is typed.
@@ -71,7 +73,7 @@ def _typed_field(obj: Column, name: str, kind: str) -> Column:
 
 def _parsed(lines: DataFrame) -> DataFrame:
     wrapped = _wrapped(F.col("line"))
-    return lines.select("*", wrapped.alias("_json")).withColumn(
+    return spread_small_input(lines).select("*", wrapped.alias("_json")).withColumn(
         "_valid", _is_one_object(F.col("line"), F.col("_json")))
 
 

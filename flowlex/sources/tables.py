@@ -51,6 +51,23 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFra
             .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read by fewer tasks than the cluster runs at once.
+
+    A small file with one or two row groups is scanned by one or two tasks;
+    CPU-heavy parsing after it would leave the other cores idle. Inputs that
+    already have enough partitions (any large input) are returned unchanged,
+    so no raw-data shuffle happens at scale. Streaming inputs are left as
+    they are.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of appended files.

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlex.sources.tables import spread_small_input
 from flowlex.functions.traffic import (
     direction_of,
     epoch_timestamp,
@@ -31,18 +32,24 @@ def parse_adus(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     too_few_fields (under five fields), bad_endpoint, bad_direction,
     signed_bytes or bad_bytes that applies, else NULL. Each column is derived
     from its own field, independently of the others.
+
+    The fields are split once per line by a one-element ``explode``: a filter
+    on a generator's output is not pushed below it, so later filters (such as
+    ``problem IS NULL``) read the split fields instead of splitting again.
     """
-    fields = split_fields(F.col("line"))
-    n_fields = F.coalesce(F.size(fields), F.lit(0))
+    keep = ["line"] if keep_line else []
+    split = spread_small_input(lines).select(
+        "file_name", "line_no", *keep, F.explode(F.array(split_fields(F.col("line")))).alias("_f"))
+    fields = F.col("_f")
     size_field = F.get(fields, 5)
-    parsed = lines.select(
-        "file_name", "line_no", *(["line"] if keep_line else []),
+    parsed = split.select(
+        "file_name", "line_no", *keep,
         epoch_timestamp(F.get(fields, 1)).alias("ts"),
         host_of(F.get(fields, 2)).alias("host1"),
         direction_of(F.get(fields, 3)).alias("direction"),
         host_of(F.get(fields, 4)).alias("host2"),
         unsigned_bytes(size_field).alias("bytes"),
-        n_fields.alias("_n"),
+        F.coalesce(F.size(fields), F.lit(0)).alias("_n"),
         is_signed_number(size_field).alias("_signed"),
     )
     problem = (
