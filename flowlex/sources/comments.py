@@ -115,3 +115,19 @@ def comment_bodies_compat(lines: DataFrame) -> DataFrame:
     """Every line, JSON or not, with the body cut out as the original comment job did."""
     return lines.select("file_name", "line_no", period_of(F.col("file_name")).alias("period"),
                         compat_body(F.col("line")).alias("body"))
+
+
+def read_monthly_corpus(spark, path: str, mode: str = "text") -> DataFrame:
+    """Read monthly dump files (plain or bzip2, any glob) as ``period, file_name, line_no, id, body``.
+
+    ``mode="text"`` decodes the JSON; ``mode="compat"`` cuts the raw body text
+    as the original job did (``id`` is then NULL).
+    """
+    from flowlex.sources.tables import read_lines
+
+    lines = read_lines(spark, path)
+    if mode == "compat":
+        bodies = comment_bodies_compat(lines).withColumn("id", F.lit(None).cast("string"))
+    else:
+        bodies = comment_bodies(lines)
+    return bodies.select("period", "file_name", "line_no", "id", "body")

@@ -41,7 +41,7 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFra
         return (spark.read.text(path)
                 .select(F.col("_metadata.file_path").alias("file_name"),
                         F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line")))
-    whole = spark.read.option("wholetext", True).text(path).select(
+    whole = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), "value")
     # A final line break ends the last line; it does not start an empty one.
     body = F.regexp_replace("value", r"(\r\n|\n|\r)\z", "")

@@ -24,7 +24,7 @@ from flowlex.functions.traffic import (
 PARSED_COLUMNS = ["file_name", "line_no", "ts", "host1", "direction", "host2", "bytes", "problem"]
 
 
-def parse_adus(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+def parse_adus(lines: DataFrame, keep_line: bool = False, strict: bool = False) -> DataFrame:
     """``(file_name, line_no, line)`` to one typed record per line.
 
     Columns: file_name, line_no, ts, host1, direction, host2, bytes, problem
@@ -33,6 +33,8 @@ def parse_adus(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     signed_bytes or bad_bytes that applies, else NULL. Each column is derived
     from its own field, independently of the others.
 
+    With ``strict`` the first invalid line fails the job instead.
+
     The fields are split once per line by a one-element ``explode``: a filter
     on a generator's output is not pushed below it, so later filters (such as
     ``problem IS NULL``) read the split fields instead of splitting again.
@@ -59,6 +61,10 @@ def parse_adus(lines: DataFrame, keep_line: bool = False) -> DataFrame:
         .when(F.coalesce(F.col("_signed"), F.lit(False)), "signed_bytes")
         .when(F.col("bytes").isNull(), "bad_bytes")
     )
+    if strict:
+        message = F.concat(F.lit("invalid trace line "), F.col("file_name"), F.lit(":"),
+                           F.col("line_no").cast("string"), F.lit(": "), problem)
+        problem = F.when(problem.isNotNull(), F.raise_error(message).cast("string"))
     return parsed.withColumn("problem", problem).drop("_n", "_signed")
 
 
