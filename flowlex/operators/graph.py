@@ -8,8 +8,8 @@ with the smallest host (in code-point order) of its component.
 Each pass is two joins and one ``min`` aggregation, combined map-side, so a
 hub host with millions of peers sends one partial minimum per task, not one
 row per edge; adaptive execution splits the hub's skewed join partition. The
-label table is checkpointed to the shared checkpoint folder after every pass,
-which cuts the lineage and lets a restarted task re-read it.
+label table is written to the shared work folder after every pass, which cuts
+the lineage and lets a restarted task re-read it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlex.session import materialize
+
 MAX_PASSES = 100
 
 
@@ -35,15 +37,15 @@ def vertices(adus: DataFrame) -> DataFrame:
 
 def connected_components(adus: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """``(host, component, n_hosts)``: component is the smallest host of the component."""
-    edges = undirected_edges(adus).checkpoint(eager=True)
-    labels = vertices(adus).select("host", F.col("host").alias("label")).checkpoint(eager=True)
+    edges = materialize(undirected_edges(adus), "component-edges")
+    labels = materialize(vertices(adus).select("host", F.col("host").alias("label")), "component-labels")
     for _ in range(max_passes):
         from_a = edges.join(labels.withColumnRenamed("host", "a"), "a").select(
             F.col("b").alias("host"), "label")
         from_b = edges.join(labels.withColumnRenamed("host", "b"), "b").select(
             F.col("a").alias("host"), "label")
         offers = labels.unionByName(from_a).unionByName(from_b)
-        updated = offers.groupBy("host").agg(F.min("label").alias("label")).checkpoint(eager=True)
+        updated = materialize(offers.groupBy("host").agg(F.min("label").alias("label")), "component-labels")
         changed = (updated.join(labels.withColumnRenamed("label", "old"), "host")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = updated
