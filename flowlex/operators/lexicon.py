@@ -14,6 +14,10 @@ length, so no match is produced twice.
 Whether a document has any match is decided inside its own row: the token
 array is tested against hashed term sets (``IN`` becomes ``INSET``), so the
 per-document ``Info``/``Null`` count needs no shuffle by document.
+
+A lexicon too large for the driver is matched with a shuffle join instead,
+and each document's ``Info``/``Null`` comes from an aggregation by a
+generated document id over the stored match rows.
 """
 
 from __future__ import annotations
@@ -71,10 +75,52 @@ def token_matches(tokens: DataFrame, lex: Lexicon, kind: str | None = None,
     entries = entries.select(F.col("line_no").alias("lex_line"), "term", "is_prefix", "category")
     cols = tokens.columns
     exploded = tokens.select(*cols, F.inline(candidates(F.col(token_col), lex)))
-    joined = exploded.join(F.broadcast(entries), _join_condition(F.col(token_col)), "inner")
+    joined = exploded.join(_side(entries, lex), _join_condition(F.col(token_col)), "inner")
     return joined.select(*cols, "lex_line", "term", "category")
 
 
+def _side(entries: DataFrame, lex: Lexicon) -> DataFrame:
+    return F.broadcast(entries) if lex.small else entries
+
+
+def _token_candidates(tokens: Column, lex: Lexicon) -> Column:
+    return F.flatten(F.transform(tokens, lambda t: F.transform(
+        candidates(t, lex), lambda c: F.struct(
+            F.lit(None).cast("string").alias("doc_key"), c["cand"].alias("cand"),
+            c["cand_len"].alias("cand_len"), F.length(t).alias("tok_len")))))
+
+
+def _cond() -> Column:
+    return (F.col("cand") == F.col("term")) & (F.col("is_prefix") | (F.col("cand_len") == F.col("tok_len")))
+
+
+def _match_keys_large(docs: DataFrame, tokens_col: str, lex: Lexicon, group: list[str],
+                      categories: bool, coverage: bool) -> DataFrame:
+    from flowlex.session import materialize
+
+    tokens = F.coalesce(F.col(tokens_col), F.array().cast("array<string>"))
+    # One marker per document keeps documents without tokens; the id tells documents apart.
+    marker = F.array(F.struct(F.lit("doc").alias("doc_key"), F.lit(None).cast("string").alias("cand"),
+                              F.lit(None).cast("int").alias("cand_len"), F.lit(None).cast("int").alias("tok_len")))
+    with_id = docs.withColumn("_doc", F.monotonically_increasing_id())
+    rows = with_id.select(*group, "_doc", F.inline(F.concat(marker, _token_candidates(tokens, lex))))
+    entries = lex.entries.select("term", "is_prefix", "category")
+    matched = materialize(rows.join(entries, _cond(), "left").select(*group, "_doc", "doc_key", "category"),
+                          "lexicon-matches")
+    parts = []
+    if categories:
+        parts.append(matched.where(F.col("category").isNotNull())
+                     .groupBy(*group, F.col("category").alias("key")).agg(F.count(F.lit(1)).alias("n")))
+    if coverage:
+        per_doc = matched.groupBy(*group, "_doc").agg(F.count("category").alias("_m"))
+        flag = F.when(F.col("_m") > 0, F.lit(INFO)).otherwise(F.lit(NULL_KEY))
+        parts.append(per_doc.groupBy(*group, flag.alias("key")).agg(F.count(F.lit(1)).alias("n")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def match_keys(docs: DataFrame, tokens_col: str, lex: Lexicon, group: list[str],
                categories: bool = True, coverage: bool = True) -> DataFrame:
     """Count report keys per group in one pass over the documents.
@@ -85,11 +131,10 @@ def match_keys(docs: DataFrame, tokens_col: str, lex: Lexicon, group: list[str],
     marker element that carries its coverage key; a left broadcast hash join
     attaches categories; one aggregation counts keys.
     """
+    if not lex.small:
+        return _match_keys_large(docs, tokens_col, lex, group, categories, coverage)
     tokens = F.coalesce(F.col(tokens_col), F.array().cast("array<string>"))
-    per_token = F.flatten(F.transform(tokens, lambda t: F.transform(
-        candidates(t, lex), lambda c: F.struct(
-            F.lit(None).cast("string").alias("doc_key"), c["cand"].alias("cand"),
-            c["cand_len"].alias("cand_len"), F.length(t).alias("tok_len")))))
+    per_token = _token_candidates(tokens, lex)
     elements = per_token if categories else F.array().cast(
         "array<struct<doc_key:string,cand:string,cand_len:int,tok_len:int>>")
     if coverage:
@@ -100,8 +145,7 @@ def match_keys(docs: DataFrame, tokens_col: str, lex: Lexicon, group: list[str],
         elements = F.concat(marker, elements)
     rows = docs.select(*group, F.inline(elements))
     entries = lex.entries.select("term", "is_prefix", "category")
-    cond = (F.col("cand") == F.col("term")) & (F.col("is_prefix") | (F.col("cand_len") == F.col("tok_len")))
-    joined = rows.join(F.broadcast(entries), cond, "left")
+    joined = rows.join(F.broadcast(entries), _cond(), "left")
     keys = joined.select(*group, F.coalesce(F.col("doc_key"), F.col("category")).alias("key"))
     return (keys.where(F.col("key").isNotNull())
             .groupBy(*group, "key").agg(F.count(F.lit(1)).alias("n")))
@@ -117,6 +161,8 @@ def category_counts(docs: DataFrame, tokens_col: str, lex: Lexicon, group: list[
 def coverage_counts(docs: DataFrame, tokens_col: str, lex: Lexicon, group: list[str] | None = None) -> DataFrame:
     """Documents with at least one match (``Info``) and without (``Null``)."""
     group = group or []
+    if not lex.small:
+        return match_keys(docs, tokens_col, lex, group, categories=False, coverage=True)
     flag = F.when(has_match(F.col(tokens_col), lex), F.lit(INFO)).otherwise(F.lit(NULL_KEY))
     return docs.groupBy(*group, flag.alias("key")).agg(F.count(F.lit(1)).alias("n"))
 

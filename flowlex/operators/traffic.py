@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlex.session import materialize
+
 
 def clean() -> F.Column:
     """Records that passed every validation check."""
@@ -104,10 +106,10 @@ def host_lookup(flows: DataFrame, host: str) -> DataFrame:
     ).select(F.lit(host).alias("host"), "bytes_sent", "bytes_recv")
 
 
-def host_detail(flows: DataFrame, host: str, checkpoint: bool = True) -> DataFrame:
+def host_detail(flows: DataFrame, host: str, store: bool = True) -> DataFrame:
     """Every clean record size of one host, per role, with that role's total.
 
-    The selected legs are checkpointed to the shared checkpoint folder first,
+    The selected legs are first written as a table in the shared work folder,
     so the trace is scanned once; the two role totals are then a global
     aggregate of at most two rows, broadcast back. No window or collect over
     the host is used: a busy host may own a tenth of all records.
@@ -121,8 +123,8 @@ def host_detail(flows: DataFrame, host: str, checkpoint: bool = True) -> DataFra
             F.struct(F.lit("recv").alias("role"), (F.col("receiver") == host).alias("_hit"),
                      F.col("bytes").alias("bytes")),
         ))).where("_hit").drop("_hit")
-    if checkpoint:
-        legs = legs.checkpoint(eager=True)
+    if store:
+        legs = materialize(legs, "host-detail")
     totals = legs.groupBy("role").agg(F.sum("bytes").alias("role_total"))
     return legs.join(F.broadcast(totals), "role").select(
         "file_name", "line_no", "role", "bytes", "role_total")

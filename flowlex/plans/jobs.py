@@ -53,8 +53,11 @@ def _quarantine(staged: DataFrame, out: str, overwrite: bool) -> None:
 
 
 def _stage(spark: SparkSession, data_dir: str, out: str, overwrite: bool) -> DataFrame:
+    """Stage the trace, quarantine rejected lines and write the count of each problem."""
     staged = stage_trace(spark, read_table(spark, data_dir, "adu_lines"), f"{out}/parsed", overwrite)
     _quarantine(staged, out, overwrite)
+    (problem_counts(staged).coalesce(1).write.mode(_mode(overwrite))
+     .option("sep", "\t").csv(f"{out}/problems"))
     return staged
 
 
@@ -105,8 +108,6 @@ def host_bytes_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Bytes sent and received per host: part files, merged file, top lists, overlap, problem counts."""
     out = out_dir or run_dir(spark, "host_bytes_job")
     staged = _stage(spark, data_dir, out, overwrite)
-    (problem_counts(staged).coalesce(1).write.mode(_mode(overwrite))
-     .option("sep", "\t").csv(f"{out}/problems"))
     results.write_tsv(ops.host_traffic(staged), f"{out}/parts", "host", parts, overwrite)
     results.merge_parts(spark, f"{out}/parts", f"{out}/merged", overwrite)
     totals = results.read_tsv(spark, f"{out}/parts", TRAFFIC_SCHEMA)

@@ -170,8 +170,10 @@ def lexicon_report_by_subreddit(spark: SparkSession, data_dir: str, file: str =
 def lexicon_report_by_created_month(spark: SparkSession, data_dir: str,
                                     file: str = DEFAULT_FILE) -> DataFrame:
     """The lexicon report by the UTC month a comment was written."""
+    # Render the instant as UTC wall-clock time, whatever the session time zone.
+    zone = spark.conf.get("spark.sql.session.timeZone")
     records = comment_records(spark, data_dir).select(
-        F.date_format("created_utc", "yyyy-MM").alias("period"),
+        F.date_format(F.to_utc_timestamp("created_utc", zone), "yyyy-MM").alias("period"),
         token_array(F.col("body"), "text").alias("tokens"))
     report = match.lexicon_report(records, "tokens", _lexicon(spark, data_dir, file), ["period"])
     return _sorted_report(report, ["period"])

@@ -4,7 +4,8 @@ Flag ``1`` marks a prefix term; any other non-empty flag an exact term; an
 empty flag skips the line. Terms and categories are kept exactly as written,
 and repeated entries each count. A lexicon is configuration: after a size
 check it is brought to the driver once, to plan the matching join (term
-lengths, term sets) and to broadcast it as a local table.
+lengths, term sets) and to broadcast it as a local table. A lexicon above the
+size bound stays distributed and is matched by a shuffle join.
 """
 
 from __future__ import annotations
@@ -70,6 +71,7 @@ class Lexicon:
     prefix_terms: tuple[str, ...]
     lengths: tuple[int, ...]          # distinct term lengths, in characters
     prefix_lengths: tuple[int, ...]   # distinct prefix-term lengths
+    small: bool = True                # entries held on the driver and broadcast
 
     @property
     def all_terms(self) -> tuple[str, ...]:
@@ -78,13 +80,18 @@ class Lexicon:
 
 def load_lexicon(spark: SparkSession, lines: DataFrame, file: str = DEFAULT_FILE,
                  max_entries: int = MAX_ENTRIES) -> Lexicon:
-    """Validate and load one lexicon file; a missing file or a bad line raises."""
+    """Validate and load one lexicon file; a missing file or a bad line raises.
+
+    A lexicon of at most ``max_entries`` entries is held on the driver and
+    broadcast. A larger one stays a distributed table: only its distinct term
+    lengths (at most the longest term's length) come to the driver, and
+    matching uses a shuffle join instead (see :mod:`flowlex.operators.lexicon`).
+    """
+    if lines.where(F.col("file_name") == file).limit(1).count() == 0:
+        raise FileNotFoundError(f"lexicon file {file!r} not found")
     rows = lexicon_entries(lines, file).limit(max_entries + 1).collect()
-    if not rows:
-        if lines.where(F.col("file_name") == file).limit(1).count() == 0:
-            raise FileNotFoundError(f"lexicon file {file!r} not found")
     if len(rows) > max_entries:
-        raise ValueError(f"lexicon {file!r} has more than {max_entries} entries")
+        return _large_lexicon(spark, lines, file)
     entries = spark.createDataFrame([tuple(r) for r in rows], ENTRY_SCHEMA)
     exact = tuple(sorted({r.term for r in rows if not r.is_prefix}))
     prefix = tuple(sorted({r.term for r in rows if r.is_prefix}))
@@ -95,3 +102,18 @@ def load_lexicon(spark: SparkSession, lines: DataFrame, file: str = DEFAULT_FILE
         lengths=tuple(sorted({len(t) for t in exact} | {len(t) for t in prefix})),
         prefix_lengths=tuple(sorted({len(t) for t in prefix})),
     )
+
+
+def _large_lexicon(spark: SparkSession, lines: DataFrame, file: str) -> Lexicon:
+    from flowlex.session import materialize
+
+    entries = materialize(lexicon_entries(lines, file), "lexicon-entries")
+    lengths = entries.select(F.length("term").alias("n"), "is_prefix").distinct().collect()
+    return Lexicon(
+        entries=entries,
+        exact_terms=(),
+        prefix_terms=(),
+        lengths=tuple(sorted({r.n for r in lengths})),
+        prefix_lengths=tuple(sorted({r.n for r in lengths if r.is_prefix})),
+        small=False,
+    )

@@ -144,3 +144,20 @@ def test_compat_body_cut(spark):
     lines = ['{"body":"a\\"b","x":1}', '{"body": "spaced"}', '{"id":"1","body":"tail']
     got = [r.body for r in src.comment_bodies_compat(lines_df(spark, lines, "RC_2011-01/p")).orderBy("line_no").collect()]
     assert got == ['a\\"b', None, "tail"]
+
+
+def test_large_lexicon_path_agrees(spark, lex, comment_lines):
+    lines = lines_df(spark, LEXICON, "lex/test.dic").withColumn("line_no", F.col("line_no").cast("int"))
+    large = load_lexicon(spark, lines, "lex/test.dic", max_entries=3)
+    assert not large.small and large.lengths == lex.lengths
+    for mode, bodies in (("text", src.comment_bodies), ("compat", src.comment_bodies_compat)):
+        docs = bodies(comment_lines).withColumn("tokens", token_array(F.col("body"), mode))
+        for group in ([], ["period"]):
+            small_rows = sorted(map(tuple, match.lexicon_report(docs, "tokens", lex, group).collect()))
+            large_rows = sorted(map(tuple, match.lexicon_report(docs, "tokens", large, group).collect()))
+            assert small_rows == large_rows
+        assert (sorted(map(tuple, match.coverage_counts(docs, "tokens", large).collect()))
+                == sorted(map(tuple, match.coverage_counts(docs, "tokens", lex).collect())))
+    tokens = spark.createDataFrame([("warp", 1), ("war", 2), ("banking", 3)], "token string, pos int")
+    assert (sorted(map(tuple, match.token_matches(tokens, large).collect()))
+            == sorted(map(tuple, match.token_matches(tokens, lex).collect())))
