@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flowlex.operators import ranking
 from flowlex.operators import traffic as ops
+from flowlex.plans import traffic as traffic_sql
 from flowlex.session import run_dir
 from flowlex.sources import results
 from flowlex.sources.tables import read_table
@@ -82,3 +83,22 @@ def console_tar_lookup(spark: SparkSession, data_dir: str, host: str = DEFAULT_H
 def console_tar_ext_detail(spark: SparkSession, data_dir: str, host: str = DEFAULT_HOST) -> DataFrame:
     """Every clean record of one host per role, with the role's byte total."""
     return ops.host_detail(_flows(spark, data_dir), host)
+
+
+# ---------------------------------------------------------------- reference SQL (default parameters)
+
+CONSOLE_SEND_QUERY_SQL = traffic_sql.PARSED_ADUS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY bytes DESC, host) AS INTEGER) AS rank, host, bytes FROM bytes_sent"""
+CONSOLE_RECV_QUERY_SQL = traffic_sql.PARSED_ADUS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY bytes DESC, host) AS INTEGER) AS rank, host, bytes FROM bytes_received"""
+CONSOLE_TAR_LOOKUP_SQL = traffic_sql.PARSED_ADUS_SQL + f"""
+SELECT '{DEFAULT_HOST}' AS host,
+  CAST(sum(CASE WHEN sender = '{DEFAULT_HOST}' THEN bytes END) AS BIGINT) AS bytes_sent,
+  CAST(sum(CASE WHEN receiver = '{DEFAULT_HOST}' THEN bytes END) AS BIGINT) AS bytes_recv
+FROM flows WHERE problem IS NULL"""
+CONSOLE_TAR_EXT_DETAIL_SQL = traffic_sql.PARSED_ADUS_SQL + f"""
+, detail AS (
+  SELECT file_name, line_no, 'sent' AS role, bytes FROM flows WHERE problem IS NULL AND sender = '{DEFAULT_HOST}'
+  UNION ALL
+  SELECT file_name, line_no, 'recv' AS role, bytes FROM flows WHERE problem IS NULL AND receiver = '{DEFAULT_HOST}')
+SELECT file_name, line_no, role, bytes, CAST(sum(bytes) OVER (PARTITION BY role) AS BIGINT) AS role_total FROM detail"""

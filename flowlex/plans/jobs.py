@@ -21,6 +21,8 @@ from flowlex.operators import lexicon as match
 from flowlex.operators import text as words
 from flowlex.functions.text import token_array
 from flowlex.operators import traffic as ops
+from flowlex.plans import text as text_sql
+from flowlex.plans import traffic as traffic_sql
 from flowlex.session import run_dir
 from flowlex.sources import comments as src
 from flowlex.sources import results
@@ -262,3 +264,21 @@ def monthly_lexicon_job(spark: SparkSession, data_dir: str, file: str = DEFAULT_
     (lines_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report").text(f"{out}/reports"))
     return written.select("period", "key", "n")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+HOST_COUNT_JOB_SQL = traffic_sql.HOST_APPEARANCES_SQL
+SENDER_COUNT_JOB_SQL = traffic_sql.SENDER_COUNTS_SQL
+RECEIVER_COUNT_JOB_SQL = traffic_sql.RECEIVER_COUNTS_SQL
+HOST_BYTES_JOB_SQL = traffic_sql.HOST_TRAFFIC_SQL
+TSV_ROUND_TRIP_SQL = traffic_sql.HOST_TRAFFIC_SQL
+REPORT_ROUND_TRIP_SQL = traffic_sql.RECEIVER_COUNTS_SQL
+MERGE_PARTS_SQL = traffic_sql.PARSED_ADUS_SQL + """
+SELECT host || chr(9) || CAST(bytes_sent AS VARCHAR) || chr(9) || CAST(bytes_recv AS VARCHAR) AS line FROM host_traffic"""
+SENDER_COUNT_AUDIT_JOB_SQL = "SELECT 'stored' AS side, 'none' AS host, CAST(0 AS BIGINT) AS n WHERE false"
+RECEIVER_COUNT_AUDIT_JOB_SQL = SENDER_COUNT_AUDIT_JOB_SQL
+BYTE_WEIGHT_CHECK_JOB_SQL = "SELECT 'sender' AS role, 'combined' AS side, 'none' AS host, CAST(0 AS BIGINT) AS n WHERE false"
+WORD_COUNT_JOB_SQL = text_sql.PAGE_WORD_COUNTS_SQL
+SINGLE_MONTH_LEXICON_JOB_SQL = text_sql.SINGLE_MONTH_REPORT_SQL
+MONTHLY_LEXICON_JOB_SQL = text_sql.MONTHLY_LEXICON_REPORT_SQL

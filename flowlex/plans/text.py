@@ -312,3 +312,88 @@ SELECT file_name, CAST(line_no AS INTEGER) AS line_no, line,
   CASE WHEN p[2] = '' THEN 'empty_flag' ELSE 'unmatchable' END AS reason
 FROM (SELECT *, string_split(line, '/') AS p FROM lexicon_lines)
 WHERE p[2] = '' OR regexp_matches(p[1], '[ \t\-+`.~@$#&%;=*^!'':(),?{}\[\]_\\/"]') OR lower(p[1]) <> p[1]"""
+
+_JSON_INTEGERS = "('UBIGINT', 'BIGINT')"
+
+
+def _record_field_sql(name: str, kind: str) -> str:
+    path = f"'$.{name}'"
+    json_type = f"json_type(j, {path})"
+    if kind == src.STRING:
+        value = f"CASE WHEN {json_type} = 'VARCHAR' THEN json_extract_string(j, {path}) END"
+    elif kind == src.BIGINT:
+        value = f"CASE WHEN {json_type} IN {_JSON_INTEGERS} THEN TRY_CAST(json_extract(j, {path}) AS BIGINT) END"
+    elif kind == src.BOOLEAN:
+        value = f"CASE WHEN {json_type} = 'BOOLEAN' THEN CAST(json_extract(j, {path}) AS BOOLEAN) END"
+    elif kind == src.EPOCH:
+        text_value = f"json_extract_string(j, {path})"
+        seconds = (f"CASE WHEN {json_type} IN {_JSON_INTEGERS} THEN TRY_CAST(json_extract(j, {path}) AS BIGINT) "
+                   f"WHEN {json_type} = 'VARCHAR' AND regexp_full_match({text_value}, '-?[0-9]+') "
+                   f"THEN TRY_CAST({text_value} AS BIGINT) END")
+        value = f"make_timestamp(({seconds}) * 1000000)"
+    else:
+        value = (f"CASE WHEN {json_type} = 'BOOLEAN' THEN CAST(json_extract(j, {path}) AS BOOLEAN) "
+                 f"WHEN {json_type} IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN true END")
+    return f"{value} AS {name}"
+
+
+# Typed records, one column per comment field, generated from the same field list as the query.
+COMMENT_RECORDS_SQL = (
+    "SELECT file_name, line_no, nullif(regexp_extract(file_name, 'RC_([0-9]{4}-[0-9]{2})', 1), '') AS period, "
+    + ", ".join(_record_field_sql(n, k) for n, k in src.COMMENT_FIELDS)
+    + " FROM (SELECT file_name, line_no, CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line END END AS j"
+    + " FROM comment_lines) checked WHERE j IS NOT NULL")
+
+LEXICON_REPORT_BY_CREATED_MONTH_SQL = (
+    "WITH records AS (" + COMMENT_RECORDS_SQL.replace("SELECT file_name,", "SELECT row_number() OVER () AS rid, file_name,", 1)
+    + "), toks AS (SELECT rid, strftime(created_utc, '%Y-%m') AS period, "
+    r"""list_filter(string_split(lower(regexp_replace(regexp_replace(body, """ + _DELETE + r""", '', 'g'),
+      '[_\\/"\t\n\r]', ' ', 'g')), ' '), lambda t: regexp_matches(t, '[^\x00-\x20]')) AS tl FROM records
+), tokens AS (SELECT rid, period, unnest(tl) AS token FROM toks
+), lex AS (
+  SELECT CAST(line_no AS INTEGER) AS lex_line, p[1] AS term, p[2] = '1' AS is_prefix, p[3] AS category
+  FROM (SELECT line_no, string_split(line, '/') AS p FROM lexicon_lines WHERE file_name = 'lexicon/full_16.dic')
+  WHERE p[2] <> ''
+), matches AS (
+  SELECT t.rid, t.period, l.category FROM tokens t JOIN lex l
+    ON (t.token = l.term) OR (l.is_prefix AND starts_with(t.token, l.term))
+)
+SELECT period, category AS key, count(*) AS n FROM matches GROUP BY period, category
+UNION ALL
+SELECT period, CASE WHEN rid IN (SELECT rid FROM matches) THEN 'Info' ELSE 'Null' END, count(*) FROM toks GROUP BY 1, 2""")
+
+LEXICON_ENTRIES_SQL = """
+SELECT file_name, CAST(line_no AS INTEGER) AS line_no, p[1] AS term, p[2] = '1' AS is_prefix, p[3] AS category
+FROM (SELECT file_name, line_no, string_split(line, '/') AS p FROM lexicon_lines WHERE file_name = 'lexicon/full_16.dic')
+WHERE p[2] <> ''"""
+
+PAGE_SQL = r"""
+WITH page_docs AS (
+  SELECT row_number() OVER () AS rid,
+    list_filter(string_split(lower(regexp_replace(regexp_replace(line, """ + _DELETE + r""", '', 'g'),
+      '[_\\/"\t\n\r]', ' ', 'g')), ' '), lambda t: regexp_matches(t, '[^\x00-\x20]')) AS toks
+  FROM page_lines
+), page_tokens AS (
+  SELECT rid, unnest(toks) AS token FROM page_docs
+), lex AS (
+  SELECT CAST(line_no AS INTEGER) AS lex_line, p[1] AS term, p[2] = '1' AS is_prefix, p[3] AS category
+  FROM (SELECT line_no, string_split(line, '/') AS p FROM lexicon_lines WHERE file_name = 'lexicon/full_16.dic')
+  WHERE p[2] <> ''
+), page_matches AS (
+  SELECT t.rid, l.category FROM page_tokens t JOIN lex l
+    ON (t.token = l.term) OR (l.is_prefix AND starts_with(t.token, l.term))
+)
+"""
+
+PAGE_LEXICON_REPORT_SQL = PAGE_SQL + """
+SELECT category AS key, count(*) AS n FROM page_matches GROUP BY category
+UNION ALL
+SELECT CASE WHEN rid IN (SELECT rid FROM page_matches) THEN 'Info' ELSE 'Null' END, count(*) FROM page_docs GROUP BY 1"""
+
+PAGE_WORD_COUNTS_SQL = PAGE_SQL + "SELECT token AS word, count(*) AS n FROM page_tokens GROUP BY token"
+
+SINGLE_MONTH_REPORT_SQL = COMMENT_SQL + """
+SELECT category AS key, count(*) AS n FROM matches WHERE period = '2013-06' GROUP BY category
+UNION ALL
+SELECT CASE WHEN rid IN (SELECT rid FROM matches) THEN 'Info' ELSE 'Null' END, count(*) FROM bodies
+WHERE period = '2013-06' GROUP BY 1"""

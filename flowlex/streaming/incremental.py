@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlex.operators.traffic import host_traffic
+from flowlex.plans import text as text_sql
+from flowlex.plans import traffic as traffic_sql
 from flowlex.session import run_dir
 from flowlex.sources import comments as src
 from flowlex.sources.tables import read_table
@@ -115,3 +117,14 @@ def latest_comment_versions(spark: SparkSession, data_dir: str, table: str | Non
     table = table or run_dir(spark, "comment_versions")
     records = src.comment_records(read_table(spark, data_dir, "comment_lines"))
     return upsert_latest_versions(spark, records, table)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+HOST_TRAFFIC_INCREMENTAL_MERGE_SQL = traffic_sql.HOST_TRAFFIC_SQL
+LATEST_COMMENT_VERSIONS_SQL = f"""
+SELECT id, file_name, line_no, period, retrieved_on, score, edited, body FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC NULLS LAST, file_name DESC,
+                                                        line_no DESC) AS pick
+  FROM ({text_sql.COMMENT_RECORDS_SQL}) records WHERE id IS NOT NULL) ranked
+WHERE pick = 1"""

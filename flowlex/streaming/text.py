@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flowlex.functions.text import token_array
 from flowlex.operators import lexicon as match
+from flowlex.plans import text as text_sql
 from flowlex.session import run_dir
 from flowlex.sources import comments as src
 from flowlex.sources.lexicon import DEFAULT_FILE, load_lexicon
@@ -58,3 +59,9 @@ def stream_word_counts(spark: SparkSession, data_dir: str, work: str | None = No
              .trigger(availableNow=True).start())
     run_to_end(query)
     return latest_values(spark, f"{work}/words", ["word"], ["n"], "word string, n bigint")
+
+
+# ---------------------------------------------------------------- reference SQL (final results)
+
+STREAM_MONTHLY_LEXICON_REPORT_SQL = text_sql.MONTHLY_LEXICON_REPORT_SQL
+STREAM_WORD_COUNTS_SQL = text_sql.PAGE_WORD_COUNTS_SQL

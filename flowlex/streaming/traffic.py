@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlex.plans import traffic as traffic_sql
 from flowlex.session import run_dir
 from flowlex.sources.tables import LINES_SCHEMA, stream_table
 from flowlex.sources.traces import parse_adus, with_roles
@@ -113,3 +114,16 @@ def stream_windowed_bytes_with_watermark(spark: SparkSession, data_dir: str, wor
     run_to_end(query)
     return spark.read.schema("window_start timestamp, window_end timestamp, host string, "
                              "bytes_sent bigint, bytes_recv bigint").parquet(f"{work}/windows")
+
+
+# ---------------------------------------------------------------- reference SQL (final results)
+
+STREAM_HOST_TRAFFIC_SQL = traffic_sql.HOST_TRAFFIC_SQL
+STREAM_ADU_PROBLEM_COUNTS_SQL = traffic_sql.ADU_PROBLEM_COUNTS_SQL
+STREAM_HOURLY_HOST_BYTES_SQL = traffic_sql.PARSED_ADUS_SQL + """
+SELECT date_trunc('hour', ts) AS window_start, host, CAST(sum(s) AS BIGINT) AS bytes_sent,
+       CAST(sum(r) AS BIGINT) AS bytes_recv FROM (
+  SELECT ts, sender AS host, bytes AS s, 0 AS r FROM flows WHERE problem IS NULL AND ts IS NOT NULL
+  UNION ALL
+  SELECT ts, receiver AS host, 0 AS s, bytes AS r FROM flows WHERE problem IS NULL AND ts IS NOT NULL) legs
+GROUP BY 1, 2"""

@@ -8,9 +8,13 @@ import duckdb
 import pandas as pd
 import pytest
 
-from flowlex.plans import text, traffic
+from flowlex.plans import console, jobs, text, traffic
+from flowlex.streaming import incremental
+from flowlex.streaming import text as text_streams
+from flowlex.streaming import traffic as traffic_streams
 
-CASES = [(module, name[:-4].lower()) for module in (traffic, text) for name in dir(module)
+CASES = [(module, name[:-4].lower()) for module in (traffic, text, jobs, console, incremental, text_streams, traffic_streams)
+         for name in dir(module)
          if name.endswith("_SQL") and not name.startswith("_") and hasattr(module, name[:-4].lower())]
 
 
