@@ -75,3 +75,45 @@ def count_matching_patterns(df: DataFrame, col: str, groups: dict,
         return df.withColumn(out, F.lit(0).cast("bigint")).limit(0)
     total = reduce(lambda a, b: a + b, [f.cast("bigint") for f in flags])
     return df.withColumn(out, total).where(F.col(out) > 0)
+
+
+def screen_hosts(hosts: DataFrame, col: str, patterns: DataFrame, id_col: str, pattern_col: str,
+                 out: str = "n_patterns", chunk: int = MAX_PATTERNS) -> DataFrame:
+    """Rows of ``hosts`` matching at least one listed pattern, with the number of matching ids.
+
+    A list of at most ``chunk`` entries becomes one projection. A longer list
+    is read in id order, ``chunk`` entries at a time; each chunk is screened
+    against the stored host table and the per-chunk counts are summed, so no
+    expression or driver-side list grows beyond ``chunk`` entries.
+    """
+    listed = patterns.where(F.col(pattern_col).isNotNull())
+    groups = collect_pattern_groups(listed, id_col, pattern_col, limit=chunk) if _fits(listed, chunk) else None
+    if groups is not None:
+        return count_matching_patterns(hosts, col, groups, out)
+    from flowlex.session import materialize
+
+    stored = materialize(hosts, "screen-hosts")
+    ids = listed.select(id_col).distinct().orderBy(id_col)
+    parts = []
+    batch: list = []
+    for row in ids.toLocalIterator():
+        batch.append(row[0])
+        if len(batch) == chunk:
+            parts.append(_screen_chunk(stored, col, listed, id_col, pattern_col, batch, out))
+            batch = []
+    if batch:
+        parts.append(_screen_chunk(stored, col, listed, id_col, pattern_col, batch, out))
+    counts = reduce(lambda a, b: a.unionByName(b), parts)
+    totals = counts.groupBy(col).agg(F.sum(out).alias(out))
+    return stored.join(totals, col)
+
+
+def _fits(patterns: DataFrame, chunk: int) -> bool:
+    return patterns.limit(chunk + 1).count() <= chunk
+
+
+def _screen_chunk(stored: DataFrame, col: str, listed: DataFrame, id_col: str, pattern_col: str,
+                  ids: list, out: str) -> DataFrame:
+    groups = collect_pattern_groups(listed.where(F.col(id_col).isin(ids)), id_col, pattern_col,
+                                    limit=10 * len(ids))
+    return count_matching_patterns(stored.select(col), col, groups, out)

@@ -12,12 +12,7 @@ from pyspark.sql import functions as F
 
 from flowlex.operators import audit, graph, ranking, sketches
 from flowlex.operators import traffic as ops
-from flowlex.operators.patterns import (
-    collect_pattern_groups,
-    collect_patterns,
-    count_matching_patterns,
-    pattern_semi_join,
-)
+from flowlex.operators.patterns import collect_patterns, pattern_semi_join, screen_hosts
 from flowlex.sources.tables import read_table
 from flowlex.sources.traces import parse_adus as parse_lines
 from flowlex.sources.traces import problem_counts, with_roles
@@ -166,9 +161,8 @@ def top_overlap_by_pattern(spark: SparkSession, data_dir: str, k: int = DEFAULT_
 
 def watchlist_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts with clean traffic that match watch-list patterns, with how many entries match."""
-    watch = read_table(spark, data_dir, "watch_patterns").where(F.col("pattern").isNotNull())
-    groups = collect_pattern_groups(watch, "pattern_id", "pattern")
-    return count_matching_patterns(host_traffic(spark, data_dir), "host", groups).select(
+    watch = read_table(spark, data_dir, "watch_patterns")
+    return screen_hosts(host_traffic(spark, data_dir), "host", watch, "pattern_id", "pattern").select(
         "host", "bytes_sent", "bytes_recv", "n_patterns")
 
 

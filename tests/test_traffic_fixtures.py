@@ -135,3 +135,16 @@ def test_unknown_direction_has_no_roles(spark):
     f = with_roles(parse_adus(lines_df(spark, ["x x a.1 ? b.2 5", "x x a.1 < a.2 5"]))).orderBy("line_no").collect()
     assert (f[0].sender, f[0].receiver) == (None, None)
     assert (f[1].sender, f[1].receiver) == ("a", "a")
+
+
+def test_watch_list_in_chunks_equals_one_pass(spark, flows):
+    from flowlex.operators.patterns import screen_hosts
+    # An invented watch list: a repeated pattern under two ids, an anchored one, an invalid one.
+    watch = spark.createDataFrame(
+        [(1, "10.0.0.1"), (2, "10.0.0.1"), (3, "^10\\.0\\.0\\.3"), (4, "10.0.0.("), (5, "0.4"), (6, None)],
+        "pattern_id bigint, pattern string")
+    totals = ops.host_traffic(flows)
+    one = {r.host: r.n_patterns for r in screen_hosts(totals, "host", watch, "pattern_id", "pattern").collect()}
+    chunked = {r.host: r.n_patterns for r in
+               screen_hosts(totals, "host", watch, "pattern_id", "pattern", chunk=2).collect()}
+    assert one == chunked == {"10.0.0.1": 2, "10.0.0.3": 1, "10.0.0.30": 1, "10.0.0.4": 1}
