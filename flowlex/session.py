@@ -68,7 +68,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the shared work root and return the stored table.
 
     This cuts the lineage like a checkpoint, computes ``df`` once, and keeps
@@ -76,5 +76,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     recomputing its history.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
+    reader = df.sparkSession.read.schema(df.schema) if partition_by else df.sparkSession.read
+    return reader.parquet(path)

@@ -19,10 +19,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlex.operators.traffic import host_traffic
 from flowlex.plans import text as text_sql
 from flowlex.plans import traffic as traffic_sql
-from flowlex.session import run_dir
+from flowlex.session import materialize, run_dir
 from flowlex.sources import comments as src
 from flowlex.sources.tables import read_table
 from flowlex.sources.traces import parse_adus, with_roles
@@ -52,16 +51,28 @@ def _commit(spark: SparkSession, table: str, v: int, data: DataFrame, files: lis
 def fold_trace_files(spark: SparkSession, lines: DataFrame, table: str, files_per_step: int = 1) -> DataFrame:
     """Add each trace file's clean-row host totals into ``table``, one step per file group.
 
-    Every step upserts by host: the current totals and the new file's totals
+    The totals of all pending files are computed in one scan of the trace and
+    stored partitioned by file. Every step then reads only its files'
+    partitions and upserts by host: the current totals and the new totals
     are unioned and summed per host (new hosts inserted, existing ones
     updated), and the result is written as the next version.
     """
     applied, version = _applied(spark, table)
     files = sorted(r[0] for r in lines.select("file_name").distinct().collect())
     pending = [f for f in files if f not in applied]
+    if pending:
+        flows = with_roles(parse_adus(lines.where(F.col("file_name").isin(*pending))))
+        per_file = flows.where(F.col("problem").isNull()).select("file_name", F.inline(F.array(
+            F.struct(F.col("sender").alias("host"), F.col("bytes").alias("bytes_sent"),
+                     F.lit(0).cast("bigint").alias("bytes_recv")),
+            F.struct(F.col("receiver").alias("host"), F.lit(0).cast("bigint").alias("bytes_sent"),
+                     F.col("bytes").alias("bytes_recv")))))
+        totals = per_file.groupBy("file_name", "host").agg(F.sum("bytes_sent").alias("bytes_sent"),
+                                                          F.sum("bytes_recv").alias("bytes_recv"))
+        increments = materialize(totals, "trace-file-totals", partition_by=["file_name"])
     for i in range(0, len(pending), files_per_step):
         step = pending[i:i + files_per_step]
-        increment = host_traffic(with_roles(parse_adus(lines.where(F.col("file_name").isin(*step)))))
+        increment = increments.where(F.col("file_name").isin(*step)).select("host", "bytes_sent", "bytes_recv")
         if version:
             current = spark.read.schema(TOTALS_SCHEMA).parquet(_version_path(table, version))
             increment = current.unionByName(increment)
