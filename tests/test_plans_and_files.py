@@ -76,3 +76,9 @@ def test_read_bzip2_and_plain_dumps(spark, tmp_dir):
     assert got == [("2012-12", 1, "a", "one two"), ("2012-12", 2, "b", "three"), ("2013-01", 1, "c", "four")]
     lines = read_lines(spark, f"{tmp_dir}/RC_2013-01/*")
     assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, '{"id":"c","body":"four"}'), (2, "not json")]
+
+
+@pytest.mark.parametrize("query,table", [(traffic.host_traffic, "adu_lines"), (text.lexicon_report, "comment_lines")])
+def test_one_scan_of_the_input(spark, sf0001, query, table):
+    p = plan(query(spark, sf0001))
+    assert p.count(f"{table}.parquet") == 1
