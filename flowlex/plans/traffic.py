@@ -357,3 +357,15 @@ def approx_top_receivers(spark: SparkSession, data_dir: str, share: float = 0.01
 def host_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of the undirected host graph, named by their smallest host."""
     return graph.connected_components(adus(spark, data_dir))
+
+# Reachability closure; quadratic in component size, meant for test-sized tables.
+HOST_COMPONENTS_SQL = PARSED_ADUS_SQL.replace("WITH split_lines", "WITH RECURSIVE split_lines", 1) + """
+, edges AS (
+  SELECT host1 AS a, host2 AS b FROM parsed WHERE host1 IS NOT NULL AND host2 IS NOT NULL
+  UNION SELECT host2, host1 FROM parsed WHERE host1 IS NOT NULL AND host2 IS NOT NULL
+), reach(host, peer) AS (
+  SELECT a, a FROM edges
+  UNION
+  SELECT r.host, e.b FROM reach r JOIN edges e ON r.peer = e.a
+)
+SELECT host, min(peer) AS component, count(*) AS n_hosts FROM reach GROUP BY host"""
