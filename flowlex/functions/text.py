@@ -5,7 +5,7 @@ space, lower-case, split at every single space, drop blank tokens. Deletion
 comes first, so ``buzz-kill`` becomes ``buzzkill`` and ``&gt;`` becomes ``gt``.
 
 Two modes exist. ``text`` works on decoded text. ``compat`` works on raw,
-undecoded JSON string content the way the original comment job did: the
+undecoded JSON string content, as cut out by marker search: the
 two-character escapes backslash-n and backslash-r count as separators, and
 any other escape leaves its letter glued to the next word.
 """
@@ -32,7 +32,7 @@ def clean_text(text: Column, mode: str = "text") -> Column:
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     if mode == "compat":
-        # The original job read line by line and never saw a real line break.
+        # Raw text never holds a real line break within one line; treat any as a space.
         text = F.regexp_replace(text, r"[\n\r]", " ")
     text = F.regexp_replace(text, DELETE_PATTERN, "")
     text = F.regexp_replace(text, COMPAT_SEPARATORS if mode == "compat" else TEXT_SEPARATORS, " ")

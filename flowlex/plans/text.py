@@ -40,7 +40,7 @@ def _decoded_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compat_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every comment line with tokens cut and cleaned the original job's way."""
+    """Every comment line with its raw body cut out and tokenized in ``compat`` mode."""
     bodies = src.comment_bodies_compat(_comment_lines(spark, data_dir))
     return bodies.withColumn("tokens", token_array(F.col("body"), "compat"))
 
@@ -97,7 +97,7 @@ def comment_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comment_tokens_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per kept token of the undecoded bodies, tokenized as the original job did."""
+    """One row per kept token of the raw, undecoded bodies, tokenized in ``compat`` mode."""
     return words.tokenize(comment_bodies_compat(spark, data_dir), "body", ["file_name", "line_no"], "compat")
 
 
@@ -154,7 +154,7 @@ def lexicon_report(spark: SparkSession, data_dir: str, file: str = DEFAULT_FILE)
 
 
 def lexicon_report_compat(spark: SparkSession, data_dir: str, file: str = DEFAULT_FILE) -> DataFrame:
-    """The lexicon report with the original extraction and tokens; every line is a document."""
+    """The lexicon report over raw bodies and ``compat`` tokens; every line is a document."""
     report = match.lexicon_report(_compat_docs(spark, data_dir), "tokens", _lexicon(spark, data_dir, file))
     return _sorted_report(report, [])
 
@@ -201,7 +201,7 @@ def comment_category_scores(spark: SparkSession, data_dir: str, file: str = DEFA
 
 
 def lexicon_mode_diff(spark: SparkSession, data_dir: str, file: str = DEFAULT_FILE) -> DataFrame:
-    """Keys where the decoded and the original-compatible reports disagree."""
+    """Keys where the decoded and the ``compat`` reports disagree."""
     lex = _lexicon(spark, data_dir, file)
     text = match.lexicon_report(_decoded_docs(spark, data_dir), "tokens", lex).withColumnRenamed("n", "n_text")
     compat = match.lexicon_report(_compat_docs(spark, data_dir), "tokens", lex).withColumnRenamed("n", "n_compat")

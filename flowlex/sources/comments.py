@@ -112,7 +112,7 @@ def compat_body(line: Column) -> Column:
 
 
 def comment_bodies_compat(lines: DataFrame) -> DataFrame:
-    """Every line, JSON or not, with the body cut out as the original comment job did."""
+    """Every line, JSON or not, with its raw body text cut out by markers (see :func:`compat_body`)."""
     return lines.select("file_name", "line_no", period_of(F.col("file_name")).alias("period"),
                         compat_body(F.col("line")).alias("body"))
 
@@ -121,7 +121,7 @@ def read_monthly_corpus(spark, path: str, mode: str = "text") -> DataFrame:
     """Read monthly dump files (plain or bzip2, any glob) as ``period, file_name, line_no, id, body``.
 
     ``mode="text"`` decodes the JSON; ``mode="compat"`` cuts the raw body text
-    as the original job did (``id`` is then NULL).
+    by markers, undecoded (``id`` is then NULL).
     """
     from flowlex.sources.tables import read_lines
 

@@ -7,7 +7,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from flowlex.session import build_session  # noqa: E402
+from flowlex.session import build_session
 
 
 def _data_root() -> Path:

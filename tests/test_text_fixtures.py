@@ -40,6 +40,7 @@ def test_token_modes(spark, raw, compat, decoded):
 LEXICON = ["peace/1/01", "war/0/02", "war/0/15", "kill/0/02", "ruin/1/02", "bank/0/12", "bank/1/12",
            "interest rate/1/12", "skipped//03", "war/0/02"]
 
+# Comments made up for these tests; the last one is deliberately cut off.
 COMMENTS = [
     ("RC_2008-01/part-000", '{"id":"c1","body":"Peaceful, peaceful WAR!","edited":false}'),
     ("RC_2008-01/part-000", '{"id":"c2","body":"wars and warm water","edited":false}'),
@@ -120,6 +121,7 @@ def test_lexicon_rejects(spark):
 
 
 def test_json_typing(spark):
+    # Made-up comment lines, some deliberately malformed.
     lines = [
         '{"id":"a","body":"caf\\u00e9 \\ud83d\\ude00","score":5,"created_utc":"1294617590","edited":false}',
         '{"id":7,"body":"x","score":"5","created_utc":1294617590,"edited":1294617999}',
@@ -141,6 +143,7 @@ def test_json_typing(spark):
 
 
 def test_compat_body_cut(spark):
+    # Made-up lines: an escaped quote, a space after the colon, a cut-off line.
     lines = ['{"body":"a\\"b","x":1}', '{"body": "spaced"}', '{"id":"1","body":"tail']
     got = [r.body for r in src.comment_bodies_compat(lines_df(spark, lines, "RC_2011-01/p")).orderBy("line_no").collect()]
     assert got == ['a\\"b', None, "tail"]

@@ -9,6 +9,7 @@ from flowlex.operators import traffic as ops
 from flowlex.operators.patterns import pattern_semi_join
 from flowlex.sources.traces import adu_rejects, parse_adus, problem_counts, with_roles
 
+# A small trace made up for these tests.
 CLEAN_TRACE = [
     "x x 10.0.0.1.5000 > 10.0.0.2.80 100",
     "x x 10.0.0.1.5000 < 10.0.0.2.80 4000",
@@ -95,6 +96,7 @@ def test_recount_agrees(flows):
     assert audit.diff_results(ops.sender_counts(flows), recount).count() == 0
 
 
+# Deliberately corrupted trace lines, made up for this test, with the problem each must get.
 MALFORMED = [
     ("", "too_few_fields"),
     ("x x a.1 >", "too_few_fields"),
