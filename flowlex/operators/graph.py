@@ -41,15 +41,17 @@ def connected_components(adus: DataFrame, max_passes: int = MAX_PASSES) -> DataF
     labels = materialize(vertices(adus).select("host", F.col("host").alias("label")), "component-labels")
     for _ in range(max_passes):
         from_a = edges.join(labels.withColumnRenamed("host", "a"), "a").select(
-            F.col("b").alias("host"), "label")
+            F.col("b").alias("host"), "label", F.lit(None).cast("string").alias("own"))
         from_b = edges.join(labels.withColumnRenamed("host", "b"), "b").select(
-            F.col("a").alias("host"), "label")
-        offers = labels.unionByName(from_a).unionByName(from_b)
-        updated = materialize(offers.groupBy("host").agg(F.min("label").alias("label")), "component-labels")
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), "host")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = updated
-        if changed == 0:
+            F.col("a").alias("host"), "label", F.lit(None).cast("string").alias("own"))
+        own = labels.select("host", "label", F.col("label").alias("own"))
+        offers = own.unionByName(from_a).unionByName(from_b)
+        # The host's own current label rides along, so the pass knows what changed.
+        best = offers.groupBy("host").agg(F.min("label").alias("label"), F.max("own").alias("own"))
+        updated = materialize(best.select("host", "label", (F.col("label") != F.col("own")).alias("changed")),
+                              "component-labels")
+        labels = updated.select("host", "label")
+        if updated.where("changed").limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"labels still changing after {max_passes} passes")

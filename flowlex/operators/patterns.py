@@ -87,8 +87,11 @@ def screen_hosts(hosts: DataFrame, col: str, patterns: DataFrame, id_col: str, p
     expression or driver-side list grows beyond ``chunk`` entries.
     """
     listed = patterns.where(F.col(pattern_col).isNotNull())
-    groups = collect_pattern_groups(listed, id_col, pattern_col, limit=chunk) if _fits(listed, chunk) else None
-    if groups is not None:
+    head = listed.select(id_col, pattern_col).limit(chunk + 1).collect()
+    if len(head) <= chunk:
+        groups: dict = {}
+        for r in head:
+            groups.setdefault(r[0], []).append(r[1])
         return count_matching_patterns(hosts, col, groups, out)
     from flowlex.session import materialize
 
@@ -108,10 +111,6 @@ def screen_hosts(hosts: DataFrame, col: str, patterns: DataFrame, id_col: str, p
     return stored.join(totals, col)
 
 
-def _fits(patterns: DataFrame, chunk: int) -> bool:
-    return patterns.limit(chunk + 1).count() <= chunk
-
-
 def _screen_chunk(stored: DataFrame, col: str, listed: DataFrame, id_col: str, pattern_col: str,
                   ids: list, out: str) -> DataFrame:
     groups = collect_pattern_groups(listed.where(F.col(id_col).isin(ids)), id_col, pattern_col,

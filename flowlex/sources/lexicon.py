@@ -87,9 +87,9 @@ def load_lexicon(spark: SparkSession, lines: DataFrame, file: str = DEFAULT_FILE
     lengths (at most the longest term's length) come to the driver, and
     matching uses a shuffle join instead (see :mod:`flowlex.operators.lexicon`).
     """
-    if lines.where(F.col("file_name") == file).limit(1).count() == 0:
-        raise FileNotFoundError(f"lexicon file {file!r} not found")
     rows = lexicon_entries(lines, file).limit(max_entries + 1).collect()
+    if not rows and lines.where(F.col("file_name") == file).limit(1).count() == 0:
+        raise FileNotFoundError(f"lexicon file {file!r} not found")
     if len(rows) > max_entries:
         return _large_lexicon(spark, lines, file)
     entries = spark.createDataFrame([tuple(r) for r in rows], ENTRY_SCHEMA)
