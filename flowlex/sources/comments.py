@@ -72,9 +72,11 @@ def _typed_field(obj: Column, name: str, kind: str) -> Column:
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
+    # Parse once per line: a filter on a generator's output is not pushed below
+    # it, so the validity test and the field lookups all read this one parse.
     wrapped = _wrapped(F.col("line"))
-    return spread_small_input(lines).select("*", wrapped.alias("_json")).withColumn(
-        "_valid", _is_one_object(F.col("line"), F.col("_json")))
+    parsed = spread_small_input(lines).select("*", F.explode(F.array(wrapped)).alias("_json"))
+    return parsed.withColumn("_valid", _is_one_object(F.col("line"), F.col("_json")))
 
 
 def comment_records(lines: DataFrame) -> DataFrame:
