@@ -4,7 +4,8 @@ Each line of a dump should be one JSON object with 21 flat fields in any
 order. Lines are parsed with Spark's VARIANT type: one parse per line, then a
 typed lookup per field, so a number where a string belongs (or the reverse)
 gives NULL instead of a silently converted value. A line counts as a comment
-only if it is exactly one JSON object; everything else is quarantined.
+only if it is exactly one JSON object; everything else is quarantined. An
+object with a repeated key is valid JSON; its last value wins.
 
 The dump's month comes from its file name (``RC_yyyy-MM/...``), which is how
 the archives are organised; plain and bzip2 shards are read alike.
@@ -12,6 +13,8 @@ the archives are organised; plain and bzip2 shards are read alike.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,11 +74,31 @@ def _typed_field(obj: Column, name: str, kind: str) -> Column:
     raise ValueError(kind)
 
 
+@contextmanager
+def _duplicate_keys_allowed(spark):
+    """Parse objects with a repeated key as JSON parsers commonly do: the last value wins.
+
+    The setting is read when the parse expression is built, so it is set only
+    around building it and then restored.
+    """
+    key = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def _parsed(lines: DataFrame) -> DataFrame:
     # Parse once per line: a filter on a generator's output is not pushed below
     # it, so the validity test and the field lookups all read this one parse.
     wrapped = _wrapped(F.col("line"))
-    parsed = spread_small_input(lines).select("*", F.explode(F.array(wrapped)).alias("_json"))
+    with _duplicate_keys_allowed(lines.sparkSession):
+        parsed = spread_small_input(lines).select("*", F.explode(F.array(wrapped)).alias("_json"))
     return parsed.withColumn("_valid", _is_one_object(F.col("line"), F.col("_json")))
 
 

@@ -130,10 +130,12 @@ def test_json_typing(spark):
         '{"id":"e","body":"unterminated',
         '',
         '[1,2]',
+        '{"id":"f","id":"g","body":"z"}',
     ]
     df = lines_df(spark, lines, "RC_2011-01/part-000")
     recs = src.comment_records(df).orderBy("line_no").collect()
-    assert [r.line_no for r in recs] == [1, 2, 3]
+    assert [r.line_no for r in recs] == [1, 2, 3, 8]
+    assert recs[3].id == "g"
     assert recs[0].body == "café 😀" and recs[0].score == 5 and recs[0].period == "2011-01"
     assert recs[0].created_utc is not None and recs[0].edited is False
     assert recs[1].id is None and recs[1].score is None and recs[1].edited is True
