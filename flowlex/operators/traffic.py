@@ -106,7 +106,7 @@ def host_lookup(flows: DataFrame, host: str) -> DataFrame:
     ).select(F.lit(host).alias("host"), "bytes_sent", "bytes_recv")
 
 
-def host_detail(flows: DataFrame, host: str, store: bool = True) -> DataFrame:
+def host_detail(flows: DataFrame, host: str, store: bool = True, order_by: str | None = None) -> DataFrame:
     """Every clean record size of one host, per role, with that role's total.
 
     The selected legs are first written as a table in the shared work folder,
@@ -126,5 +126,7 @@ def host_detail(flows: DataFrame, host: str, store: bool = True) -> DataFrame:
     if store:
         legs = materialize(legs, "host-detail")
     totals = legs.groupBy("role").agg(F.sum("bytes").alias("role_total"))
-    return legs.join(F.broadcast(totals), "role").select(
+    detail = legs.join(F.broadcast(totals), "role").select(
         "file_name", "line_no", "role", "bytes", "role_total")
+    # The rows are a multiset; a caller may ask for them in one column's order.
+    return detail.orderBy(order_by, "file_name", "line_no", "role") if order_by else detail

@@ -79,3 +79,15 @@ def merge_parts(spark: SparkSession, src: str, dst: str, overwrite: bool = False
     """
     spark.read.text(src).coalesce(1).write.mode(_mode(overwrite)).text(dst)
     return spark.read.text(dst).select(F.col("value").alias("line"))
+
+
+def read_results(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a result folder back: ``fmt="tsv"`` with ``schema``, or ``fmt="report"`` as ``key, n``."""
+    if fmt == "tsv":
+        if schema is None:
+            raise ValueError("reading tab-separated results needs a schema")
+        return read_tsv(spark, path, schema)
+    if fmt == "report":
+        names = schema.fieldNames() if schema is not None else ["key", "n"]
+        return read_report(spark, path, names[0], names[1])
+    raise ValueError(f"unknown result format {fmt!r}")

@@ -95,3 +95,13 @@ def test_monthly_job_rerun_replaces_one_month(spark, sf001, tmp_dir):
     assert sorted(map(tuple, again)) == sorted(tuple(r) for r in full if r.period == months[0])
     reports = sorted(os.listdir(f"{tmp_dir}/reports"))
     assert len([r for r in reports if r.startswith("report=Out_RC_")]) == len(months)
+
+
+def test_read_results_dispatch(spark, sf0001, tmp_dir):
+    counts = traffic.receiver_counts(spark, sf0001)
+    results.write_tsv(counts, f"{tmp_dir}/tsv", "host", parts=2)
+    results.write_report(counts, f"{tmp_dir}/rep", "host", "n", [F.col("n").desc(), F.col("host")])
+    back_tsv = results.read_results(spark, f"{tmp_dir}/tsv", "tsv", jobs.COUNT_SCHEMA)
+    back_rep = results.read_results(spark, f"{tmp_dir}/rep", "report", jobs.COUNT_SCHEMA)
+    assert back_tsv.exceptAll(counts).count() == 0 and back_rep.exceptAll(counts).count() == 0
+    assert back_tsv.count() == back_rep.count() == counts.count()

@@ -77,6 +77,8 @@ def test_lookup_and_detail(flows):
     missing = ops.host_lookup(flows, "10.9.9.9").collect()
     assert len(missing) == 1 and missing[0].bytes_sent is None
     detail = sorted((r.role, r.bytes, r.role_total) for r in ops.host_detail(flows, "10.0.0.1").collect())
+    ordered = [r.bytes for r in ops.host_detail(flows, "10.0.0.1", order_by="bytes").collect()]
+    assert ordered == sorted(ordered)
     assert detail == [("recv", 0, 4000), ("recv", 4000, 4000), ("sent", 100, 200), ("sent", 100, 200)]
 
 
