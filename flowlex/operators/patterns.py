@@ -116,3 +116,62 @@ def _screen_chunk(stored: DataFrame, col: str, listed: DataFrame, id_col: str, p
     groups = collect_pattern_groups(listed.where(F.col(id_col).isin(ids)), id_col, pattern_col,
                                     limit=10 * len(ids))
     return count_matching_patterns(stored.select(col), col, groups, out)
+
+
+# Regular-expression syntax other than '.': a pattern without any of these is
+# literal characters plus '.' wildcards.
+SPECIAL_PATTERN = r"[\\^$|?*+()\[\]{}]"
+# Largest number of distinct wildcard layouts handled by the masked join.
+MAX_LAYOUTS = 10_000
+
+
+def _masked(text: Column, dots: Column, length: Column) -> Column:
+    """``text`` with the characters at the 1-based positions in ``dots`` replaced by '.'."""
+    chars = F.transform(F.sequence(F.lit(1), length),
+                        lambda i: F.when(F.array_contains(dots, i), F.lit(".")).otherwise(text.substr(i, F.lit(1))))
+    return F.array_join(chars, "")
+
+
+def pattern_semi_join_all(candidates: DataFrame, col: str, patterns: DataFrame, pattern_col: str) -> DataFrame:
+    """Rows of ``candidates`` whose ``col`` contains a match of any pattern, for pattern lists of any size.
+
+    A pattern of literal characters and '.' wildcards matches where some
+    substring of the candidate, with the pattern's wildcard positions masked,
+    equals the pattern. Each candidate therefore emits, for every distinct
+    wildcard layout (length and dot positions) of the patterns, its masked
+    substrings; a hash join on ``(layout, masked text)`` finds the matches,
+    and no candidate is ever paired with every pattern. The layouts are few
+    (host names share their dot positions), checked against ``MAX_LAYOUTS``,
+    and brought to the driver. Patterns with other regular-expression syntax
+    are matched as literal expressions, at most ``MAX_PATTERNS`` of them.
+    """
+    listed = patterns.select(F.col(pattern_col).alias("_p")).where(F.col("_p").isNotNull()).distinct()
+    simple = listed.where(~F.col("_p").rlike(SPECIAL_PATTERN) & (F.length("_p") > 0))
+    special = [r[0] for r in listed.where(F.col("_p").rlike(SPECIAL_PATTERN)).limit(MAX_PATTERNS + 1).collect()]
+    if len(special) > MAX_PATTERNS:
+        raise ValueError(f"more than {MAX_PATTERNS} patterns use regular-expression syntax beyond '.'")
+    dot_positions = F.filter(F.sequence(F.lit(1), F.length("_p")), lambda i: F.col("_p").substr(i, F.lit(1)) == ".")
+    layouts_df = simple.select(F.length("_p").alias("len"), dot_positions.alias("dots")).distinct()
+    layouts = layouts_df.limit(MAX_LAYOUTS + 1).collect()
+    if len(layouts) > MAX_LAYOUTS:
+        raise ValueError(f"patterns have more than {MAX_LAYOUTS} wildcard layouts")
+    keyed = simple.select(F.length("_p").alias("_len"), dot_positions.alias("_dots"), F.col("_p").alias("_key"))
+    matched = None
+    if layouts:
+        layout_array = F.array(*[F.struct(F.lit(r.len).alias("len"),
+                                          F.array(*[F.lit(d) for d in r.dots]).cast("array<int>").alias("dots"))
+                                 for r in layouts])
+        host = F.col(col)
+        keys = F.flatten(F.transform(
+            F.filter(layout_array, lambda m: m["len"] <= F.length(host)),
+            lambda m: F.transform(
+                F.sequence(F.lit(1), F.length(host) - m["len"] + 1),
+                lambda o: F.struct(m["len"].alias("_len"), m["dots"].alias("_dots"),
+                                   _masked(host.substr(o, m["len"]), m["dots"], m["len"]).alias("_key")))))
+        offers = candidates.select(col, F.inline(keys)).distinct()
+        hits = offers.join(keyed, ["_len", "_dots", "_key"], "left_semi").select(col).distinct()
+        matched = candidates.join(hits, col, "left_semi")
+    if special:
+        by_expression = pattern_semi_join(candidates, col, special)
+        matched = by_expression if matched is None else matched.unionByName(by_expression).distinct()
+    return matched if matched is not None else candidates.limit(0)

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from flowlex.operators import audit, graph, ranking, sketches
 from flowlex.operators import traffic as ops
-from flowlex.operators.patterns import collect_patterns, pattern_semi_join, screen_hosts
+from flowlex.operators.patterns import (
+    collect_patterns,
+    pattern_semi_join,
+    pattern_semi_join_all,
+    screen_hosts,
+)
 from flowlex.sources.tables import read_table
 from flowlex.sources.traces import parse_adus as parse_lines
 from flowlex.sources.traces import problem_counts, with_roles
@@ -147,16 +152,19 @@ def top_overlap_by_pattern(spark: SparkSession, data_dir: str, k: int = DEFAULT_
     """Top-k receivers that contain a match of any top-k sender read as an unanchored regex.
 
     This is how a ``grep -f`` intersection of two host lists behaves: sender
-    ``10.250.0.1`` also selects receiver ``10.250.0.10``. The k patterns are
-    bounded by k and brought to the driver; k must be positive.
+    ``10.250.0.1`` also selects receiver ``10.250.0.10``. With ``k > 0`` the k
+    patterns come to the driver and become literal expressions; with
+    ``k <= 0`` (all hosts) the masked hash join of
+    :func:`flowlex.operators.patterns.pattern_semi_join_all` matches them.
     """
-    if k is None or k <= 0:
-        raise ValueError("pattern overlap needs a positive k: the pattern list must stay bounded")
     totals = host_traffic(spark, data_dir)
     senders = ranking.top_k(totals, "bytes_sent", "host", k, rank_col=None)
-    patterns = collect_patterns(senders, "host", limit=k)
     receivers = ranking.top_k(totals, "bytes_recv", "host", k, rank_col=None)
-    return pattern_semi_join(receivers, "host", patterns).select("host", "bytes_sent", "bytes_recv")
+    if k is None or k <= 0:
+        matched = pattern_semi_join_all(receivers, "host", senders, "host")
+    else:
+        matched = pattern_semi_join(receivers, "host", collect_patterns(senders, "host", limit=k))
+    return matched.select("host", "bytes_sent", "bytes_recv")
 
 
 def watchlist_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,3 +152,38 @@ def test_watch_list_in_chunks_equals_one_pass(spark, flows):
     chunked = {r.host: r.n_patterns for r in
                screen_hosts(totals, "host", watch, "pattern_id", "pattern", chunk=2).collect()}
     assert one == chunked == {"10.0.0.1": 2, "10.0.0.3": 1, "10.0.0.30": 1, "10.0.0.4": 1}
+
+
+def test_pattern_join_for_any_list_equals_brute_force(spark):
+    import re
+
+    from flowlex.operators.patterns import pattern_semi_join_all
+    # Invented host names: prefixes of each other, a self-match, regex syntax, an invalid pattern.
+    hosts = ["10.250.0.1", "10.250.0.10", "10.250.0.100", "10.25.0.1", "10x250y0z1", "a(b", "1.2", "10.0.0.3",
+             "9.9.9.9", "a.b"]
+    patterns = ["10.250.0.1", "10.0.0.3", "a(b", "9\\.9", "1.2", "(", "b", "250", "x.y"]
+    cands = spark.createDataFrame([(h,) for h in hosts], "host string")
+    pats = spark.createDataFrame([(p,) for p in patterns], "p string")
+
+    def matches(p, h):
+        try:
+            return re.search(p, h) is not None
+        except re.error:
+            return False
+
+    expected = {h for h in hosts if any(matches(p, h) for p in patterns)}
+    got = {r.host for r in pattern_semi_join_all(cands, "host", pats, "p").collect()}
+    assert got == expected
+
+
+def test_pattern_overlap_of_all_hosts(spark, sf0001):
+    import duckdb
+
+    from flowlex.plans import traffic as plans
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW adu_lines AS SELECT * FROM '{sf0001}/adu_lines.parquet'")
+    expected = {r[0] for r in con.execute(plans.PARSED_ADUS_SQL + """
+        SELECT t.host FROM host_traffic t WHERE EXISTS (
+          SELECT 1 FROM host_traffic s WHERE regexp_matches(t.host, s.host))""").fetchall()}
+    assert {r.host for r in plans.top_overlap_by_pattern(spark, sf0001, k=0).collect()} == expected
