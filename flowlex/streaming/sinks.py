@@ -8,7 +8,9 @@ of the highest batch for each key: an aggregation over the log, not a
 rewrite of the whole table per batch.
 
 Additive increments (batch-local partial counts) use the same layout; their
-current result is the sum over batches.
+current result is the sum over batches. After a run, :func:`compact` writes the
+current result as a snapshot of all batches so far, so reads cost the result
+size plus the batches since, not the whole history.
 """
 
 from __future__ import annotations
@@ -38,27 +40,62 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _read_log(spark: SparkSession, table: str, schema: str | None) -> DataFrame:
-    full = f"{schema}, batch bigint" if schema else None
+def _read_log(spark: SparkSession, table: str, schema: str) -> DataFrame:
     try:
-        return (spark.read.schema(full) if full else spark.read).parquet(table)
+        return spark.read.schema(f"{schema}, batch bigint").parquet(table)
     except AnalysisException:
         # No batch has been written yet: an empty input gives an empty result.
-        if full is None:
-            raise
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], f"{schema}, batch bigint")
 
 
-def latest_values(spark: SparkSession, table: str, keys: list[str], values: list[str],
-                  schema: str | None = None) -> DataFrame:
+def _snapshots(table: str) -> str:
+    return f"{table}.snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, table: str, schema: str) -> tuple[int, DataFrame | None]:
+    try:
+        marks = spark.read.schema(f"{schema}, upto bigint").parquet(_snapshots(table))
+        upto = marks.select(F.max("upto")).first()[0]
+    except AnalysisException:
+        return -1, None
+    if upto is None:
+        return -1, None
+    return upto, marks.where(F.col("upto") == upto).drop("upto")
+
+
+def _current(spark: SparkSession, table: str, keys: list[str], values: list[str], schema: str,
+             combine: str) -> DataFrame:
+    upto, snapshot = _latest_snapshot(spark, table, schema)
+    log = _read_log(spark, table, schema).where(F.col("batch") > upto)
+    if snapshot is not None:
+        log = snapshot.withColumn("batch", F.lit(upto).cast("bigint")).unionByName(log)
+    if combine == "latest":
+        latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+        return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return log.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+
+def latest_values(spark: SparkSession, table: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
     """Current result of an update log: per key, the values of its latest batch."""
-    log = _read_log(spark, table, schema)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return _current(spark, table, keys, values, schema, "latest")
 
 
-def summed_values(spark: SparkSession, table: str, keys: list[str], values: list[str],
-                  schema: str | None = None) -> DataFrame:
+def summed_values(spark: SparkSession, table: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
     """Current result of an increment log: per key, the sum over all batches."""
-    log = _read_log(spark, table, schema)
-    return log.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+    return _current(spark, table, keys, values, schema, "sum")
+
+
+def compact(spark: SparkSession, table: str, keys: list[str], values: list[str], schema: str,
+            combine: str = "latest") -> None:
+    """Write the current result as a snapshot covering every batch written so far.
+
+    Later reads start from the newest snapshot and only read batches after
+    it. Batches are never deleted; writing a snapshot again for the same last
+    batch replaces it with the same rows.
+    """
+    last = _read_log(spark, table, schema).select(F.max("batch")).first()[0]
+    upto, _ = _latest_snapshot(spark, table, schema)
+    if last is None or last <= upto:
+        return
+    current = _current(spark, table, keys, values, schema, combine)
+    current.write.mode("overwrite").parquet(f"{_snapshots(table)}/upto={last}")

@@ -20,7 +20,7 @@ from flowlex.session import run_dir
 from flowlex.sources import comments as src
 from flowlex.sources.lexicon import DEFAULT_FILE, load_lexicon
 from flowlex.sources.tables import LINES_SCHEMA, read_table, stream_table
-from flowlex.streaming.sinks import batch_writer, latest_values, run_to_end, summed_values
+from flowlex.streaming.sinks import batch_writer, compact, latest_values, run_to_end, summed_values
 
 
 def stream_monthly_lexicon_report(spark: SparkSession, data_dir: str, file: str = DEFAULT_FILE,
@@ -43,8 +43,9 @@ def stream_monthly_lexicon_report(spark: SparkSession, data_dir: str, file: str
              .option("checkpointLocation", f"{work}/checkpoints/report")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return summed_values(spark, f"{work}/increments", ["period", "key"], ["n"],
-                         "period string, key string, n bigint").select("period", "key", "n")
+    args = (f"{work}/increments", ["period", "key"], ["n"], "period string, key string, n bigint")
+    compact(spark, *args, combine="sum")
+    return summed_values(spark, *args).select("period", "key", "n")
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str, work: str | None = None,
@@ -58,7 +59,9 @@ def stream_word_counts(spark: SparkSession, data_dir: str, work: str | None = No
              .option("checkpointLocation", f"{work}/checkpoints/words")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return latest_values(spark, f"{work}/words", ["word"], ["n"], "word string, n bigint")
+    args = (f"{work}/words", ["word"], ["n"], "word string, n bigint")
+    compact(spark, *args)
+    return latest_values(spark, *args)
 
 
 # ---------------------------------------------------------------- reference SQL (final results)

@@ -18,7 +18,7 @@ from flowlex.plans import traffic as traffic_sql
 from flowlex.session import run_dir
 from flowlex.sources.tables import LINES_SCHEMA, stream_table
 from flowlex.sources.traces import parse_adus, with_roles
-from flowlex.streaming.sinks import batch_writer, latest_values, run_to_end
+from flowlex.streaming.sinks import batch_writer, compact, latest_values, run_to_end
 
 HOUR_WATERMARK = "6 hours"
 
@@ -59,8 +59,10 @@ def stream_host_traffic(spark: SparkSession, data_dir: str, work: str | None = N
                                                F.sum("bytes_recv").alias("bytes_recv"))
     run_to_end(_update_query(totals, work, "host_traffic"))
     run_to_end(quarantine)
-    return latest_values(spark, f"{work}/host_traffic", ["host"], ["bytes_sent", "bytes_recv"],
-                         "host string, bytes_sent bigint, bytes_recv bigint")
+    args = (f"{work}/host_traffic", ["host"], ["bytes_sent", "bytes_recv"],
+            "host string, bytes_sent bigint, bytes_recv bigint")
+    compact(spark, *args)
+    return latest_values(spark, *args)
 
 
 def stream_adu_problem_counts(spark: SparkSession, data_dir: str, work: str | None = None,
@@ -73,7 +75,9 @@ def stream_adu_problem_counts(spark: SparkSession, data_dir: str, work: str | No
         F.count(F.lit(1)).alias("n"))
     run_to_end(_update_query(counts, work, "problem_counts"))
     run_to_end(quarantine)
-    return latest_values(spark, f"{work}/problem_counts", ["problem"], ["n"], "problem string, n bigint")
+    args = (f"{work}/problem_counts", ["problem"], ["n"], "problem string, n bigint")
+    compact(spark, *args)
+    return latest_values(spark, *args)
 
 
 def stream_hourly_host_bytes(spark: SparkSession, data_dir: str, work: str | None = None,
@@ -90,8 +94,10 @@ def stream_hourly_host_bytes(spark: SparkSession, data_dir: str, work: str | Non
               .agg(F.sum("bytes_sent").alias("bytes_sent"), F.sum("bytes_recv").alias("bytes_recv"))
               .select(F.col("w.start").alias("window_start"), "host", "bytes_sent", "bytes_recv"))
     run_to_end(_update_query(hourly, work, "hourly"))
-    return latest_values(spark, f"{work}/hourly", ["window_start", "host"], ["bytes_sent", "bytes_recv"],
-                         "window_start timestamp, host string, bytes_sent bigint, bytes_recv bigint")
+    args = (f"{work}/hourly", ["window_start", "host"], ["bytes_sent", "bytes_recv"],
+            "window_start timestamp, host string, bytes_sent bigint, bytes_recv bigint")
+    compact(spark, *args)
+    return latest_values(spark, *args)
 
 
 def stream_windowed_bytes_with_watermark(spark: SparkSession, data_dir: str, work: str | None = None,
