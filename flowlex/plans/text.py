@@ -192,6 +192,26 @@ def page_lexicon_report(spark: SparkSession, data_dir: str, file: str = DEFAULT_
     return _sorted_report(match.lexicon_report(pages, "tokens", _lexicon(spark, data_dir, file)), [])
 
 
+def comment_scores_by_author(spark: SparkSession, data_dir: str, file: str = DEFAULT_FILE,
+                             min_comments: int = 5) -> DataFrame:
+    """Lexicon category rates per author: matches per comment, for authors with enough comments.
+
+    One pass of the grouped lexicon report gives, per author, the matches of
+    each category and the Info/Null comment counts; the comment count is their
+    sum. A NULL author is its own group.
+    """
+    records = comment_records(spark, data_dir).select(
+        "author", token_array(F.col("body"), "text").alias("tokens"))
+    keys = match.lexicon_report(records, "tokens", _lexicon(spark, data_dir, file), ["author"])
+    docs = (keys.where(F.col("key").isin(match.INFO, match.NULL_KEY))
+            .groupBy("author").agg(F.sum("n").alias("n_comments"))
+            .where(F.col("n_comments") >= min_comments))
+    cats = keys.where(~F.col("key").isin(match.INFO, match.NULL_KEY)).withColumnRenamed("key", "category")
+    return (cats.join(docs, cats["author"].eqNullSafe(docs["author"]))
+            .select(cats["author"], "category", F.col("n").alias("n_matches"), "n_comments",
+                    (F.col("n") / F.col("n_comments")).alias("rate")))
+
+
 def comment_category_scores(spark: SparkSession, data_dir: str, file: str = DEFAULT_FILE) -> DataFrame:
     """Matches per comment and category; comments without a match have no row."""
     docs = _decoded_docs(spark, data_dir)
@@ -223,6 +243,7 @@ WITH valid AS (
   SELECT rid, file_name, line_no, period,
     CASE WHEN json_type(line, '$.id') = 'VARCHAR' THEN json_extract_string(line, '$.id') END AS id,
     CASE WHEN json_type(line, '$.subreddit') = 'VARCHAR' THEN json_extract_string(line, '$.subreddit') END AS subreddit,
+    CASE WHEN json_type(line, '$.author') = 'VARCHAR' THEN json_extract_string(line, '$.author') END AS author,
     CASE WHEN json_type(line, '$.body') = 'VARCHAR' THEN json_extract_string(line, '$.body') END AS body
   FROM valid
 ), compat AS (
@@ -397,3 +418,9 @@ SELECT category AS key, count(*) AS n FROM matches WHERE period = '2013-06' GROU
 UNION ALL
 SELECT CASE WHEN rid IN (SELECT rid FROM matches) THEN 'Info' ELSE 'Null' END, count(*) FROM bodies
 WHERE period = '2013-06' GROUP BY 1"""
+
+COMMENT_SCORES_BY_AUTHOR_SQL = COMMENT_SQL + """
+, author_docs AS (SELECT author, count(*) AS n_comments FROM bodies GROUP BY author HAVING count(*) >= 5)
+SELECT b.author, m.category, count(*) AS n_matches, d.n_comments, count(*) / d.n_comments AS rate
+FROM matches m JOIN bodies b USING (rid) JOIN author_docs d ON b.author IS NOT DISTINCT FROM d.author
+GROUP BY b.author, m.category, d.n_comments"""
