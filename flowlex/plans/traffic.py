@@ -362,6 +362,27 @@ def approx_top_receivers(spark: SparkSession, data_dir: str, share: float = 0.01
     return sketches.heavy_hitters(counts, "host", "n", share).select("host", F.col("n").alias("n_est"))
 
 
+def host_components_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of the host graph ranked by size, each with its busiest host.
+
+    The busiest host has the largest bytes sent plus received over clean
+    records (0 for a host without any), ties by host. ``min_by`` over
+    ``(-bytes, host)`` picks it in the aggregation, with no sort per component.
+    Ranks: largest component first, ties by component name.
+    """
+    parts = graph.connected_components(adus(spark, data_dir))
+    totals = host_traffic(spark, data_dir).select(
+        "host", (F.col("bytes_sent") + F.col("bytes_recv")).alias("bytes"))
+    joined = parts.join(totals, "host", "left").withColumn("bytes", F.coalesce("bytes", F.lit(0).cast("bigint")))
+    order = F.struct((-F.col("bytes")).alias("b"), F.col("host").alias("h"))
+    summary = joined.groupBy("component").agg(
+        F.first("n_hosts").alias("n_hosts"),
+        F.min_by("host", order).alias("busiest_host"),
+        F.max("bytes").alias("busiest_bytes"))
+    ranked = ranking.with_rank(summary, [F.col("n_hosts").desc(), F.col("component").asc()])
+    return ranked.select("rank", "component", "n_hosts", "busiest_host", "busiest_bytes")
+
+
 def host_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of the undirected host graph, named by their smallest host."""
     return graph.connected_components(adus(spark, data_dir))
@@ -377,3 +398,14 @@ HOST_COMPONENTS_SQL = PARSED_ADUS_SQL.replace("WITH split_lines", "WITH RECURSIV
   SELECT r.host, e.b FROM reach r JOIN edges e ON r.peer = e.a
 )
 SELECT host, min(peer) AS component, count(*) AS n_hosts FROM reach GROUP BY host"""
+
+HOST_COMPONENTS_BY_SIZE_SQL = f"""
+WITH comp AS ({HOST_COMPONENTS_SQL}),
+traffic AS ({PARSED_ADUS_SQL} SELECT host, bytes_sent + bytes_recv AS bytes FROM host_traffic),
+joined AS (SELECT c.host, c.component, c.n_hosts, coalesce(t.bytes, 0) AS bytes
+           FROM comp c LEFT JOIN traffic t USING (host)),
+best AS (SELECT component, n_hosts, host, bytes,
+                row_number() OVER (PARTITION BY component ORDER BY bytes DESC, host) AS pick FROM joined)
+SELECT CAST(row_number() OVER (ORDER BY n_hosts DESC, component) AS INTEGER) AS rank, component, n_hosts,
+       host AS busiest_host, CAST(bytes AS BIGINT) AS busiest_bytes
+FROM best WHERE pick = 1"""
