@@ -30,6 +30,12 @@ def undirected_edges(adus: DataFrame) -> DataFrame:
                          F.greatest("host1", "host2").alias("b")).distinct()
 
 
+def host_pairs(adus: DataFrame) -> DataFrame:
+    """Distinct host pairs ``(a, b)`` with ``a <= b`` of records whose endpoints parsed, self-talk included."""
+    usable = adus.where(F.col("host1").isNotNull() & F.col("host2").isNotNull())
+    return usable.select(F.least("host1", "host2").alias("a"), F.greatest("host1", "host2").alias("b")).distinct()
+
+
 def vertices(adus: DataFrame) -> DataFrame:
     usable = adus.where(F.col("host1").isNotNull() & F.col("host2").isNotNull())
     return usable.select(F.explode(F.array("host1", "host2")).alias("host")).distinct()
@@ -37,8 +43,11 @@ def vertices(adus: DataFrame) -> DataFrame:
 
 def connected_components(adus: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """``(host, component, n_hosts)``: component is the smallest host of the component."""
-    edges = materialize(undirected_edges(adus), "component-edges")
-    labels = materialize(vertices(adus).select("host", F.col("host").alias("label")), "component-labels")
+    # One scan of the records: distinct host pairs, self-talk included, stored once.
+    pairs = materialize(host_pairs(adus), "component-pairs")
+    edges = pairs.where(F.col("a") != F.col("b"))
+    labels = materialize(pairs.select(F.explode(F.array("a", "b")).alias("host")).distinct()
+                         .select("host", F.col("host").alias("label")), "component-labels")
     for _ in range(max_passes):
         from_a = edges.join(labels.withColumnRenamed("host", "a"), "a").select(
             F.col("b").alias("host"), "label", F.lit(None).cast("string").alias("own"))
