@@ -170,8 +170,7 @@ def byte_weight_check(flows: DataFrame) -> DataFrame:
 
 def byte_weight_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-role count with weight 1 must equal the sender and receiver counts; rows are differences."""
-    flows = with_roles(parse_adus(read_table(spark, data_dir, "adu_lines")))
-    return byte_weight_check(flows)
+    return byte_weight_check(traffic_sql.stored_roles(spark, data_dir))
 
 
 def tsv_round_trip(spark: SparkSession, data_dir: str, parts: int = 10, out_dir: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from flowlex.operators.patterns import (
     pattern_semi_join_all,
     screen_hosts,
 )
+from flowlex.session import materialize
 from flowlex.sources.tables import read_table
 from flowlex.sources.traces import parse_adus as parse_lines
 from flowlex.sources.traces import problem_counts, with_roles
@@ -34,6 +35,18 @@ def flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_roles(adus(spark, data_dir))
 
 
+def stored_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records with known roles, narrowed to the role columns and stored once.
+
+    Audits count the same records several ways; reading this small stored
+    table instead of re-parsing the raw trace for every count keeps them at
+    one trace scan.
+    """
+    roles = flows(spark, data_dir).where(F.col("sender").isNotNull()).select(
+        "direction", "host1", "host2", "sender", "receiver", "bytes", "problem")
+    return materialize(roles, "trace-roles")
+
+
 # ---------------------------------------------------------------- parsing
 
 def parse_adus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +170,8 @@ def top_overlap_by_pattern(spark: SparkSession, data_dir: str, k: int = DEFAULT_
     ``k <= 0`` (all hosts) the masked hash join of
     :func:`flowlex.operators.patterns.pattern_semi_join_all` matches them.
     """
-    totals = host_traffic(spark, data_dir)
+    # Stored once: the pattern list is collected first, and both cuts read the totals.
+    totals = materialize(host_traffic(spark, data_dir), "host-totals")
     senders = ranking.top_k(totals, "bytes_sent", "host", k, rank_col=None)
     receivers = ranking.top_k(totals, "bytes_recv", "host", k, rank_col=None)
     if k is None or k <= 0:
@@ -178,13 +192,13 @@ def watchlist_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recount_by_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per host and role, recounted from each direction separately."""
-    f = flows(spark, data_dir)
+    f = stored_roles(spark, data_dir)
     return audit.recount_by_union(f, "sender").unionByName(audit.recount_by_union(f, "receiver"))
 
 
 def diff_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multiset difference between the sender counts and their recount; empty when they agree."""
-    f = flows(spark, data_dir)
+    f = stored_roles(spark, data_dir)
     recount = audit.recount_by_union(f, "sender").select("host", "n")
     return audit.diff_results(ops.sender_counts(f), recount)
 
@@ -358,7 +372,7 @@ def approx_adu_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_receivers(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Hosts receiving at least ``share`` of all records, with their record count."""
-    counts = receiver_counts(spark, data_dir)
+    counts = materialize(receiver_counts(spark, data_dir), "receiver-counts")
     return sketches.heavy_hitters(counts, "host", "n", share).select("host", F.col("n").alias("n_est"))
 
 
