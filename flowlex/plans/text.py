@@ -221,11 +221,19 @@ def comment_category_scores(spark: SparkSession, data_dir: str, file: str = DEFA
 
 
 def lexicon_mode_diff(spark: SparkSession, data_dir: str, file: str = DEFAULT_FILE) -> DataFrame:
-    """Keys where the decoded and the ``compat`` reports disagree."""
+    """Keys where the decoded and the ``compat`` reports disagree.
+
+    Both reports come from one pass: every line is read once and yields its
+    documents of both modes, and one report grouped by mode counts them.
+    """
     lex = _lexicon(spark, data_dir, file)
-    text = match.lexicon_report(_decoded_docs(spark, data_dir), "tokens", lex).withColumnRenamed("n", "n_text")
-    compat = match.lexicon_report(_compat_docs(spark, data_dir), "tokens", lex).withColumnRenamed("n", "n_compat")
-    both = text.join(compat, "key", "full")
+    docs = src.both_mode_bodies(_comment_lines(spark, data_dir))
+    tokens = F.when(F.col("mode") == "compat", token_array(F.col("body"), "compat")).otherwise(
+        token_array(F.col("body"), "text"))
+    report = match.lexicon_report(docs.withColumn("tokens", tokens), "tokens", lex, ["mode"])
+    text_side = report.where("mode = 'text'").select("key", F.col("n").alias("n_text"))
+    compat_side = report.where("mode = 'compat'").select("key", F.col("n").alias("n_compat"))
+    both = text_side.join(compat_side, "key", "full")
     return both.where(~F.col("n_text").eqNullSafe(F.col("n_compat"))).select("key", "n_text", "n_compat")
 
 

@@ -156,3 +156,18 @@ def read_monthly_corpus(spark, path: str, mode: str = "text") -> DataFrame:
     else:
         bodies = comment_bodies(lines)
     return bodies.select("period", "file_name", "line_no", "id", "body")
+
+
+def both_mode_bodies(lines: DataFrame) -> DataFrame:
+    """Each line as up to two documents in one pass: ``(mode, file_name, line_no, period, body)``.
+
+    Every line gives a ``compat`` document (the raw body cut out by markers);
+    a line that is one JSON object also gives a ``text`` document (its decoded
+    body).
+    """
+    parsed = _parsed(lines)
+    obj = F.variant_get(F.col("_json"), "$[0]", "variant")
+    decoded = F.struct(F.lit("text").alias("mode"), _typed_field(obj, "body", STRING).alias("body"))
+    raw = F.struct(F.lit("compat").alias("mode"), compat_body(F.col("line")).alias("body"))
+    docs = F.when(F.col("_valid"), F.array(decoded, raw)).otherwise(F.array(raw))
+    return parsed.select("file_name", "line_no", period_of(F.col("file_name")).alias("period"), F.inline(docs))
