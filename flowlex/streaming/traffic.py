@@ -1,10 +1,10 @@
 """Streaming traffic jobs: trace lines arrive as new files in a folder.
 
 Parsing and validation are the batch expressions, applied per micro-batch.
-Aggregates keep their running state in Spark's checkpointed state store;
-results land in exactly-once update logs (:mod:`flowlex.streaming.sinks`),
-rejected lines in an append-only Parquet quarantine (the file sink records
-committed batches, so a replay never duplicates rows). Re-running a job with
+Running totals parse each micro-batch once and store its rejected lines and
+its partial sums under the batch id; windowed jobs keep their state in
+Spark's checkpointed state store and write exactly-once update logs
+(:mod:`flowlex.streaming.sinks`). Re-running a job with
 the same ``work`` folder resumes from its checkpoints: no line is lost or
 counted twice.
 """
@@ -18,7 +18,7 @@ from flowlex.plans import traffic as traffic_sql
 from flowlex.session import run_dir
 from flowlex.sources.tables import LINES_SCHEMA, stream_table
 from flowlex.sources.traces import parse_adus, with_roles
-from flowlex.streaming.sinks import batch_writer, compact, latest_values, run_to_end
+from flowlex.streaming.sinks import batch_writer, compact, latest_values, run_to_end, summed_values
 
 HOUR_WATERMARK = "6 hours"
 
@@ -27,13 +27,6 @@ def _lines(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFra
     return stream_table(spark, data_dir, "adu_lines", LINES_SCHEMA, max_files)
 
 
-def _quarantine(parsed: DataFrame, work: str):
-    rejects = parsed.where(F.col("problem").isNotNull()).select("file_name", "line_no", "line", "problem")
-    return (rejects.writeStream.format("parquet").option("path", f"{work}/quarantine")
-            .option("checkpointLocation", f"{work}/checkpoints/quarantine")
-            .trigger(availableNow=True).start())
-
-
 def _legs(flows: DataFrame) -> DataFrame:
     clean = flows.where(F.col("problem").isNull())
     return clean.select("ts", F.inline(F.array(
@@ -49,35 +42,59 @@ def _update_query(agg: DataFrame, work: str, name: str):
             .trigger(availableNow=True).start())
 
 
+def _scored_batches(lines: DataFrame, work: str, name: str, increments) -> None:
+    """Run ``lines`` to the end, parsing each micro-batch once.
+
+    Per batch id, the rejected lines go to ``quarantine/batch=<id>`` and the
+    batch's partial totals (``increments(parsed)``) to ``<name>/batch=<id>``;
+    a replayed batch overwrites its own folders, so nothing counts twice.
+    """
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        parsed = with_roles(parse_adus(batch, keep_line=True)).persist()
+        (parsed.where(F.col("problem").isNotNull()).select("file_name", "line_no", "line", "problem")
+         .write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_id}"))
+        increments(parsed).write.mode("overwrite").parquet(f"{work}/{name}/batch={batch_id}")
+        parsed.unpersist()
+
+    query = (lines.writeStream.foreachBatch(score)
+             .option("checkpointLocation", f"{work}/checkpoints/{name}")
+             .trigger(availableNow=True).start())
+    run_to_end(query)
+
+
 def stream_host_traffic(spark: SparkSession, data_dir: str, work: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running bytes sent and received per host; bad lines go to quarantine as they arrive."""
+    """Running bytes sent and received per host; bad lines go to quarantine as they arrive.
+
+    Each micro-batch adds its own per-host sums; the result sums them over
+    batches (compacted into a snapshot after each run).
+    """
     work = work or run_dir(spark, "stream_host_traffic")
-    parsed = with_roles(parse_adus(_lines(spark, data_dir, max_files_per_trigger), keep_line=True))
-    quarantine = _quarantine(parsed, work)
-    totals = _legs(parsed).groupBy("host").agg(F.sum("bytes_sent").alias("bytes_sent"),
-                                               F.sum("bytes_recv").alias("bytes_recv"))
-    run_to_end(_update_query(totals, work, "host_traffic"))
-    run_to_end(quarantine)
+
+    def totals(parsed: DataFrame) -> DataFrame:
+        return _legs(parsed).groupBy("host").agg(F.sum("bytes_sent").alias("bytes_sent"),
+                                                 F.sum("bytes_recv").alias("bytes_recv"))
+
+    _scored_batches(_lines(spark, data_dir, max_files_per_trigger), work, "host_traffic", totals)
     args = (f"{work}/host_traffic", ["host"], ["bytes_sent", "bytes_recv"],
             "host string, bytes_sent bigint, bytes_recv bigint")
-    compact(spark, *args)
-    return latest_values(spark, *args)
+    compact(spark, *args, combine="sum")
+    return summed_values(spark, *args)
 
 
 def stream_adu_problem_counts(spark: SparkSession, data_dir: str, work: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Running counts of rejected lines per problem, with a quarantine sink."""
     work = work or run_dir(spark, "stream_adu_problem_counts")
-    parsed = parse_adus(_lines(spark, data_dir, max_files_per_trigger), keep_line=True)
-    quarantine = _quarantine(parsed, work)
-    counts = parsed.where(F.col("problem").isNotNull()).groupBy("problem").agg(
-        F.count(F.lit(1)).alias("n"))
-    run_to_end(_update_query(counts, work, "problem_counts"))
-    run_to_end(quarantine)
+
+    def counts(parsed: DataFrame) -> DataFrame:
+        return parsed.where(F.col("problem").isNotNull()).groupBy("problem").agg(F.count(F.lit(1)).alias("n"))
+
+    _scored_batches(_lines(spark, data_dir, max_files_per_trigger), work, "problem_counts", counts)
     args = (f"{work}/problem_counts", ["problem"], ["n"], "problem string, n bigint")
-    compact(spark, *args)
-    return latest_values(spark, *args)
+    compact(spark, *args, combine="sum")
+    return summed_values(spark, *args)
 
 
 def stream_hourly_host_bytes(spark: SparkSession, data_dir: str, work: str | None = None,

@@ -51,7 +51,8 @@ def test_stream_host_traffic_resumes_after_stop(spark, sf0001, trace_dir, tmp_pa
         shutil.copy(f"{trace_dir}/adu_lines.parquet/{f}", f"{staged}/adu_lines.parquet/{f}")
     final = traffic_streams.stream_host_traffic(spark, staged, work=work, max_files_per_trigger=1)
     assert _same(final, traffic.host_traffic(spark, sf0001))
-    rejects = spark.read.parquet(f"{work}/quarantine")
+    # The quarantine keeps one folder per micro-batch; its rows are the rejected lines.
+    rejects = spark.read.parquet(f"{work}/quarantine").drop("batch")
     assert _same(rejects, traffic.adu_rejects(spark, sf0001))
 
 
