@@ -1,15 +1,16 @@
-"""Connected components of the host graph by repeated label passes.
-
-Every host starts with its own name as label. In each pass every edge offers
-each endpoint the other endpoint's label and every host keeps the smallest
-label it has seen; passes repeat until no label changes, so each host ends
-with the smallest host (in code-point order) of its component.
-
-Each pass is two joins and one ``min`` aggregation, combined map-side, so a
-hub host with millions of peers sends one partial minimum per task, not one
-row per edge; adaptive execution splits the hub's skewed join partition. The
-label table is written to the shared work folder after every pass, which cuts
-the lineage and lets a restarted task re-read it.
+"""Connected components by star contraction, and the components of the host graph.
+
+``link_components`` alternates two steps over a table of links between 64-bit
+ids. The first hangs every larger neighbour of a node on the node's smallest
+neighbour, the second does the same for the smaller neighbours. Both keep
+components intact and shorten all paths, so a chain of n nodes needs about
+log n rounds; rounds repeat until the set of links stops changing, when every
+component is a star around its smallest id.
+
+A hub costs no more than its links: minima are combined map-side and the join
+that hands them back is an ordinary equi-join, whose skewed partitions adaptive
+execution splits. Each round is written to the shared work folder, so a lost
+executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -19,15 +20,50 @@ from pyspark.sql import functions as F
 
 from flowlex.session import materialize
 
-MAX_PASSES = 100
 
+def _hang_on_smallest(links: DataFrame) -> DataFrame:
+    """Links ``(u, v)`` become ``(v, m)``, where m is the smallest of u and its listed neighbours."""
+    smallest = links.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return links.join(smallest, "u")
+
+
+def _round(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over distinct links ``(a, b)`` with ``a > b``."""
+    both = links.select(F.explode(F.array(
+        F.struct(F.col("a").alias("u"), F.col("b").alias("v")),
+        F.struct(F.col("b").alias("u"), F.col("a").alias("v")))).alias("l")).select("l.*")
+    large = (_hang_on_smallest(both).where(F.col("v") > F.col("u"))
+             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+    small = _hang_on_smallest(large).select(F.explode(F.array(
+        F.struct(F.col("v").alias("a"), F.col("m").alias("b")),
+        F.struct(F.col("u").alias("a"), F.col("m").alias("b")))).alias("l")).select("l.*")
+    return small.where(F.col("a") > F.col("b")).distinct()
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")),
+                           F.bit_xor(F.xxhash64("b", "a"))).first())
 
-def undirected_edges(adus: DataFrame) -> DataFrame:
-    """Distinct host pairs ``(a, b)`` with ``a < b`` from records whose endpoints parsed."""
-    usable = adus.where(F.col("host1").isNotNull() & F.col("host2").isNotNull()
-                        & (F.col("host1") != F.col("host2")))
-    return usable.select(F.least("host1", "host2").alias("a"),
-                         F.greatest("host1", "host2").alias("b")).distinct()
+
+def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, component)`` of every id that a link joins to a smaller one.
+
+    ``a`` and ``b`` name two BIGINT columns; direction, repeats and self-links
+    do not matter, and links with a null end are ignored. ``component`` is the
+    smallest id reachable. Ids that are the smallest of their component, or have
+    no link, do not appear: their component is themselves.
+    """
+    ends = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"),
+                        (F.col(a) != F.col(b)).alias("differ"))
+    current = materialize(ends.where("differ").select("a", "b").distinct(), "component-links")
+    before = _fingerprint(current)
+    while before[0]:
+        current = materialize(_round(current), "component-links")
+        after = _fingerprint(current)
+        if after == before:
+            break
+        before = after
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
 def host_pairs(adus: DataFrame) -> DataFrame:
@@ -36,33 +72,19 @@ def host_pairs(adus: DataFrame) -> DataFrame:
     return usable.select(F.least("host1", "host2").alias("a"), F.greatest("host1", "host2").alias("b")).distinct()
 
 
-def vertices(adus: DataFrame) -> DataFrame:
-    usable = adus.where(F.col("host1").isNotNull() & F.col("host2").isNotNull())
-    return usable.select(F.explode(F.array("host1", "host2")).alias("host")).distinct()
-
+def connected_components(adus: DataFrame) -> DataFrame:
+    """``(host, component, n_hosts)``: component is the smallest host of the component.
 
-def connected_components(adus: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
-    """``(host, component, n_hosts)``: component is the smallest host of the component."""
-    # One scan of the records: distinct host pairs, self-talk included, stored once.
+    Hosts get 64-bit ids for the contraction; names come back once, at the end.
+    """
     pairs = materialize(host_pairs(adus), "component-pairs")
-    edges = pairs.where(F.col("a") != F.col("b"))
-    labels = materialize(pairs.select(F.explode(F.array("a", "b")).alias("host")).distinct()
-                         .select("host", F.col("host").alias("label")), "component-labels")
-    for _ in range(max_passes):
-        from_a = edges.join(labels.withColumnRenamed("host", "a"), "a").select(
-            F.col("b").alias("host"), "label", F.lit(None).cast("string").alias("own"))
-        from_b = edges.join(labels.withColumnRenamed("host", "b"), "b").select(
-            F.col("a").alias("host"), "label", F.lit(None).cast("string").alias("own"))
-        own = labels.select("host", "label", F.col("label").alias("own"))
-        offers = own.unionByName(from_a).unionByName(from_b)
-        # The host's own current label rides along, so the pass knows what changed.
-        best = offers.groupBy("host").agg(F.min("label").alias("label"), F.max("own").alias("own"))
-        updated = materialize(best.select("host", "label", (F.col("label") != F.col("own")).alias("changed")),
-                              "component-labels")
-        labels = updated.select("host", "label")
-        if updated.where("changed").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_passes} passes")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_hosts"))
-    return labels.join(sizes, "label").select("host", F.col("label").alias("component"), "n_hosts")
+    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("host")).distinct()
+                      .select("host", F.monotonically_increasing_id().alias("id")), "component-hosts")
+    links = (pairs.where(F.col("a") != F.col("b"))
+             .join(ids.select(F.col("host").alias("a"), F.col("id").alias("id_a")), "a")
+             .join(ids.select(F.col("host").alias("b"), F.col("id").alias("id_b")), "b"))
+    roots = link_components(links, "id_a", "id_b")
+    members = materialize(ids.join(roots, ids.id == roots.node, "left")
+                          .select("host", F.coalesce("component", "id").alias("root")), "component-members")
+    names = members.groupBy("root").agg(F.min("host").alias("component"), F.count(F.lit(1)).alias("n_hosts"))
+    return members.join(names, "root").select("host", "component", "n_hosts")
