@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from flowlex.operators.graph import link_components
 from flowlex.session import materialize
@@ -79,7 +80,7 @@ def _blocks(distinct: DataFrame, axes: dict[int, np.ndarray], eps: float) -> Dat
             yield _block(number, held, axes)
 
     order = ["label", F.size("vector"), "cells", "id"]
-    placed = distinct.mapInArrow(place, distinct.schema.add("cells", "array<int>"))
+    placed = distinct.mapInArrow(place, StructType([*distinct.schema, StructField("cells", ArrayType(IntegerType()))]))
     return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         cut, "block bigint, label string, size int, low array<double>, high array<double>, "
              "ids binary, copies binary, units binary")
