@@ -28,7 +28,7 @@ GRAM = 32
 REACH = LENGTH - GRAM + 1
 #: Bytes of text hashed at once, and windows compared at once.
 CHUNK = 1 << 22
-FLUSH_BYTES = 48 << 20
+FLUSH_BYTES = 24 << 20
 
 
 def _hashes(text: np.ndarray, *lengths: int) -> list[np.ndarray]:
@@ -73,8 +73,8 @@ def samples(text: bytes) -> Iterator[tuple[int, int, int, int]]:
         start = stop
 
 
-def _places(text: bytes):
-    found = list(samples(text))
+def _places(text: pa.Scalar):
+    found = list(samples(text.as_py()))
     return np.array([s[0] for s in found], np.uint64), np.array([s[2] for s in found], np.int64)
 
 
@@ -101,7 +101,7 @@ def _send_contexts(buckets: int):
         held, size = [], 0
         for batch in batches:
             for doc, text, marks in zip(*batch.columns, strict=True):
-                doc, text, marked = doc.as_py(), text.as_py(), set(exchange.places(marks.as_py()).tolist())
+                doc, text, marked = doc.as_py(), text.as_py(), set(exchange.places(marks).tolist())
                 for gram, _, first, end in samples(text):
                     if first in marked:
                         held.append((gram, doc, first, text[first:end - 1 + LENGTH]))

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from flowlex.llm.texts import per_value
 
 #: Text per bucket, in characters.
-BUCKET_CHARS = 12_000_000
+BUCKET_CHARS = 10_000_000
 #: Entries a task gathers before it sends them.
-FLUSH_ENTRIES = 2_000_000
+FLUSH_ENTRIES = 500_000
 RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 #: Odd numbers that spread hashes over 64 bits.
 FACTOR, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -66,7 +66,7 @@ def dealt(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def send(entries: Callable, buckets: int) -> Callable:
-    """A task function that sends ``entries(row) -> (keys, positions)`` of every row, packed by bucket."""
+    """A task function that sends ``entries(text, ...) -> (keys, places)`` of every row, packed by bucket."""
     def flush(held: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         keys = np.concatenate([k for _, k, _ in held])
         places = np.concatenate([p for _, _, p in held]).astype(np.uint32)
@@ -82,8 +82,8 @@ def send(entries: Callable, buckets: int) -> Callable:
         held, size = [], 0
         for batch in batches:
             for row in zip(*batch.columns, strict=True):
-                doc, *rest = (value.as_py() for value in row)
-                keys, places = entries(*rest)
+                doc = row[0].as_py()
+                keys, places = entries(*row[1:])
                 if len(keys):
                     held.append((doc, keys, places))
                     size += len(keys)
@@ -114,33 +114,28 @@ def receive(repeated: Callable) -> Callable:
         keys, ids, places = keys[order], ids[order], places[order]
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         chosen = np.flatnonzero(repeated(ids, starts))
-        if not len(chosen):
-            return
-        chosen = chosen[np.argsort(ids[chosen], kind="stable")]
-        ids, places = ids[chosen], places[chosen]
-        starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-        blobs = [places[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(ids)], strict=True)]
-        for at in range(0, len(blobs), 50_000):
+        for at in range(0, len(chosen), 100_000):
+            part = chosen[at:at + 100_000]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[starts[at:at + 50_000]], pa.int64()), pa.array(blobs[at:at + 50_000], pa.binary())],
-                ["doc_id", "places"])
+                [pa.array(ids[part], pa.int64()), pa.array(places[part], pa.int64())], ["doc_id", "place"])
 
     return run
 
 
 SENT = "bucket bigint, n bigint, data binary"
-RETURNED = "doc_id bigint, places binary"
+RETURNED = "doc_id bigint, place bigint"
 
 
 def marked_places(rows: DataFrame, entries: Callable, repeated: Callable, buckets: int) -> DataFrame:
-    """``(doc_id, marks)``: places of each document whose key ``repeated`` marks, as packed 32-bit numbers."""
+    """``(doc_id, marks)``: places of each document whose key ``repeated`` marks, in any order."""
     met = rows.mapInArrow(send(entries, buckets), SENT).repartition("bucket")
     return (met.mapInArrow(receive(repeated), RETURNED)
-            .groupBy("doc_id").agg(F.collect_list("places").alias("marks")))
+            .groupBy("doc_id").agg(F.collect_list("place").alias("marks")))
 
 
-def places(marks: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(marks), np.uint32).astype(np.int64) if marks else np.empty(0, np.int64)
+def places(marks: pa.Scalar) -> np.ndarray:
+    """The marked places of one document."""
+    return marks.values.to_numpy() if marks.is_valid else np.empty(0, np.int64)
 
 
 def _union(ranges: list[dict] | None) -> list[tuple[int, int]]:

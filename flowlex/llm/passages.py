@@ -23,7 +23,7 @@ from flowlex.llm.exchange import FACTOR, MIX
 WINDOW = 13
 PERIOD, COVER = 7, (0, 1, 3)
 ANCHOR = WINDOW - PERIOD + 1
-MAX_WORDS = 300_000
+MAX_WORDS = 100_000
 
 
 class WordHashes(dict):
@@ -52,8 +52,8 @@ def _word_hashes(text: bytes, known: WordHashes) -> np.ndarray:
 
 
 def _anchors(known: WordHashes):
-    def entries(text: bytes):
-        words = _word_hashes(text, known)
+    def entries(text: pa.Scalar):
+        words = _word_hashes(text.as_py(), known)
         if len(words) < WINDOW:
             return (), ()
         hashes = run_hashes(words, ANCHOR)
@@ -65,8 +65,8 @@ def _anchors(known: WordHashes):
 
 
 def _windows(known: WordHashes):
-    def entries(text: bytes, marks: list[bytes]):
-        words = _word_hashes(text, known)
+    def entries(text: pa.Scalar, marks: pa.Scalar):
+        words = _word_hashes(text.as_py(), known)
         hashes = run_hashes(words, WINDOW)
         near = np.zeros(len(words) + 1, np.int64)
         anchors = exchange.places(marks)
@@ -114,7 +114,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     @F.arrow_udf("array<struct<start: bigint, end: bigint>>")
     def windows(marks: pa.Array) -> pa.Array:
-        return pa.array([_ranges(exchange.places(m.as_py())) for m in marks], exchange.RANGES)
+        return pa.array([_ranges(exchange.places(m)) for m in marks], exchange.RANGES)
 
     return (texts.join(repeats, "doc_id", "left")
             .select(F.when(F.col("doc_id") < exchange.NO_ID, F.col("doc_id")).alias("doc_id"),
