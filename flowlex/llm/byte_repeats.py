@@ -116,52 +116,62 @@ def _send_contexts(buckets: int):
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Starts of the windows that occur more than once among the contexts that met.
+    """Ranges of the windows that occur more than once among the contexts of each bucket."""
+    for rows in exchange.bucketwise(batches):
+        found = list(_repeated_windows(rows))
+        for at in range(0, len(found), 50_000):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, pa.int64()) for c in zip(*found[at:at + 50_000], strict=True)],
+                ["doc_id", "start", "end"])
+
+
+def _repeated_windows(rows: list[tuple]) -> Iterator[tuple[int, int, int]]:
+    """``(document, start, end)`` of the repeated windows around samples whose grams met.
 
     Equal contexts are kept once, with the number of times they occurred: their windows
     all repeat. The windows of the others are hashed and sorted.
     """
     number: dict[int, int] = {}
-    contexts, owners = [], []
-    for batch in batches:
-        for n, head, body in zip(batch.column("n"), batch.column("head"), batch.column("body"), strict=True):
-            body, at = zstandard.decompress(body.as_py()), 0
-            for doc, first, size in zip(*(c.tolist() for c in exchange.unsqueeze(
-                    head.as_py(), n.as_py(), *[np.int64] * 3)), strict=True):
-                context = body[at:at + size]
-                at += size
-                key = xxhash.xxh3_128_intdigest(context)
-                if key not in number:
-                    number[key] = len(contexts)
-                    contexts.append(context)
-                owners.append((doc, first, number[key]))
-    if not owners:
-        return
-    hashes, sizes = [], []
-    for at in range(0, len(contexts), 4096):
-        part = contexts[at:at + 4096]
-        own, = _hashes(np.frombuffer(b"".join(part), np.uint8), LENGTH)
-        ends = np.cumsum([len(c) for c in part])
-        inside = [own[end - len(c):end - LENGTH + 1] for c, end in zip(part, ends.tolist(), strict=True)]
-        hashes += inside
-        sizes += map(len, inside)
-    del contexts
+    owners, hashes, fresh = [], [], []
+
+    def hash_fresh():
+        own, = _hashes(np.frombuffer(b"".join(fresh), np.uint8), LENGTH)
+        end = 0
+        for context in fresh:
+            end += len(context)
+            hashes.append(own[end - len(context):end - LENGTH + 1].copy())
+        fresh.clear()
+
+    for n, head, body in rows:
+        body, at = zstandard.decompress(body), 0
+        for doc, first, size in zip(*(c.tolist() for c in exchange.unsqueeze(head, n, *[np.int64] * 3)), strict=True):
+            context = body[at:at + size]
+            at += size
+            key = xxhash.xxh3_128_intdigest(context)
+            if key not in number:
+                number[key] = len(number)
+                fresh.append(context)
+                if len(fresh) == 1024:
+                    hash_fresh()
+            owners.append((doc, first, number[key]))
+    if fresh:
+        hash_fresh()
     windows = np.concatenate(hashes)
     order = np.argsort(windows, kind="stable")
     equal = windows[order[1:]] == windows[order[:-1]]
     repeats = np.zeros(len(windows), bool)
     repeats[order[1:]] = equal
     repeats[order[:-1]] |= equal
-    times = np.bincount([o[2] for o in owners], minlength=len(sizes))
-    bounds = np.r_[0, np.cumsum(sizes)]
-    runs = []
-    for context, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
-        edges = [0, b - a] if times[context] > 1 else np.flatnonzero(np.diff(repeats[a:b], prepend=False, append=False)).tolist()
+    times = np.bincount([context for _, _, context in owners])
+    runs, at = [], 0
+    for n, size in zip(times.tolist(), map(len, hashes), strict=True):
+        own = np.ones(size, bool) if n > 1 else repeats[at:at + size]
+        edges = np.flatnonzero(np.diff(own, prepend=False, append=False)).tolist()
         runs.append(list(zip(edges[::2], edges[1::2], strict=True)))
-    found = [(doc, first + a, first + b - 1 + LENGTH) for doc, first, context in owners for a, b in runs[context]]
-    for at in range(0, len(found), 50_000):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int64()) for c in zip(*found[at:at + 50_000], strict=True)], ["doc_id", "start", "end"])
+        at += size
+    for doc, first, context in owners:
+        for start, end in runs[context]:
+            yield doc, first + start, first + end - 1 + LENGTH
 
 
 def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -176,7 +186,7 @@ def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     sampled = exchange.marked_places(texts, _places, _repeated, buckets)
     contexts = texts.join(sampled, "doc_id").select("doc_id", "text", "marks").mapInArrow(
         _send_contexts(buckets), "bucket bigint, n bigint, head binary, body binary")
-    ranges = contexts.repartition("bucket").mapInArrow(_compare, "doc_id bigint, start bigint, end bigint")
+    ranges = exchange.meet(contexts).mapInArrow(_compare, "doc_id bigint, start bigint, end bigint")
     marks = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     return (texts.join(marks, "doc_id", "left")
             .select(F.when(F.col("doc_id") < exchange.NO_ID, F.col("doc_id")).alias("doc_id"), "text",

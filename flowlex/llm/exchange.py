@@ -96,28 +96,44 @@ def send(entries: Callable, buckets: int) -> Callable:
     return run
 
 
+def bucketwise(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The rows of one bucket after the other, without the bucket; a task may get several, in order."""
+    held, current = [], None
+    for batch in batches:
+        for bucket, *rest in zip(*batch.columns, strict=True):
+            if bucket.as_py() != current and held:
+                yield held
+                held = []
+            current = bucket.as_py()
+            held.append(tuple(value.as_py() for value in rest))
+    if held:
+        yield held
+
+
+def meet(sent: DataFrame) -> DataFrame:
+    """Bring the rows of each bucket together."""
+    return sent.repartition("bucket").sortWithinPartitions("bucket")
+
+
 def receive(repeated: Callable) -> Callable:
     """A task function that returns the places ``repeated(keys, ids)`` chooses, by document.
 
     ``repeated`` gets entries sorted by key, with the start of each key, and returns a mask.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [unsqueeze(data.as_py(), n.as_py(), np.uint64, np.int64, np.uint32)
-                for batch in batches for n, data in zip(batch.column("n"), batch.column("data"), strict=True)]
-        if not held:
-            return
-        keys = np.concatenate([k for k, _, _ in held])
-        ids = np.concatenate([np.cumsum(d) for _, d, _ in held])
-        places = np.concatenate([p for _, _, p in held])
-        del held
-        order = np.argsort(keys, kind="stable")
-        keys, ids, places = keys[order], ids[order], places[order]
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        chosen = np.flatnonzero(repeated(ids, starts))
-        for at in range(0, len(chosen), 100_000):
-            part = chosen[at:at + 100_000]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[part], pa.int64()), pa.array(places[part], pa.int64())], ["doc_id", "place"])
+        for rows in bucketwise(batches):
+            held = [unsqueeze(data, n, np.uint64, np.int64, np.uint32) for n, data in rows]
+            keys = np.concatenate([k for k, _, _ in held])
+            ids = np.concatenate([np.cumsum(d) for _, d, _ in held])
+            places = np.concatenate([p for _, _, p in held])
+            order = np.argsort(keys, kind="stable")
+            keys, ids, places = keys[order], ids[order], places[order]
+            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            chosen = np.flatnonzero(repeated(ids, starts))
+            for at in range(0, len(chosen), 100_000):
+                part = chosen[at:at + 100_000]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[part], pa.int64()), pa.array(places[part], pa.int64())], ["doc_id", "place"])
 
     return run
 
@@ -128,7 +144,7 @@ RETURNED = "doc_id bigint, place bigint"
 
 def marked_places(rows: DataFrame, entries: Callable, repeated: Callable, buckets: int) -> DataFrame:
     """``(doc_id, marks)``: places of each document whose key ``repeated`` marks, in any order."""
-    met = rows.mapInArrow(send(entries, buckets), SENT).repartition("bucket")
+    met = meet(rows.mapInArrow(send(entries, buckets), SENT))
     return (met.mapInArrow(receive(repeated), RETURNED)
             .groupBy("doc_id").agg(F.collect_list("place").alias("marks")))
 
