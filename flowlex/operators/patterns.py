@@ -1,177 +1,106 @@
-"""Screening hosts against small lists of regular-expression patterns.
-
-Pattern lists here are configuration (a watch list) or a bounded top-k list.
-They are brought to the driver only after their size is checked, compiled once
-per task as literal ``rlike`` patterns, and evaluated as one projection over
-the host table: no join, and no pattern re-compiled per row. Patterns that are
-not valid expressions match nothing.
+"""Screening hosts against lists of regular-expression patterns, of any length.
+
+Most listed patterns are host names: literal characters and ``.``, which stands for
+any character. Such a pattern matches where some part of a host, masked at the
+pattern's dots, equals the pattern. Hosts emit their masked parts and meet the
+patterns in a hash join, so no host is ever compared with every pattern. Only the
+distinct layouts (length and dot positions) shape the plan. Patterns with other syntax
+are evaluated as expressions. Layouts and expressions are both taken ``BATCH`` at a
+time, which bounds the plan and what the driver holds.
+
+Patterns follow POSIX extended syntax as far as Java's expressions share it; bracket
+classes such as ``[:digit:]`` are translated. An invalid pattern matches nothing.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest pattern list turned into literal expressions.
-MAX_PATTERNS = 10_000
-
-
-def is_valid_pattern(pattern: str) -> bool:
-    """Whether the pattern compiles; an invalid pattern matches nothing."""
-    try:
-        re.compile(pattern)
-    except (re.error, TypeError):
-        return False
-    return True
-
-
-def collect_pattern_groups(patterns: DataFrame, id_col: str, col: str,
-                           limit: int = MAX_PATTERNS) -> dict:
-    """Bring a size-checked ``(id, pattern)`` list to the driver as id -> patterns."""
-    rows = patterns.select(id_col, col).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"pattern list has more than {limit} entries; split it before screening")
-    groups: dict = {}
-    for r in rows:
-        groups.setdefault(r[0], []).append(r[1])
-    return groups
+from flowlex.session import materialize
 
+BATCH = 500
+#: Syntax that makes a pattern more than literal characters and dots.
+SYNTAX = r"[\\^$|?*+()\[\]{}]"
+#: POSIX bracket classes and the Java classes of the same characters.
+POSIX_CLASSES = {
+    "alpha": r"\p{Alpha}", "digit": r"\p{Digit}", "alnum": r"\p{Alnum}", "upper": r"\p{Upper}",
+    "lower": r"\p{Lower}", "space": r"\s", "blank": r"\p{Blank}", "punct": r"\p{Punct}",
+    "print": r"\p{Print}", "graph": r"\p{Graph}", "cntrl": r"\p{Cntrl}", "xdigit": r"\p{XDigit}",
+}
 
-def collect_patterns(patterns: DataFrame, col: str, limit: int = MAX_PATTERNS) -> list[str]:
-    """Bring a size-checked pattern column to the driver, one entry per row (duplicates kept)."""
-    rows = patterns.select(col).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"pattern list has more than {limit} entries; split it before screening")
-    return [r[0] for r in rows]
 
+def java_pattern(spark: SparkSession, pattern: str) -> str | None:
+    """The pattern as the engine that runs it reads it, or None when it is not valid there."""
+    translated = re.sub(r"\[:(\w+):\]", lambda m: POSIX_CLASSES.get(m[1], m[0]), pattern)
+    try:
+        spark.sparkContext._jvm.java.util.regex.Pattern.compile(translated)
+    except IllegalArgumentException:
+        return None
+    return translated
 
-def match_flags(col: Column, patterns: list[str]) -> list[Column]:
-    """One boolean column per pattern: does ``col`` contain a match (unanchored)?"""
-    return [col.rlike(p) if (p is not None and is_valid_pattern(p)) else F.lit(False)
-            for p in patterns]
 
+def _masked(text: Column, dots: Column, length: Column) -> Column:
+    """``text`` with the characters at the 1-based positions in ``dots`` replaced by '.'."""
+    chars = F.transform(F.sequence(F.lit(1), length),
+                        lambda i: F.when(F.array_contains(dots, i), F.lit(".")).otherwise(text.substr(i, F.lit(1))))
+    return F.array_join(chars, "")
 
-def pattern_semi_join(df: DataFrame, col: str, patterns: list[str]) -> DataFrame:
-    """Rows whose ``col`` contains a match of at least one pattern."""
-    flags = match_flags(F.col(col), patterns)
-    if not flags:
-        return df.limit(0)
-    return df.where(reduce(lambda a, b: a | b, flags))
 
+def _literal_hits(hosts: DataFrame, listed: DataFrame) -> Iterator[DataFrame]:
+    """Matches of patterns made of literal characters and dots."""
+    dots = F.filter(F.sequence(F.lit(1), F.length("pattern")), lambda i: F.col("pattern").substr(i, F.lit(1)) == ".")
+    keyed = listed.select("id", F.length("pattern").alias("length"), dots.alias("dots"), F.col("pattern").alias("key"))
+    host = F.col("host")
+    for layouts in batched(keyed.select("length", "dots").distinct().toLocalIterator(), BATCH):
+        known = F.array(*[F.struct(F.lit(r.length).alias("length"),
+                                   F.array(*map(F.lit, r.dots)).cast("array<int>").alias("dots")) for r in layouts])
+        parts = F.flatten(F.transform(
+            F.filter(known, lambda m: m["length"] <= F.length(host)),
+            lambda m: F.transform(F.sequence(F.lit(1), F.length(host) - m["length"] + 1), lambda at: F.struct(
+                m["length"].alias("length"), m["dots"].alias("dots"),
+                _masked(host.substr(at, m["length"]), m["dots"], m["length"]).alias("key")))))
+        yield hosts.select("host", F.inline(parts)).join(keyed, ["length", "dots", "key"]).select("host", "id")
 
-def count_matching_patterns(df: DataFrame, col: str, groups: dict,
-                            out: str = "n_patterns") -> DataFrame:
-    """Add how many entry ids match ``col`` and keep rows with at least one.
 
-    ``groups`` maps an entry id to its patterns; an id matches when any of its
-    patterns does, so the same pattern listed under two ids counts twice.
-    """
-    flags = [reduce(lambda a, b: a | b, match_flags(F.col(col), pats))
-             for pats in groups.values() if pats]
-    if not flags:
-        return df.withColumn(out, F.lit(0).cast("bigint")).limit(0)
-    total = reduce(lambda a, b: a + b, [f.cast("bigint") for f in flags])
-    return df.withColumn(out, total).where(F.col(out) > 0)
+def _expression_hits(hosts: DataFrame, listed: DataFrame) -> Iterator[DataFrame]:
+    """Matches of patterns with other syntax."""
+    for rows in batched(listed.toLocalIterator(), BATCH):
+        valid = [(r.id, p) for r in rows if (p := java_pattern(hosts.sparkSession, r.pattern)) is not None]
+        if valid:
+            ids = F.array_compact(F.array(*[F.when(F.col("host").rlike(p), F.lit(i)) for i, p in valid]))
+            yield hosts.select("host", F.explode(ids).alias("id"))
 
 
-def screen_hosts(hosts: DataFrame, col: str, patterns: DataFrame, id_col: str, pattern_col: str,
-                 out: str = "n_patterns", chunk: int = MAX_PATTERNS) -> DataFrame:
-    """Rows of ``hosts`` matching at least one listed pattern, with the number of matching ids.
+def matching_patterns(df: DataFrame, col: str, patterns: DataFrame, id_col: str, pattern_col: str) -> DataFrame:
+    """``(host, id)``: each distinct value of ``col`` with the ids of the patterns found in it.
 
-    A list of at most ``chunk`` entries becomes one projection. A longer list
-    is read in id order, ``chunk`` entries at a time; each chunk is screened
-    against the stored host table and the per-chunk counts are summed, so no
-    expression or driver-side list grows beyond ``chunk`` entries.
+    Null values and patterns match nothing; an empty pattern matches every value.
     """
-    listed = patterns.where(F.col(pattern_col).isNotNull())
-    head = listed.select(id_col, pattern_col).limit(chunk + 1).collect()
-    if len(head) <= chunk:
-        groups: dict = {}
-        for r in head:
-            groups.setdefault(r[0], []).append(r[1])
-        return count_matching_patterns(hosts, col, groups, out)
-    from flowlex.session import materialize
-
-    stored = materialize(hosts, "screen-hosts")
-    ids = listed.select(id_col).distinct().orderBy(id_col)
-    parts = []
-    batch: list = []
-    for row in ids.toLocalIterator():
-        batch.append(row[0])
-        if len(batch) == chunk:
-            parts.append(_screen_chunk(stored, col, listed, id_col, pattern_col, batch, out))
-            batch = []
-    if batch:
-        parts.append(_screen_chunk(stored, col, listed, id_col, pattern_col, batch, out))
-    counts = reduce(lambda a, b: a.unionByName(b), parts)
-    totals = counts.groupBy(col).agg(F.sum(out).alias(out))
-    return stored.join(totals, col)
-
-
-def _screen_chunk(stored: DataFrame, col: str, listed: DataFrame, id_col: str, pattern_col: str,
-                  ids: list, out: str) -> DataFrame:
-    groups = collect_pattern_groups(listed.where(F.col(id_col).isin(ids)), id_col, pattern_col,
-                                    limit=10 * len(ids))
-    return count_matching_patterns(stored.select(col), col, groups, out)
-
-
-# Regular-expression syntax other than '.': a pattern without any of these is
-# literal characters plus '.' wildcards.
-SPECIAL_PATTERN = r"[\\^$|?*+()\[\]{}]"
-# Largest number of distinct wildcard layouts handled by the masked join.
-MAX_LAYOUTS = 10_000
+    hosts = materialize(df.select(F.col(col).alias("host")).where("host IS NOT NULL").distinct(), "screened-hosts")
+    listed = materialize(patterns.select(F.col(id_col).alias("id"), F.col(pattern_col).alias("pattern"))
+                         .where("id IS NOT NULL AND pattern IS NOT NULL").distinct(), "patterns")
+    special = F.col("pattern").rlike(SYNTAX) | (F.col("pattern") == "")
+    hits = [*_literal_hits(hosts, listed.where(~special)), *_expression_hits(hosts, listed.where(special))]
+    if not hits:
+        return hosts.select("host", F.lit(None).cast(listed.schema["id"].dataType).alias("id")).limit(0)
+    return reduce(DataFrame.unionByName, hits).distinct()
 
 
-def _masked(text: Column, dots: Column, length: Column) -> Column:
-    """``text`` with the characters at the 1-based positions in ``dots`` replaced by '.'."""
-    chars = F.transform(F.sequence(F.lit(1), length),
-                        lambda i: F.when(F.array_contains(dots, i), F.lit(".")).otherwise(text.substr(i, F.lit(1))))
-    return F.array_join(chars, "")
-
+def pattern_semi_join(df: DataFrame, col: str, patterns: DataFrame, pattern_col: str) -> DataFrame:
+    """Rows whose ``col`` contains a match of at least one pattern."""
+    hits = matching_patterns(df, col, patterns, pattern_col, pattern_col)
+    return df.join(hits.select(F.col("host").alias(col)).distinct(), col, "left_semi")
 
-def pattern_semi_join_all(candidates: DataFrame, col: str, patterns: DataFrame, pattern_col: str) -> DataFrame:
-    """Rows of ``candidates`` whose ``col`` contains a match of any pattern, for pattern lists of any size.
 
-    A pattern of literal characters and '.' wildcards matches where some
-    substring of the candidate, with the pattern's wildcard positions masked,
-    equals the pattern. Each candidate therefore emits, for every distinct
-    wildcard layout (length and dot positions) of the patterns, its masked
-    substrings; a hash join on ``(layout, masked text)`` finds the matches,
-    and no candidate is ever paired with every pattern. The layouts are few
-    (host names share their dot positions), checked against ``MAX_LAYOUTS``,
-    and brought to the driver. Patterns with other regular-expression syntax
-    are matched as literal expressions, at most ``MAX_PATTERNS`` of them.
-    """
-    listed = patterns.select(F.col(pattern_col).alias("_p")).where(F.col("_p").isNotNull()).distinct()
-    simple = listed.where(~F.col("_p").rlike(SPECIAL_PATTERN) & (F.length("_p") > 0))
-    special = [r[0] for r in listed.where(F.col("_p").rlike(SPECIAL_PATTERN)).limit(MAX_PATTERNS + 1).collect()]
-    if len(special) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} patterns use regular-expression syntax beyond '.'")
-    dot_positions = F.filter(F.sequence(F.lit(1), F.length("_p")), lambda i: F.col("_p").substr(i, F.lit(1)) == ".")
-    layouts_df = simple.select(F.length("_p").alias("len"), dot_positions.alias("dots")).distinct()
-    layouts = layouts_df.limit(MAX_LAYOUTS + 1).collect()
-    if len(layouts) > MAX_LAYOUTS:
-        raise ValueError(f"patterns have more than {MAX_LAYOUTS} wildcard layouts")
-    keyed = simple.select(F.length("_p").alias("_len"), dot_positions.alias("_dots"), F.col("_p").alias("_key"))
-    matched = None
-    if layouts:
-        layout_array = F.array(*[F.struct(F.lit(r.len).alias("len"),
-                                          F.array(*[F.lit(d) for d in r.dots]).cast("array<int>").alias("dots"))
-                                 for r in layouts])
-        host = F.col(col)
-        keys = F.flatten(F.transform(
-            F.filter(layout_array, lambda m: m["len"] <= F.length(host)),
-            lambda m: F.transform(
-                F.sequence(F.lit(1), F.length(host) - m["len"] + 1),
-                lambda o: F.struct(m["len"].alias("_len"), m["dots"].alias("_dots"),
-                                   _masked(host.substr(o, m["len"]), m["dots"], m["len"]).alias("_key")))))
-        offers = candidates.select(col, F.inline(keys)).distinct()
-        hits = offers.join(keyed, ["_len", "_dots", "_key"], "left_semi").select(col).distinct()
-        matched = candidates.join(hits, col, "left_semi")
-    if special:
-        by_expression = pattern_semi_join(candidates, col, special)
-        matched = by_expression if matched is None else matched.unionByName(by_expression).distinct()
-    return matched if matched is not None else candidates.limit(0)
+def screen_hosts(hosts: DataFrame, col: str, patterns: DataFrame, id_col: str, pattern_col: str,
+                 out: str = "n_patterns") -> DataFrame:
+    """Rows of ``hosts`` matching at least one listed pattern, with the number of matching ids."""
+    hits = matching_patterns(hosts, col, patterns, id_col, pattern_col)
+    return hosts.join(hits.groupBy(F.col("host").alias(col)).agg(F.count("id").alias(out)), col)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlex.session import shuffle_partitions
+from flowlex.session import materialize, shuffle_partitions
 
 
 def filter_range(df: DataFrame, col: str, low=None, high=None) -> DataFrame:
@@ -46,15 +46,16 @@ def with_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     Rows are range-partitioned and sorted within partitions, so partition i
     holds the i-th slice of the order. Each row's position inside its
     partition comes from ``monotonically_increasing_id`` (record number in the
-    low 33 bits); the counts per partition give each slice's offset. The
-    offsets table has one row per partition and is broadcast.
+    low 33 bits); the counts per partition give each slice's offset. The sorted
+    rows are stored before they are counted: a second run of the sort could cut
+    the slices elsewhere. The offsets table has one row per partition.
     """
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
-    ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ordered = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_idx", F.monotonically_increasing_id()
-                           - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+                           - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)), "ranked")
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size"))
                            .alias("_offset"))

@@ -12,6 +12,8 @@ checkpoint folder. Existing outputs are replaced only when ``overwrite``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,11 +25,11 @@ from flowlex.functions.text import token_array
 from flowlex.operators import traffic as ops
 from flowlex.plans import text as text_sql
 from flowlex.plans import traffic as traffic_sql
-from flowlex.session import run_dir
+from flowlex.session import materialize, run_dir
 from flowlex.sources import comments as src
 from flowlex.sources import results
-from flowlex.sources.lexicon import DEFAULT_FILE, load_lexicon
-from flowlex.sources.tables import read_table
+from flowlex.sources.lexicon import DEFAULT_FILE, Lexicon, load_lexicon
+from flowlex.sources.tables import read_lines, read_table
 from flowlex.sources.traces import parse_adus, problem_counts, with_roles
 
 TOP_K = 100
@@ -55,8 +57,12 @@ def _quarantine(staged: DataFrame, out: str, overwrite: bool) -> None:
 
 
 def _stage(spark: SparkSession, data_dir: str, out: str, overwrite: bool) -> DataFrame:
+    return _stage_lines(spark, read_table(spark, data_dir, "adu_lines"), out, overwrite)
+
+
+def _stage_lines(spark: SparkSession, lines: DataFrame, out: str, overwrite: bool) -> DataFrame:
     """Stage the trace, quarantine rejected lines and write the count of each problem."""
-    staged = stage_trace(spark, read_table(spark, data_dir, "adu_lines"), f"{out}/parsed", overwrite)
+    staged = stage_trace(spark, lines, f"{out}/parsed", overwrite)
     _quarantine(staged, out, overwrite)
     (problem_counts(staged).coalesce(1).write.mode(_mode(overwrite))
      .option("sep", "\t").csv(f"{out}/problems"))
@@ -108,8 +114,19 @@ def receiver_count_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 def host_bytes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, parts: int = 10,
                    overwrite: bool = False) -> DataFrame:
     """Bytes sent and received per host: part files, merged file, top lists, overlap, problem counts."""
-    out = out_dir or run_dir(spark, "host_bytes_job")
-    staged = _stage(spark, data_dir, out, overwrite)
+    return _host_bytes(spark, read_table(spark, data_dir, "adu_lines"),
+                       out_dir or run_dir(spark, "host_bytes_job"), parts, overwrite)
+
+
+def host_bytes_from_text_job(spark: SparkSession, path: str, out_dir: str | None = None, parts: int = 10,
+                             overwrite: bool = False) -> DataFrame:
+    """:func:`host_bytes_job` on trace text files below ``path``, plain or compressed."""
+    return _host_bytes(spark, read_lines(spark, path), out_dir or run_dir(spark, "host_bytes_from_text_job"),
+                       parts, overwrite)
+
+
+def _host_bytes(spark: SparkSession, lines: DataFrame, out: str, parts: int, overwrite: bool) -> DataFrame:
+    staged = _stage_lines(spark, lines, out, overwrite)
     results.write_tsv(ops.host_traffic(staged), f"{out}/parts", "host", parts, overwrite)
     results.merge_parts(spark, f"{out}/parts", f"{out}/merged", overwrite)
     totals = results.read_tsv(spark, f"{out}/parts", TRAFFIC_SCHEMA)
@@ -134,7 +151,7 @@ def sender_count_audit_job(spark: SparkSession, data_dir: str, stored: str | Non
         sender_count_job(spark, data_dir, f"{out}/job", overwrite=overwrite)
         stored = f"{out}/job/merged"
     stored_counts = results.read_tsv(spark, stored, COUNT_SCHEMA)
-    flows = with_roles(parse_adus(read_table(spark, data_dir, "adu_lines")))
+    flows = traffic_sql.stored_roles(spark, data_dir)
     recount = audit.recount_by_union(flows, "sender").select("host", "n")
     diff = audit.diff_results(stored_counts, recount, "stored", "recount")
     diff.write.mode(_mode(overwrite)).parquet(f"{out}/diff")
@@ -149,7 +166,7 @@ def receiver_count_audit_job(spark: SparkSession, data_dir: str, stored: str | N
         receiver_count_job(spark, data_dir, f"{out}/job", overwrite=overwrite)
         stored = f"{out}/job/report"
     stored_counts = results.read_report(spark, stored, "host", "n")
-    flows = with_roles(parse_adus(read_table(spark, data_dir, "adu_lines")))
+    flows = traffic_sql.stored_roles(spark, data_dir)
     recount = audit.recount_by_union(flows, "receiver").select("host", "n")
     diff = audit.diff_results(stored_counts, recount, "stored", "recount")
     diff.write.mode(_mode(overwrite)).parquet(f"{out}/diff")
@@ -212,8 +229,9 @@ def word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return counts
 
 
-def _comment_docs(lines: DataFrame) -> DataFrame:
-    return src.comment_bodies(lines).withColumn("tokens", token_array(F.col("body"), "text"))
+def _comment_docs(decoded: DataFrame) -> DataFrame:
+    bodies = decoded.where(F.col("rejected").isNull()).select("period", "body")
+    return bodies.withColumn("tokens", token_array(F.col("body"), "text"))
 
 
 def single_month_lexicon_job(spark: SparkSession, data_dir: str, month: str = "2013-06",
@@ -226,8 +244,9 @@ def single_month_lexicon_job(spark: SparkSession, data_dir: str, month: str = "2
     lines = (read_table(spark, data_dir, "comment_lines")
              .where(F.col("file_name").contains(f"RC_{month}"))
              .where(src.period_of(F.col("file_name")) == month))
-    src.comment_rejects(lines).write.mode(_mode(overwrite)).parquet(f"{out}/quarantine")
-    report = match.lexicon_report(_comment_docs(lines), "tokens", lex)
+    decoded = materialize(src.decoded_lines(lines, ["body"]), "comment-bodies")
+    src.rejects_of(decoded).write.mode(_mode(overwrite)).parquet(f"{out}/quarantine")
+    report = match.lexicon_report(_comment_docs(decoded), "tokens", lex)
     report.write.mode(_mode(overwrite)).parquet(f"{out}/rows")
     report = spark.read.parquet(f"{out}/rows")
     results.write_report(report, f"{out}/Out_RC_{month}", "key", "n", [F.col("key").asc()],
@@ -239,30 +258,45 @@ def monthly_lexicon_job(spark: SparkSession, data_dir: str, file: str = DEFAULT_
                         months: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
     """The lexicon report of every dump month in one run, one ``Out_RC_<period>`` report per month.
 
-    Reports are partitions of one output folder written with dynamic
-    partition overwrite, so re-running some ``months`` replaces only theirs.
+    Lines that are no comments go to the quarantine. Re-running some ``months``
+    replaces only their reports and their part of the quarantine.
     """
-    out = out_dir or run_dir(spark, "monthly_lexicon_job")
-    lex = load_lexicon(spark, read_table(spark, data_dir, "lexicon_lines"), file)
     lines = read_table(spark, data_dir, "comment_lines")
     if months:
         lines = lines.where(src.period_of(F.col("file_name")).isin(*months))
-    src.comment_rejects(lines).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").parquet(f"{out}/quarantine")
-    report = match.lexicon_report(_comment_docs(lines), "tokens", lex, ["period"])
-    rows_path = f"{out}/rows"
-    (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period").parquet(rows_path))
-    written = spark.read.schema("key string, n bigint, period string").parquet(rows_path)
-    if months:
-        written = written.where(F.col("period").isin(*months))
-    lines_out = (written.select(F.concat(F.lit("Out_RC_"), F.col("period")).alias("report"),
-                                F.concat(F.col("key"), F.lit(": "), F.col("n").cast("string")).alias("value"),
-                                "key")
-                 .repartition("report").sortWithinPartitions("report", "key").drop("key"))
-    (lines_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report").text(f"{out}/reports"))
-    return written.select("period", "key", "n")
+    lex = load_lexicon(spark, read_table(spark, data_dir, "lexicon_lines"), file)
+    return _monthly_reports(spark, lines, lex, out_dir or run_dir(spark, "monthly_lexicon_job"))
+
+
+def monthly_lexicon_from_text_job(spark: SparkSession, dumps: str, lexicon: str,
+                                  out_dir: str | None = None) -> DataFrame:
+    """:func:`monthly_lexicon_job` on dump files below ``dumps`` and one lexicon file, plain or compressed."""
+    entries = read_lines(spark, lexicon).withColumn("file_name", F.lit(lexicon))
+    lex = load_lexicon(spark, entries, lexicon)
+    return _monthly_reports(spark, read_lines(spark, dumps), lex,
+                            out_dir or run_dir(spark, "monthly_lexicon_from_text_job"))
+
+
+def _monthly_reports(spark: SparkSession, lines: DataFrame, lex: Lexicon, out: str) -> DataFrame:
+    decoded = materialize(src.decoded_lines(lines, ["body"]), "comment-bodies")
+
+    def replace_months(rows: DataFrame, path: str) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("period").parquet(path))
+
+    replace_months(decoded.where(F.col("rejected").isNotNull()).select(
+        "file_name", "line_no", F.col("rejected").alias("line"), "period"), f"{out}/quarantine")
+    report = materialize(match.lexicon_report(_comment_docs(decoded), "tokens", lex, ["period"]), "monthly-report")
+    replace_months(report, f"{out}/rows")
+
+    def write_month(period: str) -> None:
+        results.write_report(report.where(F.col("period") == period), f"{out}/Out_RC_{period}", "key", "n",
+                             [F.col("key").asc()], single_file=True, overwrite=True)
+
+    periods = [r.period for r in report.select("period").distinct().collect()]
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(write_month, periods))
+    return report.select("period", "key", "n")
 
 
 # ---------------------------------------------------------------- reference SQL

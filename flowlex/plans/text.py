@@ -16,6 +16,7 @@ from flowlex.functions.text import token_array
 from flowlex.operators import lexicon as match
 from flowlex.operators import sketches
 from flowlex.operators import text as words
+from flowlex.session import materialize
 from flowlex.sources import comments as src
 from flowlex.sources.lexicon import DEFAULT_FILE, Lexicon, load_lexicon
 from flowlex.sources.lexicon import lexicon_entries as entries_of
@@ -52,13 +53,15 @@ def _sorted_report(df: DataFrame, group: list[str]) -> DataFrame:
 # ---------------------------------------------------------------- records
 
 def comment_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed records of every comment line that is one JSON object."""
-    return src.comment_records(_comment_lines(spark, data_dir))
+    """Typed records of every comment line that is one JSON object; the others go to a quarantine table."""
+    decoded = materialize(src.decoded_lines(_comment_lines(spark, data_dir)), "comments")
+    materialize(src.rejects_of(decoded), "comment-quarantine")
+    return decoded.where(F.col("rejected").isNull()).drop("rejected")
 
 
 def comment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Comment lines that are not one JSON object."""
-    return src.comment_rejects(_comment_lines(spark, data_dir))
+    """Comment lines that are not one JSON object, as a stored quarantine table."""
+    return materialize(src.comment_rejects(_comment_lines(spark, data_dir)), "comment-quarantine")
 
 
 def comment_bodies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,7 @@ from pyspark.sql import functions as F
 
 from flowlex.operators import audit, graph, ranking, sketches
 from flowlex.operators import traffic as ops
-from flowlex.operators.patterns import (
-    collect_patterns,
-    pattern_semi_join,
-    pattern_semi_join_all,
-    screen_hosts,
-)
+from flowlex.operators.patterns import pattern_semi_join, screen_hosts
 from flowlex.session import materialize
 from flowlex.sources.tables import read_table
 from flowlex.sources.traces import parse_adus as parse_lines
@@ -55,8 +50,8 @@ def parse_adus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adu_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace lines that fail validation, raw text kept, with the problem."""
-    return reject_lines(read_table(spark, data_dir, "adu_lines"))
+    """Trace lines that fail validation, raw text kept, with the problem, as a stored quarantine table."""
+    return materialize(reject_lines(read_table(spark, data_dir, "adu_lines")), "trace-quarantine")
 
 
 def adu_problem_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,9 +148,9 @@ def top_receivers_with_sent(spark: SparkSession, data_dir: str, k: int = DEFAULT
 def top_overlap_exact(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Hosts in both the top-k senders and the top-k receivers, compared as exact strings.
 
-    Both cuts read the same aggregate, whose shuffle Spark reuses.
+    The totals are stored once, and both cuts read them.
     """
-    totals = host_traffic(spark, data_dir)
+    totals = materialize(host_traffic(spark, data_dir), "host-totals")
     senders = ranking.top_k(totals, "bytes_sent", "host", k, rank_col=None)
     receivers = ranking.top_k(totals, "bytes_recv", "host", k, rank_col=None).select("host")
     return senders.join(receivers, "host", "left_semi").select("host", "bytes_sent", "bytes_recv")
@@ -165,20 +160,13 @@ def top_overlap_by_pattern(spark: SparkSession, data_dir: str, k: int = DEFAULT_
     """Top-k receivers that contain a match of any top-k sender read as an unanchored regex.
 
     This is how a ``grep -f`` intersection of two host lists behaves: sender
-    ``10.250.0.1`` also selects receiver ``10.250.0.10``. With ``k > 0`` the k
-    patterns come to the driver and become literal expressions; with
-    ``k <= 0`` (all hosts) the masked hash join of
-    :func:`flowlex.operators.patterns.pattern_semi_join_all` matches them.
+    ``10.250.0.1`` also selects receiver ``10.250.0.10``.
     """
-    # Stored once: the pattern list is collected first, and both cuts read the totals.
+    # Stored once: both cuts read the totals.
     totals = materialize(host_traffic(spark, data_dir), "host-totals")
     senders = ranking.top_k(totals, "bytes_sent", "host", k, rank_col=None)
     receivers = ranking.top_k(totals, "bytes_recv", "host", k, rank_col=None)
-    if k is None or k <= 0:
-        matched = pattern_semi_join_all(receivers, "host", senders, "host")
-    else:
-        matched = pattern_semi_join(receivers, "host", collect_patterns(senders, "host", limit=k))
-    return matched.select("host", "bytes_sent", "bytes_recv")
+    return pattern_semi_join(receivers, "host", senders, "host").select("host", "bytes_sent", "bytes_recv")
 
 
 def watchlist_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

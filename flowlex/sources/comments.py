@@ -18,7 +18,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlex.sources.tables import spread_small_input
+from flowlex.sources.tables import read_lines
 
 STRING, BIGINT, BOOLEAN, EPOCH, EDITED = "string", "bigint", "boolean", "epoch", "edited"
 
@@ -41,14 +41,18 @@ def period_of(file_name: Column) -> Column:
 
 
 def _wrapped(line: Column) -> Column:
-    # Parsing "[" + line + "]" rejects trailing text after the first value.
+    # Parsed as an array, a line with a second value after a comma shows a second element.
     return F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
 
 
 def _is_one_object(line: Column, wrapped: Column) -> Column:
+    # The parser stops where the array ends, so "{...}] more" needs a second look, inside an object.
+    closes_array = line.rlike(r"\}[ \t\n\r]*\]")
+    whole = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}"))).isNotNull()
     return (wrapped.isNotNull()
             & line.rlike(r"^[ \t\n\r]*\{")
-            & F.variant_get(wrapped, "$[1]", "variant").isNull())
+            & F.variant_get(wrapped, "$[1]", "variant").isNull()
+            & F.when(closes_array, whole).otherwise(True))
 
 
 def _typed_field(obj: Column, name: str, kind: str) -> Column:
@@ -66,7 +70,7 @@ def _typed_field(obj: Column, name: str, kind: str) -> Column:
         text = F.variant_get(obj, path, "string")
         seconds = (F.when(is_int, F.variant_get(obj, path, "bigint"))
                    .when((json_type == "STRING") & text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint")))
-        return F.timestamp_seconds(seconds)
+        return F.timestamp_micros(F.try_multiply(seconds, F.lit(1_000_000)))
     if kind == EDITED:
         is_number = is_int | json_type.isin("FLOAT", "DOUBLE") | json_type.startswith("DECIMAL")
         return (F.when(json_type == "BOOLEAN", F.variant_get(obj, path, "boolean"))
@@ -98,8 +102,26 @@ def _parsed(lines: DataFrame) -> DataFrame:
     # it, so the validity test and the field lookups all read this one parse.
     wrapped = _wrapped(F.col("line"))
     with _duplicate_keys_allowed(lines.sparkSession):
-        parsed = spread_small_input(lines).select("*", F.explode(F.array(wrapped)).alias("_json"))
-    return parsed.withColumn("_valid", _is_one_object(F.col("line"), F.col("_json")))
+        parsed = lines.select("*", F.explode(F.array(wrapped)).alias("_json"))
+        return parsed.withColumn("_valid", _is_one_object(F.col("line"), F.col("_json")))
+
+
+def decoded_lines(lines: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Every line once: its typed fields if it is a comment, else its raw text as ``rejected``.
+
+    Columns are file_name, line_no, period, the chosen ``fields`` (all 21 by default) and
+    ``rejected``, which is null for comments.
+    """
+    obj = F.when(F.col("_valid"), F.variant_get(F.col("_json"), "$[0]", "variant"))
+    typed = [_typed_field(obj, name, kind).alias(name) for name, kind in COMMENT_FIELDS
+             if fields is None or name in fields]
+    return _parsed(lines).select("file_name", "line_no", period_of(F.col("file_name")).alias("period"), *typed,
+                                 F.when(~F.col("_valid"), F.coalesce("line", F.lit(""))).alias("rejected"))
+
+
+def rejects_of(decoded: DataFrame) -> DataFrame:
+    """The quarantine of :func:`decoded_lines`: raw text of what is no comment."""
+    return decoded.where(F.col("rejected").isNotNull()).select("file_name", "line_no", F.col("rejected").alias("line"))
 
 
 def comment_records(lines: DataFrame) -> DataFrame:
@@ -148,8 +170,6 @@ def read_monthly_corpus(spark, path: str, mode: str = "text") -> DataFrame:
     ``mode="text"`` decodes the JSON; ``mode="compat"`` cuts the raw body text
     by markers, undecoded (``id`` is then NULL).
     """
-    from flowlex.sources.tables import read_lines
-
     lines = read_lines(spark, path)
     if mode == "compat":
         bodies = comment_bodies_compat(lines).withColumn("id", F.lit(None).cast("string"))

@@ -8,11 +8,14 @@ text files can be read with :func:`read_lines` instead.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowlex.session import materialize
+
 LINES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -29,43 +32,37 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
-    """Scan plain or compressed (gzip, bzip2) text files as ``(file_name, line_no, line)``.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files, plain or compressed, as ``(file_name, line_no, line)``.
 
-    Unnumbered reads split large files across tasks. Numbering needs each
-    file's lines in order, so a numbered read takes every file whole in one
-    task: files are the unit of parallelism, as in a Hadoop job over many
-    trace files, and a task holds at most one file.
+    ``path`` is a file, a folder read with all below it, or a pattern. Large files,
+    bzip2 ones included, are read in several splits. Lines are counted per split, and
+    the splits before one in its file give its first number, so numbers run from 1
+    however the file was divided. The lines are stored once, since the count and the
+    numbering must see the same splits. ``file_name`` is the full path.
     """
-    if not numbered:
-        return (spark.read.text(path)
-                .select(F.col("_metadata.file_path").alias("file_name"),
-                        F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line")))
-    whole = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), "value")
-    # A final line break ends the last line; it does not start an empty one.
-    body = F.regexp_replace("value", r"(\r\n|\n|\r)\z", "")
-    lines = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
-        F.split(body, r"\r\n|\n|\r", -1))
-    return (whole.select("file_name", F.posexplode(lines).alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input read by fewer tasks than the cluster runs at once.
-
-    A small file with one or two row groups is scanned by one or two tasks;
-    CPU-heavy parsing after it would leave the other cores idle. Inputs that
-    already have enough partitions (any large input) are returned unchanged,
-    so no raw-data shuffle happens at scale. Streaming inputs are left as
-    they are.
+    scanned = materialize(spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line")), "text-lines")
+    splits = scanned.groupBy("file_name", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_name", "_start", (F.coalesce(F.sum("_n").over(before), F.lit(0))
+                                                    - F.col("_first") + 1).alias("_shift"))
+    return scanned.join(offsets, ["file_name", "_start"]).select(
+        "file_name", (F.col("_id") + F.col("_shift")).alias("line_no"), "line")
+
+
+def numbered_text_lines(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """``(source, file_name, line_no, line)`` of all files below each folder, by the name given to it.
+
+    ``file_name`` is the path below the folder.
     """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    parts = []
+    for source, folder in folders.items():
+        below = F.substring_index("file_name", f"/{folder.rstrip('/').rsplit('/', 1)[-1]}/", -1)
+        parts.append(read_lines(spark, folder).select(F.lit(source).alias("source"), below.alias("file_name"),
+                                                      "line_no", "line"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,

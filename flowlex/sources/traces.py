@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlex.sources.tables import spread_small_input
 from flowlex.functions.traffic import (
     direction_of,
     epoch_timestamp,
@@ -40,7 +39,7 @@ def parse_adus(lines: DataFrame, keep_line: bool = False, strict: bool = False)
     ``problem IS NULL``) read the split fields instead of splitting again.
     """
     keep = ["line"] if keep_line else []
-    split = spread_small_input(lines).select(
+    split = lines.select(
         "file_name", "line_no", *keep, F.explode(F.array(split_fields(F.col("line")))).alias("_f"))
     fields = F.col("_f")
     size_field = F.get(fields, 5)

@@ -33,7 +33,9 @@ def _applied(spark: SparkSession, table: str) -> tuple[set[str], int]:
     try:
         log = spark.read.schema("value string, v int").text(f"{table}/applied")
         rows = log.collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set(), 0
     return {r.value for r in rows}, max((r.v for r in rows), default=0)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flowlex.functions.text import token_array
 from flowlex.operators import lexicon as match
 from flowlex.plans import text as text_sql
-from flowlex.session import run_dir
+from flowlex.session import materialize, run_dir
 from flowlex.sources import comments as src
 from flowlex.sources.lexicon import DEFAULT_FILE, load_lexicon
 from flowlex.sources.tables import LINES_SCHEMA, read_table, stream_table
@@ -32,12 +32,11 @@ def stream_monthly_lexicon_report(spark: SparkSession, data_dir: str, file: str
     lines = stream_table(spark, data_dir, "comment_lines", LINES_SCHEMA, max_files_per_trigger)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        src.comment_rejects(batch).write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_id}")
-        docs = src.comment_bodies(batch).withColumn("tokens", token_array(F.col("body"), "text"))
+        decoded = materialize(src.decoded_lines(batch, ["body"]), "comment-batch")
+        src.rejects_of(decoded).write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_id}")
+        docs = decoded.where(F.col("rejected").isNull()).withColumn("tokens", token_array(F.col("body"), "text"))
         report = match.lexicon_report(docs, "tokens", lex, ["period"])
         report.write.mode("overwrite").parquet(f"{work}/increments/batch={batch_id}")
-        batch.unpersist()
 
     query = (lines.writeStream.foreachBatch(score)
              .option("checkpointLocation", f"{work}/checkpoints/report")

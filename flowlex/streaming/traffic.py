@@ -15,12 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlex.plans import traffic as traffic_sql
-from flowlex.session import run_dir
+from flowlex.session import materialize, run_dir
 from flowlex.sources.tables import LINES_SCHEMA, stream_table
 from flowlex.sources.traces import parse_adus, with_roles
-from flowlex.streaming.sinks import batch_writer, compact, latest_values, run_to_end, summed_values
-
-HOUR_WATERMARK = "6 hours"
+from flowlex.streaming.sinks import compact, run_to_end, summed_values
 
 
 def _lines(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
@@ -36,12 +34,6 @@ def _legs(flows: DataFrame) -> DataFrame:
                  F.col("bytes").alias("bytes_recv")))))
 
 
-def _update_query(agg: DataFrame, work: str, name: str):
-    return (agg.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/{name}"))
-            .option("checkpointLocation", f"{work}/checkpoints/{name}")
-            .trigger(availableNow=True).start())
-
-
 def _scored_batches(lines: DataFrame, work: str, name: str, increments) -> None:
     """Run ``lines`` to the end, parsing each micro-batch once.
 
@@ -51,11 +43,10 @@ def _scored_batches(lines: DataFrame, work: str, name: str, increments) -> None:
     """
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_roles(parse_adus(batch, keep_line=True)).persist()
+        parsed = materialize(with_roles(parse_adus(batch, keep_line=True)), f"{name}-batch")
         (parsed.where(F.col("problem").isNotNull()).select("file_name", "line_no", "line", "problem")
          .write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_id}"))
         increments(parsed).write.mode("overwrite").parquet(f"{work}/{name}/batch={batch_id}")
-        parsed.unpersist()
 
     query = (lines.writeStream.foreachBatch(score)
              .option("checkpointLocation", f"{work}/checkpoints/{name}")
@@ -98,23 +89,23 @@ def stream_adu_problem_counts(spark: SparkSession, data_dir: str, work: str | No
 
 
 def stream_hourly_host_bytes(spark: SparkSession, data_dir: str, work: str | None = None,
-                             max_files_per_trigger: int | None = None,
-                             watermark: str = HOUR_WATERMARK) -> DataFrame:
-    """Bytes per host per UTC hour of event time; lines up to ``watermark`` late still count.
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bytes per host per UTC hour of event time; a line counts in its own hour however late it is.
 
-    The watermark lets Spark drop the state of hours that can no longer change.
+    Each micro-batch stores its own sums per hour, so no hour has to be held open.
     """
     work = work or run_dir(spark, "stream_hourly_host_bytes")
-    flows = with_roles(parse_adus(_lines(spark, data_dir, max_files_per_trigger)))
-    legs = _legs(flows.where(F.col("ts").isNotNull())).withWatermark("ts", watermark)
-    hourly = (legs.groupBy(F.window("ts", "1 hour").alias("w"), "host")
-              .agg(F.sum("bytes_sent").alias("bytes_sent"), F.sum("bytes_recv").alias("bytes_recv"))
-              .select(F.col("w.start").alias("window_start"), "host", "bytes_sent", "bytes_recv"))
-    run_to_end(_update_query(hourly, work, "hourly"))
+
+    def hourly(parsed: DataFrame) -> DataFrame:
+        hour = F.date_trunc("hour", "ts").alias("window_start")
+        return (_legs(parsed.where(F.col("ts").isNotNull())).groupBy(hour, "host")
+                .agg(F.sum("bytes_sent").alias("bytes_sent"), F.sum("bytes_recv").alias("bytes_recv")))
+
+    _scored_batches(_lines(spark, data_dir, max_files_per_trigger), work, "hourly", hourly)
     args = (f"{work}/hourly", ["window_start", "host"], ["bytes_sent", "bytes_recv"],
             "window_start timestamp, host string, bytes_sent bigint, bytes_recv bigint")
-    compact(spark, *args)
-    return latest_values(spark, *args)
+    compact(spark, *args, combine="sum")
+    return summed_values(spark, *args)
 
 
 def stream_windowed_bytes_with_watermark(spark: SparkSession, data_dir: str, work: str | None = None,

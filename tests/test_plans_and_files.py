@@ -8,9 +8,9 @@ import os
 import pytest
 
 from conftest import lines_df
-from flowlex.plans import text, traffic
+from flowlex.plans import jobs, text, traffic
 from flowlex.sources import comments as src
-from flowlex.sources.tables import read_lines
+from flowlex.sources.tables import numbered_text_lines, read_lines
 from flowlex.sources.traces import parse_adus
 
 
@@ -78,6 +78,44 @@ def test_read_bzip2_and_plain_dumps(spark, tmp_dir):
     assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, '{"id":"c","body":"four"}'), (2, "not json")]
 
 
+@pytest.mark.parametrize("name,opened", [("part-000", open), ("part-000.bz2", bz2.open)])
+def test_line_numbers_do_not_depend_on_splits(spark, tmp_dir, name, opened):
+    lines = [("x" * (i % 90)) + str(i) if i % 7 else "" for i in range(60_000)]
+    os.makedirs(f"{tmp_dir}/in/RC_2013-01")
+    with opened(f"{tmp_dir}/in/RC_2013-01/{name}", "wt", encoding="utf-8", newline="") as f:
+        f.write("".join(line + ("\n", "\r\n", "\r")[i % 3 if i % 7 and (i + 1) % 7 else 0] for i, line in enumerate(lines)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        found = numbered_text_lines(spark, {"comments": f"{tmp_dir}/in"}).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r.line_no, r.line) for r in found] == [(i + 1, line) for i, line in enumerate(lines)]
+    assert {(r.source, r.file_name) for r in found} == {("comments", f"RC_2013-01/{name}")}
+
+
+def test_comments_are_exactly_one_object(spark):
+    # Invented lines, some corrupted on purpose.
+    lines = ['{"id":"a"}', '{"id":"a"}] junk', '{"id":"c"}} junk', '{"id":"d","created_utc":"99999999999999999"}',
+             '{"id":"e","body":"x}] y"}', '{"id":"f"},{"id":"g"}', '[{"id":"h"}]', "", None, '{"id":"i"}] {}']
+    decoded = {r.line_no: r for r in src.decoded_lines(lines_df(spark, lines)).collect()}
+    assert [n for n, r in sorted(decoded.items()) if r.rejected is None] == [1, 4, 5]
+    assert decoded[4].created_utc is None and decoded[5].body == "x}] y"
+    assert src.comment_rejects(lines_df(spark, lines)).count() == 7
+
+
+def test_byte_totals_of_text_files(spark, tmp_dir):
+    # Invented traffic, once as plain text and once compressed.
+    lines = ["ADU: 1.5 10.0.0.1.80 > 10.0.0.2.90 100", "", "ADU: 1.5 10.0.0.2.80 < 10.0.0.1.90 7", "bad"] * 3
+    os.makedirs(f"{tmp_dir}/in")
+    with open(f"{tmp_dir}/in/a", "w") as f, bz2.open(f"{tmp_dir}/in/b.bz2", "wt") as g:
+        f.write("\n".join(lines) + "\n")
+        g.write("\n".join(lines) + "\n")
+    found = jobs.host_bytes_from_text_job(spark, f"{tmp_dir}/in", out_dir=f"{tmp_dir}/out")
+    assert {tuple(r) for r in found.collect()} == {("10.0.0.1", 642, 0), ("10.0.0.2", 0, 642)}
+    assert spark.read.parquet(f"{tmp_dir}/out/quarantine").count() == 12
+
+
 @pytest.mark.parametrize("query,table", [(traffic.host_traffic, "adu_lines"), (text.lexicon_report, "comment_lines")])
 def test_one_scan_of_the_input(spark, sf0001, query, table):
     p = plan(query(spark, sf0001))

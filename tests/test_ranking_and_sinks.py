@@ -3,12 +3,17 @@
 import glob
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flowlex.operators import ranking
 from flowlex.sources import results
 from flowlex.plans import jobs
-from flowlex.plans import traffic
+from flowlex.plans import text, traffic
+
+
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
 def test_distributed_rank_equals_brute_force(spark):
@@ -19,6 +24,19 @@ def test_distributed_rank_equals_brute_force(spark):
     assert sorted((r["rank"], r.host) for r in ranked) == [(i + 1, h) for i, (h, _) in enumerate(expected)]
 
 
+def test_ranks_of_many_rows_with_another_column(spark):
+    df = spark.range(400_000).select(F.format_string("h%06d", F.col("id")).alias("host"),
+                                     (F.col("id") * 7919 % 9973).alias("n"), F.rand(1).alias("other"))
+    ranked = ranking.top_k(df, "n", "host", 0).select("rank", "host", "n")
+    order = Window.orderBy("rank")
+    steps = ranked.select("rank", F.lead("n").over(order).alias("next_n"), "n", "host",
+                          F.lead("host").over(order).alias("next"))
+    wrong = steps.where((F.col("n") < F.col("next_n")) | ((F.col("n") == F.col("next_n")) & (F.col("host") >= F.col("next"))))
+    assert ranked.select("rank").distinct().count() == 400_000
+    assert ranked.agg(F.min("rank"), F.max("rank")).first()[:] == (1, 400_000)
+    assert wrong.count() == 0
+
+
 def test_top_k_cut_and_preview_cap(spark):
     df = spark.createDataFrame([(f"h{i:03d}", i % 5) for i in range(300)], "host string, n bigint")
     assert ranking.top_k(df, "n", "host", 3).orderBy("rank").select("host").collect()[0].host == "h004"
@@ -91,10 +109,13 @@ def test_audit_reports_planted_change(spark, sf0001, tmp_dir):
 def test_monthly_job_rerun_replaces_one_month(spark, sf001, tmp_dir):
     full = jobs.monthly_lexicon_job(spark, sf001, out_dir=tmp_dir).collect()
     months = sorted({r.period for r in full})
+    rejects = text.comment_rejects(spark, sf001)
     again = jobs.monthly_lexicon_job(spark, sf001, months=[months[0]], out_dir=tmp_dir).collect()
     assert sorted(map(tuple, again)) == sorted(tuple(r) for r in full if r.period == months[0])
-    reports = sorted(os.listdir(f"{tmp_dir}/reports"))
-    assert len([r for r in reports if r.startswith("report=Out_RC_")]) == len(months)
+    assert sorted(r for r in os.listdir(tmp_dir) if r.startswith("Out_RC_")) == [f"Out_RC_{m}" for m in months]
+    report = spark.read.text(f"{tmp_dir}/Out_RC_{months[0]}").collect()
+    assert [r.value for r in report] == [f"{r.key}: {r.n}" for r in sorted(again, key=lambda r: r.key)]
+    assert _same(spark.read.parquet(f"{tmp_dir}/quarantine").select("file_name", "line_no", "line"), rejects)
 
 
 def test_read_results_dispatch(spark, sf0001, tmp_dir):

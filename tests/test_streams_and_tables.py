@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowlex.operators import graph
 from flowlex.plans import text, traffic
 from flowlex.sources.traces import parse_adus
+from conftest import lines_df
 from flowlex.streaming import incremental
 from flowlex.streaming import text as text_streams
 from flowlex.streaming import traffic as traffic_streams
@@ -61,6 +62,17 @@ def test_stream_problem_counts(spark, sf0001, trace_dir, tmp_path):
     assert _same(got, traffic.adu_problem_counts(spark, sf0001))
 
 
+def test_a_far_future_line_drops_nothing(spark, tmp_path):
+    # Invented lines; the first file's clock is a century ahead.
+    for i, seconds in enumerate((4_500_000_000, 1_370_000_000, 1_370_050_000, 1_370_000_100)):
+        (lines_df(spark, [f"ADU: {seconds}.5 10.0.0.1.80 > 10.0.0.2.90 78"]).coalesce(1)
+         .write.mode("append").parquet(f"{tmp_path}/in/adu_lines.parquet"))
+        time.sleep(1.1)
+    hourly = traffic_streams.stream_hourly_host_bytes(spark, f"{tmp_path}/in", str(tmp_path / "w"), 1).collect()
+    assert sum(r.bytes_sent for r in hourly) == sum(r.bytes_recv for r in hourly) == 4 * 78
+    assert len({r.window_start for r in hourly}) == 3
+
+
 def test_stream_hourly_sums_to_host_traffic(spark, sf0001, trace_dir, tmp_path):
     hourly = traffic_streams.stream_hourly_host_bytes(spark, trace_dir, work=str(tmp_path), max_files_per_trigger=1)
     summed = hourly.groupBy("host").agg(F.sum("bytes_sent").alias("bytes_sent"),

@@ -88,8 +88,7 @@ def test_overlap_exact_and_by_pattern(flows):
     receivers = ranking.top_k(totals, "bytes_recv", "host", 3, rank_col=None)
     exact = senders.join(receivers.select("host"), "host", "left_semi")
     assert [r.host for r in exact.collect()] == ["10.0.0.4"]
-    patterns = [r.host for r in senders.collect()]
-    by_pattern = {r.host for r in pattern_semi_join(receivers, "host", patterns).collect()}
+    by_pattern = {r.host for r in pattern_semi_join(receivers, "host", senders, "host").collect()}
     assert by_pattern == {"10.0.0.4", "10.0.0.30"}
 
 
@@ -141,7 +140,8 @@ def test_unknown_direction_has_no_roles(spark):
     assert (f[1].sender, f[1].receiver) == ("a", "a")
 
 
-def test_watch_list_in_chunks_equals_one_pass(spark, flows):
+def test_watch_list_in_chunks_equals_one_pass(spark, flows, monkeypatch):
+    from flowlex.operators import patterns
     from flowlex.operators.patterns import screen_hosts
     # An invented watch list: a repeated pattern under two ids, an anchored one, an invalid one.
     watch = spark.createDataFrame(
@@ -149,15 +149,14 @@ def test_watch_list_in_chunks_equals_one_pass(spark, flows):
         "pattern_id bigint, pattern string")
     totals = ops.host_traffic(flows)
     one = {r.host: r.n_patterns for r in screen_hosts(totals, "host", watch, "pattern_id", "pattern").collect()}
-    chunked = {r.host: r.n_patterns for r in
-               screen_hosts(totals, "host", watch, "pattern_id", "pattern", chunk=2).collect()}
+    monkeypatch.setattr(patterns, "BATCH", 1)
+    chunked = {r.host: r.n_patterns for r in screen_hosts(totals, "host", watch, "pattern_id", "pattern").collect()}
     assert one == chunked == {"10.0.0.1": 2, "10.0.0.3": 1, "10.0.0.30": 1, "10.0.0.4": 1}
 
 
 def test_pattern_join_for_any_list_equals_brute_force(spark):
     import re
 
-    from flowlex.operators.patterns import pattern_semi_join_all
     # Invented host names: prefixes of each other, a self-match, regex syntax, an invalid pattern.
     hosts = ["10.250.0.1", "10.250.0.10", "10.250.0.100", "10.25.0.1", "10x250y0z1", "a(b", "1.2", "10.0.0.3",
              "9.9.9.9", "a.b"]
@@ -172,7 +171,7 @@ def test_pattern_join_for_any_list_equals_brute_force(spark):
             return False
 
     expected = {h for h in hosts if any(matches(p, h) for p in patterns)}
-    got = {r.host for r in pattern_semi_join_all(cands, "host", pats, "p").collect()}
+    got = {r.host for r in pattern_semi_join(cands, "host", pats, "p").collect()}
     assert got == expected
 
 
@@ -187,3 +186,14 @@ def test_pattern_overlap_of_all_hosts(spark, sf0001):
         SELECT t.host FROM host_traffic t WHERE EXISTS (
           SELECT 1 FROM host_traffic s WHERE regexp_matches(t.host, s.host))""").fetchall()}
     assert {r.host for r in plans.top_overlap_by_pattern(spark, sf0001, k=0).collect()} == expected
+
+
+def test_long_watch_list_and_syntax_only_the_engine_rejects(spark):
+    from flowlex.operators.patterns import screen_hosts
+    hosts = spark.createDataFrame([(f"10.{i}.0.1",) for i in range(50)], "host string")
+    # An invented list: 20,000 host patterns, of which 50 match, and odd syntax.
+    rows = [(i, f"10.{i}.0.1") for i in range(20_000)]
+    rows += [(20_001, "a{"), (20_002, "10{,3}"), (20_003, "(?P<n>1)"), (20_004, "^[[:digit:]]+[.]7[.]")]
+    found = {r.host: r.n_patterns for r in screen_hosts(
+        hosts, "host", spark.createDataFrame(rows, "id bigint, p string"), "id", "p").collect()}
+    assert found == {f"10.{i}.0.1": 2 if i == 7 else 1 for i in range(50)}
