@@ -21,7 +21,7 @@ from pyspark.sql import Column
 from flowlex.llm.texts import per_value
 
 WORD_SIGN = "▁"
-MAX_NODES = 1_500_000
+MAX_NODES = 700_000
 CHARS = 0x110000
 #: Characters outside the vocabulary are spelled in bytes, each this much worse than the worst piece.
 BYTE_PENALTY = 10.0
