@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,8 @@ MISSPELLED, QUOTED = 0.85, 0.4
 THRESHOLD = 0.7
 CONTEXT_CHARS = 60
 MAX_STATES = 100_000
+#: Rounds of dropping near copies before learning; one copy in ten or so escapes each round.
+SKETCHES = 3
 WORD = re.compile(r"[\w@$*]+")
 OPENING, CLOSING = re.compile(r"[“„«]|(?<!\S)[\"']"), re.compile(r"[”»“]|(?<=\S)[\"'](?!\w)")
 REPORTING = re.compile(r"\b(said|says|called|wrote|quoted?|sagte|nannte|schrieb|dit|appelé|écrit|dijo|llamó|escribió)\b")
@@ -159,6 +162,13 @@ def _beginnings(text: str | None) -> set[str]:
         f"{word} " for word in words if MIN_TERM <= len(word) <= MAX_TERM}
 
 
+def _sketch(text: str | None) -> list[int]:
+    """Smallest hashes of the text's three-word runs; near copies have most of them in common."""
+    words = (text or "").lower().split()
+    runs = {" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))}
+    return [min(xxhash.xxh64_intdigest(run, seed) >> 1 for run in runs) for seed in range(SKETCHES)]
+
+
 def _text_counts(sample: DataFrame, keys_of) -> DataFrame:
     """``(key, toxic, clean)``: in how many texts of each class ``keys_of`` finds a key."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,8 +190,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
                   toxic: str = "toxic") -> LexiconAutomaton:
     """Learn the lexicon from labelled rows (``toxic`` 1 or 0; others are ignored).
 
-    At most MAX_TOXIC toxic and MAX_CLEAN clean rows are used; copies of a text count
-    once. Without toxic rows the lexicon is empty and every score is 0.
+    At most MAX_TOXIC toxic and MAX_CLEAN clean rows are used. Near copies of a text
+    count once, or words that only they share would pass for a class's. Without toxic rows the lexicon is empty and every score is 0.
     """
     def some(label: int, n: int) -> DataFrame:
         return (labels.where((F.col(toxic) == label) & F.col(doc_id).isNotNull())
@@ -189,11 +199,12 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
                 .orderBy(F.xxhash64("_labelled"), "_labelled").limit(n))
 
     chosen = some(1, MAX_TOXIC).unionByName(some(0, MAX_CLEAN))  # so few that every executor can hold them
-    sample = materialize(
-        docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text"))
-        .join(F.broadcast(chosen), F.col("_id") == F.col("_labelled"))
-        .groupBy(F.xxhash64("text").alias("copy")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")),
-        "toxicity-sample")
+    sample = (docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text"))
+              .join(F.broadcast(chosen), F.col("_id") == F.col("_labelled"))
+              .select("toxic", "text", per_value(lambda: _sketch, "array<bigint>")("text").alias("sketch")))
+    for i in range(SKETCHES):
+        sample = sample.groupBy(F.col("sketch")[i]).agg(F.max(F.struct("toxic", "text", "sketch")).alias("s")).select("s.*")
+    sample = materialize(sample, "toxicity-sample")
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     if not n_toxic:
