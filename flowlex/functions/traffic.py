@@ -30,6 +30,16 @@ def host_of(endpoint: Column) -> Column:
     return F.nullif(host, F.lit(""))
 
 
+def port_of(endpoint: Column) -> Column:
+    """The text after the last dot of ``a.b.c.d.port``, as written."""
+    return F.substring_index(endpoint, ".", -1)
+
+
+def network_of(host: Column, level: int) -> Column:
+    """The first ``level`` dot-separated parts of a host that has more; NULL for others."""
+    return F.nullif(F.substring_index(host, ".", level), host)
+
+
 def direction_of(field: Column) -> Column:
     """Keep ``>`` or ``<`` as is; anything else is NULL."""
     return F.when(field.isin(">", "<"), field)

@@ -7,9 +7,12 @@ all lines costs one row per map task in the shuffle, not one row per line.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowlex.functions.traffic import network_of
 from flowlex.session import materialize
 
 
@@ -130,3 +133,84 @@ def host_detail(flows: DataFrame, host: str, store: bool = True, order_by: str |
         "file_name", "line_no", "role", "bytes", "role_total")
     # The rows are a multiset; a caller may ask for them in one column's order.
     return detail.orderBy(order_by, "file_name", "line_no", "role") if order_by else detail
+
+
+INTERVAL_SECONDS = 300
+INTERVALS_PER_DAY = 288
+NETWORK_LEVELS = (1, 2, 3)
+
+
+def daily_bandwidth(flows: DataFrame, percentile: float = 0.95) -> DataFrame:
+    """Per UTC day and host, a percentile and the peak of its bytes per five minutes, sent and received.
+
+    Intervals without traffic count as 0. A host has at most 288 sums a day, so
+    sorting them inside one row is bounded.
+    """
+    def leg(host: str, sent: F.Column, recv: F.Column) -> F.Column:
+        return F.struct(F.col(host).alias("host"), sent.alias("sent"), recv.alias("recv"))
+
+    none = F.lit(0).cast("bigint")
+    seconds = F.unix_seconds("ts")
+    legs = flows.where(clean() & F.col("ts").isNotNull()).select(
+        F.floor(seconds / INTERVAL_SECONDS).alias("interval"),
+        F.inline(F.array(leg("sender", F.col("bytes"), none), leg("receiver", none, F.col("bytes")))))
+    sums = legs.groupBy("host", "interval").agg(F.sum("sent").alias("sent"), F.sum("recv").alias("recv"))
+    day = F.date_from_unix_date(F.floor(F.col("interval") / INTERVALS_PER_DAY).cast("int"))
+    days = sums.groupBy(day.alias("day"), "host").agg(
+        *[F.sort_array(F.collect_list(c), asc=False).alias(c) for c in ("sent", "recv")])
+    ignored = INTERVALS_PER_DAY - math.ceil(INTERVALS_PER_DAY * percentile)
+    return days.select("day", "host", *[F.coalesce(F.get(c, F.lit(ignored)), none).alias(f"p95_{c}")
+                                        for c in ("sent", "recv")],
+                       *[F.get(c, F.lit(0)).alias(f"peak_{c}") for c in ("sent", "recv")])
+
+
+def services(adus: DataFrame, min_peers: int = 2) -> DataFrame:
+    """Endpoints (host and port) that at least ``min_peers`` other hosts exchange records with.
+
+    ``adus`` needs the ports. Sums per endpoint and peer come first, so that peers
+    are counted without a distinct over all records.
+    """
+    none = F.lit(0).cast("bigint")
+    out = F.col("direction") == ">"
+    same = (F.col("host1") == F.col("host2")) & (F.col("port1") == F.col("port2"))
+
+    def end(own: int, peer: int, sends: F.Column, n: F.Column) -> F.Column:
+        return F.struct(
+            F.col(f"host{own}").alias("host"), F.col(f"port{own}").alias("port"), F.col(f"host{peer}").alias("peer"),
+            n.alias("n"), F.when(sends, F.col("bytes")).otherwise(none).alias("sent"),
+            F.when(sends, none).otherwise(F.col("bytes")).alias("recv"))
+
+    ends = adus.where(clean()).select(F.inline(F.array(
+        end(1, 2, out, F.lit(1)), end(2, 1, ~out, F.when(same, 0).otherwise(1)))))
+    peers = ends.groupBy("host", "port", "peer").agg(*[F.sum(c).alias(c) for c in ("n", "sent", "recv")])
+    found = peers.groupBy("host", "port").agg(
+        F.count_if(F.col("peer") != F.col("host")).alias("n_peers"), F.sum("n").alias("n_records"),
+        F.sum("sent").alias("bytes_sent"), F.sum("recv").alias("bytes_recv"))
+    return found.where(F.col("n_peers") >= min_peers)
+
+
+def network_traffic(flows: DataFrame) -> DataFrame:
+    """Bytes that leave, enter and stay inside each network, for networks of one to three leading parts.
+
+    Records are summed per host first, apart for traffic inside and outside its
+    network of each level; networks then add up hosts, not records.
+    """
+    inside = [F.coalesce(network_of(F.col("sender"), n) == network_of(F.col("receiver"), n), F.lit(False)).alias(f"in{n}")
+              for n in NETWORK_LEVELS]
+    none = F.lit(0).cast("bigint")
+    legs = flows.where(clean()).select("sender", "receiver", "bytes", *inside).select(
+        *[f"in{n}" for n in NETWORK_LEVELS], F.inline(F.array(
+            F.struct(F.col("sender").alias("host"), F.col("bytes").alias("sent"), none.alias("recv")),
+            F.struct(F.col("receiver").alias("host"), none.alias("sent"), F.col("bytes").alias("recv")))))
+
+    def total(column: str, when: F.Column) -> F.Column:
+        return F.sum(F.when(when, F.col(column)).otherwise(none))
+
+    hosts = legs.groupBy("host").agg(*[F.struct(
+        total("sent", ~F.col(f"in{n}")).alias("bytes_out"), total("recv", ~F.col(f"in{n}")).alias("bytes_in"),
+        total("sent", F.col(f"in{n}")).alias("bytes_inside")).alias(f"at{n}") for n in NETWORK_LEVELS])
+    levels = hosts.select(F.inline(F.array(*[F.struct(
+        F.lit(n).alias("level"), network_of(F.col("host"), n).alias("network"), F.col(f"at{n}").alias("t"))
+        for n in NETWORK_LEVELS]))).where("network IS NOT NULL")
+    return levels.groupBy("level", "network").agg(
+        _count().alias("n_hosts"), *[F.sum(f"t.{c}").alias(c) for c in ("bytes_out", "bytes_in", "bytes_inside")])

@@ -244,6 +244,10 @@ def lexicon_mode_diff(spark: SparkSession, data_dir: str, file: str = DEFAULT_FI
 
 _DELETE = r"""'[-+`.~@$#&%;=*^!'':(),?{}\[\]]'"""
 
+# Kept tokens of a decoded ``body``.
+BODY_TOKENS = r"""list_filter(string_split(lower(regexp_replace(regexp_replace(body, """ + _DELETE + r""", '', 'g'),
+      '[_\\/"\t\n\r]', ' ', 'g')), ' '), lambda t: regexp_matches(t, '[^\x00-\x20]'))"""
+
 COMMENT_SQL = r"""
 WITH valid AS (
   SELECT row_number() OVER () AS rid, file_name, line_no, line,

@@ -385,6 +385,21 @@ def host_components_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("rank", "component", "n_hosts", "busiest_host", "busiest_bytes")
 
 
+def host_bandwidth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's daily 95th percentile and peak of bytes per five minutes, as bandwidth is billed."""
+    return ops.daily_bandwidth(flows(spark, data_dir))
+
+
+def service_inventory_job(spark: SparkSession, data_dir: str, min_peers: int = 2) -> DataFrame:
+    """The hosts and ports that several other hosts talk to, with their peers and traffic."""
+    return ops.services(parse_lines(read_table(spark, data_dir, "adu_lines"), keep_ports=True), min_peers)
+
+
+def subnet_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes that leave, enter and stay inside every network of one, two or three leading address parts."""
+    return ops.network_traffic(flows(spark, data_dir))
+
+
 def host_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of the undirected host graph, named by their smallest host."""
     return graph.connected_components(adus(spark, data_dir))
@@ -411,3 +426,47 @@ best AS (SELECT component, n_hosts, host, bytes,
 SELECT CAST(row_number() OVER (ORDER BY n_hosts DESC, component) AS INTEGER) AS rank, component, n_hosts,
        host AS busiest_host, CAST(bytes AS BIGINT) AS busiest_bytes
 FROM best WHERE pick = 1"""
+
+
+HOST_BANDWIDTH_JOB_SQL = PARSED_ADUS_SQL + """
+, sums AS (
+  SELECT CAST(ts AS DATE) AS day, host, time_bucket(INTERVAL 5 MINUTE, ts) AS slot,
+         CAST(sum(s) AS BIGINT) AS s, CAST(sum(r) AS BIGINT) AS r
+  FROM (SELECT ts, sender AS host, bytes AS s, 0 AS r FROM flows WHERE problem IS NULL AND ts IS NOT NULL
+        UNION ALL
+        SELECT ts, receiver, 0, bytes FROM flows WHERE problem IS NULL AND ts IS NOT NULL) legs
+  GROUP BY ALL)
+SELECT day, host, coalesce(list_reverse_sort(list(s))[15], 0) AS p95_sent,
+       coalesce(list_reverse_sort(list(r))[15], 0) AS p95_recv, max(s) AS peak_sent, max(r) AS peak_recv
+FROM sums GROUP BY day, host"""
+
+SERVICE_INVENTORY_JOB_SQL = PARSED_ADUS_SQL + r"""
+, ends AS (
+  SELECT row_number() OVER () AS rid, host1, host2, bytes, direction,
+         regexp_extract(regexp_split_to_array(line, '[ \t\n\x0b\f\r]')[3], '[^.]*$') AS port1,
+         regexp_extract(regexp_split_to_array(line, '[ \t\n\x0b\f\r]')[5], '[^.]*$') AS port2
+  FROM parsed WHERE problem IS NULL
+), sides AS (
+  SELECT rid, host1 AS host, port1 AS port, host2 AS peer, CASE WHEN direction = '>' THEN bytes ELSE 0 END AS s,
+         CASE WHEN direction = '<' THEN bytes ELSE 0 END AS r FROM ends
+  UNION ALL
+  SELECT rid, host2, port2, host1, CASE WHEN direction = '<' THEN bytes ELSE 0 END,
+         CASE WHEN direction = '>' THEN bytes ELSE 0 END FROM ends)
+SELECT host, port, count(DISTINCT peer) FILTER (peer <> host) AS n_peers, count(DISTINCT rid) AS n_records,
+       CAST(sum(s) AS BIGINT) AS bytes_sent, CAST(sum(r) AS BIGINT) AS bytes_recv
+FROM sides GROUP BY host, port HAVING count(DISTINCT peer) FILTER (peer <> host) >= 2"""
+
+SUBNET_TRAFFIC_JOB_SQL = PARSED_ADUS_SQL + """
+, placed AS (
+  SELECT level, sender, receiver, bytes,
+    CASE WHEN len(string_split(sender, '.')) > level THEN array_to_string(string_split(sender, '.')[1:level], '.') END AS a,
+    CASE WHEN len(string_split(receiver, '.')) > level THEN array_to_string(string_split(receiver, '.')[1:level], '.') END AS b
+  FROM flows, (SELECT unnest([1, 2, 3]) AS level) levels WHERE problem IS NULL
+), sides AS (
+  SELECT level, a AS network, sender AS host, CASE WHEN a IS DISTINCT FROM b THEN bytes ELSE 0 END AS o, 0 AS i,
+         CASE WHEN a = b THEN bytes ELSE 0 END AS inside FROM placed WHERE a IS NOT NULL
+  UNION ALL
+  SELECT level, b, receiver, 0, CASE WHEN a IS DISTINCT FROM b THEN bytes ELSE 0 END, 0 FROM placed WHERE b IS NOT NULL)
+SELECT CAST(level AS INTEGER) AS level, network, count(DISTINCT host) AS n_hosts, CAST(sum(o) AS BIGINT) AS bytes_out,
+       CAST(sum(i) AS BIGINT) AS bytes_in, CAST(sum(inside) AS BIGINT) AS bytes_inside
+FROM sides GROUP BY level, network"""

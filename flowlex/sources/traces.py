@@ -16,6 +16,7 @@ from flowlex.functions.traffic import (
     epoch_timestamp,
     host_of,
     is_signed_number,
+    port_of,
     split_fields,
     unsigned_bytes,
 )
@@ -23,11 +24,12 @@ from flowlex.functions.traffic import (
 PARSED_COLUMNS = ["file_name", "line_no", "ts", "host1", "direction", "host2", "bytes", "problem"]
 
 
-def parse_adus(lines: DataFrame, keep_line: bool = False, strict: bool = False) -> DataFrame:
+def parse_adus(lines: DataFrame, keep_line: bool = False, strict: bool = False,
+               keep_ports: bool = False) -> DataFrame:
     """``(file_name, line_no, line)`` to one typed record per line.
 
     Columns: file_name, line_no, ts, host1, direction, host2, bytes, problem
-    (plus the raw ``line`` when ``keep_line``). ``problem`` is the first of
+    (plus the raw ``line`` when ``keep_line``, and port1 and port2 when ``keep_ports``). ``problem`` is the first of
     too_few_fields (under five fields), bad_endpoint, bad_direction,
     signed_bytes or bad_bytes that applies, else NULL. Each column is derived
     from its own field, independently of the others.
@@ -43,8 +45,9 @@ def parse_adus(lines: DataFrame, keep_line: bool = False, strict: bool = False)
         "file_name", "line_no", *keep, F.explode(F.array(split_fields(F.col("line")))).alias("_f"))
     fields = F.col("_f")
     size_field = F.get(fields, 5)
+    ports = [port_of(F.get(fields, 2)).alias("port1"), port_of(F.get(fields, 4)).alias("port2")] if keep_ports else []
     parsed = split.select(
-        "file_name", "line_no", *keep,
+        "file_name", "line_no", *keep, *ports,
         epoch_timestamp(F.get(fields, 1)).alias("ts"),
         host_of(F.get(fields, 2)).alias("host1"),
         direction_of(F.get(fields, 3)).alias("direction"),

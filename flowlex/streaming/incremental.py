@@ -15,6 +15,8 @@ versions are kept for inspection; deleting them is left to the operator.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,17 +101,19 @@ VERSIONS_SCHEMA = ("id string, file_name string, line_no bigint, period string,
                    "score bigint, edited boolean, body string")
 
 
-def latest_versions(records: DataFrame) -> DataFrame:
+def latest_versions(records: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """One row per id: the greatest retrieved_on (NULL lowest), then greatest file_name, line_no.
 
+    ``more`` names columns to return beside those of the table.
     ``max`` over a struct compares its fields in order with NULL lowest; as an
     aggregate it is combined map-side, so an id repeated many times costs
     one row per task.
     """
     ordered = F.struct(F.col("retrieved_on"), F.col("file_name"), F.col("line_no"),
-                       *[F.col(c) for c in VERSION_COLUMNS if c not in ("retrieved_on", "file_name", "line_no")])
+                       *[F.col(c) for c in VERSION_COLUMNS if c not in ("retrieved_on", "file_name", "line_no")],
+                       *more)
     best = records.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(ordered).alias("_v"))
-    return best.select("id", *[F.col(f"_v.{c}").alias(c) for c in VERSION_COLUMNS])
+    return best.select("id", *[F.col(f"_v.{c}").alias(c) for c in [*VERSION_COLUMNS, *more]])
 
 
 def upsert_latest_versions(spark: SparkSession, records: DataFrame, table: str,

@@ -40,7 +40,8 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _read_log(spark: SparkSession, table: str, schema: str) -> DataFrame:
+def read_log(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of all batches with their ``batch``; none when nothing has been written yet."""
     try:
         return spark.read.schema(f"{schema}, batch bigint").parquet(table)
     except AnalysisException:
@@ -66,7 +67,7 @@ def _latest_snapshot(spark: SparkSession, table: str, schema: str) -> tuple[int,
 def _current(spark: SparkSession, table: str, keys: list[str], values: list[str], schema: str,
              combine: str) -> DataFrame:
     upto, snapshot = _latest_snapshot(spark, table, schema)
-    log = _read_log(spark, table, schema).where(F.col("batch") > upto)
+    log = read_log(spark, table, schema).where(F.col("batch") > upto)
     if snapshot is not None:
         log = snapshot.withColumn("batch", F.lit(upto).cast("bigint")).unionByName(log)
     if combine == "latest":
@@ -93,7 +94,7 @@ def compact(spark: SparkSession, table: str, keys: list[str], values: list[str],
     it. Batches are never deleted; writing a snapshot again for the same last
     batch replaces it with the same rows.
     """
-    last = _read_log(spark, table, schema).select(F.max("batch")).first()[0]
+    last = read_log(spark, table, schema).select(F.max("batch")).first()[0]
     upto, _ = _latest_snapshot(spark, table, schema)
     if last is None or last <= upto:
         return

@@ -14,11 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlex.operators.patterns import matching_patterns
 from flowlex.plans import traffic as traffic_sql
 from flowlex.session import materialize, run_dir
-from flowlex.sources.tables import LINES_SCHEMA, stream_table
+from flowlex.sources.tables import LINES_SCHEMA, read_table, stream_table
 from flowlex.sources.traces import parse_adus, with_roles
-from flowlex.streaming.sinks import compact, run_to_end, summed_values
+from flowlex.streaming.sinks import compact, read_log, run_to_end, summed_values
 
 
 def _lines(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
@@ -27,7 +28,7 @@ def _lines(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFra
 
 def _legs(flows: DataFrame) -> DataFrame:
     clean = flows.where(F.col("problem").isNull())
-    return clean.select("ts", F.inline(F.array(
+    return clean.select("file_name", "ts", F.inline(F.array(
         F.struct(F.col("sender").alias("host"), F.col("bytes").alias("bytes_sent"),
                  F.lit(0).cast("bigint").alias("bytes_recv")),
         F.struct(F.col("receiver").alias("host"), F.lit(0).cast("bigint").alias("bytes_sent"),
@@ -74,6 +75,63 @@ def stream_host_traffic(spark: SparkSession, data_dir: str, work: str | None = N
     return summed_values(spark, *args)
 
 
+def stream_host_traffic_by_file(spark: SparkSession, data_dir: str, work: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running bytes sent and received per trace file and host, which also feed a table of totals per host.
+
+    A file's lines may arrive in any number of micro-batches. Each run ends by replacing
+    the totals per host, stored below ``work`` as ``host_totals``, with those of all files.
+    """
+    work = work or run_dir(spark, "stream_host_traffic_by_file")
+
+    def by_file(parsed: DataFrame) -> DataFrame:
+        return _legs(parsed).groupBy("file_name", "host").agg(F.sum("bytes_sent").alias("bytes_sent"),
+                                                              F.sum("bytes_recv").alias("bytes_recv"))
+
+    _scored_batches(_lines(spark, data_dir, max_files_per_trigger), work, "file_traffic", by_file)
+    args = (f"{work}/file_traffic", ["file_name", "host"], ["bytes_sent", "bytes_recv"],
+            "file_name string, host string, bytes_sent bigint, bytes_recv bigint")
+    compact(spark, *args, combine="sum")
+    result = summed_values(spark, *args)
+    (result.groupBy("host").agg(F.sum("bytes_sent").alias("bytes_sent"), F.sum("bytes_recv").alias("bytes_recv"))
+     .write.mode("overwrite").parquet(f"{work}/host_totals"))
+    return result
+
+
+def stream_watchlist_alerts(spark: SparkSession, data_dir: str, work: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Sightings of watched hosts per pattern, with one alert at each first sighting.
+
+    Every micro-batch stores its sightings, and under ``alerts`` the pairs of pattern
+    and host that no earlier batch has seen. A replayed batch replaces its own rows.
+    """
+    work = work or run_dir(spark, "stream_watchlist_alerts")
+    patterns = read_table(spark, data_dir, "watch_patterns")
+    schema = "pattern_id bigint, host string, n_lines bigint, first_seen timestamp, last_seen timestamp"
+    sums = [F.sum("n_lines").alias("n_lines"), F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen")]
+
+    def watch(batch: DataFrame, batch_id: int) -> None:
+        flows = with_roles(parse_adus(batch)).where(F.col("problem").isNull())
+        hosts = materialize(
+            flows.select("ts", F.explode(F.array_distinct(F.array("sender", "receiver"))).alias("host"))
+            .groupBy("host").agg(F.count(F.lit(1)).alias("n_lines"), F.min("ts").alias("first_seen"),
+                                 F.max("ts").alias("last_seen")), "seen-hosts")
+        hits = matching_patterns(hosts, "host", patterns, "pattern_id", "pattern")
+        sightings = materialize(hits.withColumnRenamed("id", "pattern_id").join(hosts, "host").select(
+            F.col("pattern_id").cast("bigint").alias("pattern_id"), "host", "n_lines", "first_seen", "last_seen"),
+            "sightings")
+        known = read_log(batch.sparkSession, f"{work}/sightings", schema).where(F.col("batch") < batch_id)
+        (sightings.join(known, ["pattern_id", "host"], "left_anti")
+         .write.mode("overwrite").parquet(f"{work}/alerts/batch={batch_id}"))
+        sightings.write.mode("overwrite").parquet(f"{work}/sightings/batch={batch_id}")
+
+    query = (_lines(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(watch)
+             .option("checkpointLocation", f"{work}/checkpoints/watch").trigger(availableNow=True).start())
+    run_to_end(query)
+    return read_log(spark, f"{work}/sightings", schema).groupBy("pattern_id", "host").agg(*sums)
+
+
 def stream_adu_problem_counts(spark: SparkSession, data_dir: str, work: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Running counts of rejected lines per problem, with a quarantine sink."""
@@ -141,3 +199,19 @@ SELECT date_trunc('hour', ts) AS window_start, host, CAST(sum(s) AS BIGINT) AS b
   UNION ALL
   SELECT ts, receiver AS host, 0 AS s, bytes AS r FROM flows WHERE problem IS NULL AND ts IS NOT NULL) legs
 GROUP BY 1, 2"""
+
+
+STREAM_HOST_TRAFFIC_BY_FILE_SQL = traffic_sql.PARSED_ADUS_SQL + """
+SELECT file_name, host, CAST(sum(s) AS BIGINT) AS bytes_sent, CAST(sum(r) AS BIGINT) AS bytes_recv FROM (
+  SELECT file_name, sender AS host, bytes AS s, 0 AS r FROM flows WHERE problem IS NULL
+  UNION ALL
+  SELECT file_name, receiver AS host, 0 AS s, bytes AS r FROM flows WHERE problem IS NULL) legs
+GROUP BY file_name, host"""
+STREAM_WATCHLIST_ALERTS_SQL = traffic_sql.PARSED_ADUS_SQL + """
+, sightings AS (
+  SELECT sender AS host, ts FROM flows WHERE problem IS NULL
+  UNION ALL
+  SELECT receiver AS host, ts FROM flows WHERE problem IS NULL AND receiver <> sender
+), seen AS (SELECT host, count(*) AS n_lines, min(ts) AS first_seen, max(ts) AS last_seen FROM sightings GROUP BY host)
+SELECT DISTINCT w.pattern_id, s.host, s.n_lines, s.first_seen, s.last_seen
+FROM seen s JOIN watch_patterns w ON regexp_matches(s.host, w.pattern)"""

@@ -3,17 +3,19 @@
 import glob
 import math
 import os
+from datetime import date
 
 import duckdb
 import pandas as pd
 import pytest
 
-from flowlex.plans import console, jobs, text, traffic
+from flowlex.plans import console, discussion, jobs, text, traffic
 from flowlex.streaming import incremental
 from flowlex.streaming import text as text_streams
 from flowlex.streaming import traffic as traffic_streams
 
-CASES = [(module, name[:-4].lower()) for module in (traffic, text, jobs, console, incremental, text_streams, traffic_streams)
+CASES = [(module, name[:-4].lower()) for module in (traffic, text, discussion, jobs, console, incremental, text_streams,
+                                           traffic_streams)
          for name in dir(module)
          if name.endswith("_SQL") and not name.startswith("_") and hasattr(module, name[:-4].lower())]
 
@@ -21,6 +23,8 @@ CASES = [(module, name[:-4].lower()) for module in (traffic, text, jobs, console
 def _value(v):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, date):
+        return int(pd.Timestamp(v).timestamp()) * 1_000_000
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float):
