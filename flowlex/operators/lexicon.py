@@ -8,16 +8,9 @@ exact and prefix, and nested prefixes all count.
 A ``startswith`` join would plan as a nested loop (tokens x entries). Here
 each token instead emits its prefixes of the lengths that occur in the
 lexicon (at most one candidate per length), and the candidates meet the
-broadcast lexicon in a hash join on ``candidate = term``. Each entry has one
-length, so no match is produced twice.
-
-Whether a document has any match is decided inside its own row: the token
-array is tested against hashed term sets (``IN`` becomes ``INSET``), so the
-per-document ``Info``/``Null`` count needs no shuffle by document.
-
-A lexicon too large for the driver is matched with a shuffle join instead,
-and each document's ``Info``/``Null`` comes from an aggregation by a
-generated document id over the stored match rows.
+lexicon in an equality join on ``candidate = term``. Each entry has one
+length, so no match is produced twice. Spark broadcasts a small lexicon and
+shuffles for a large one.
 """
 
 from __future__ import annotations
@@ -30,35 +23,16 @@ from flowlex.sources.lexicon import Lexicon
 INFO, NULL_KEY = "Info", "Null"
 
 
-def _in_set(col: Column, terms: tuple[str, ...]) -> Column:
-    return col.isin(*terms) if terms else F.lit(False)
-
-
 def candidates(token: Column, lex: Lexicon) -> Column:
-    """Array of ``struct(cand_len, cand)``: the token's prefixes of every lexicon term length."""
-    lengths = F.array(*[F.lit(n) for n in lex.lengths]) if lex.lengths else F.array().cast("array<int>")
+    """Array of ``struct(cand, cand_len, tok_len)``: the token's prefixes of every lexicon term length."""
+    lengths = F.array(*map(F.lit, lex.lengths)).cast("array<int>")
     fitting = F.filter(lengths, lambda n: n <= F.length(token))
-    return F.transform(fitting, lambda n: F.struct(n.alias("cand_len"),
-                                                   token.substr(F.lit(1), n).alias("cand")))
-
+    return F.transform(fitting, lambda n: F.struct(
+        token.substr(F.lit(1), n).alias("cand"), n.alias("cand_len"), F.length(token).alias("tok_len")))
 
-def has_match(tokens: Column, lex: Lexicon) -> Column:
-    """True when any token of the array matches any entry; NULL arrays give False."""
-    prefix_lengths = [n for n in lex.prefix_lengths]
 
-    def token_hits(t: Column) -> Column:
-        hit = _in_set(t, lex.all_terms)
-        if prefix_lengths:
-            strict = F.array(*[F.lit(n) for n in prefix_lengths])
-            hit = hit | F.exists(strict, lambda n: (n < F.length(t))
-                                 & _in_set(t.substr(F.lit(1), n), lex.prefix_terms))
-        return hit
-
-    return F.coalesce(F.exists(tokens, token_hits), F.lit(False))
-
-
-def _join_condition(token: Column) -> Column:
-    return (F.col("cand") == F.col("term")) & (F.col("is_prefix") | (F.col("cand_len") == F.length(token)))
+def _is_match() -> Column:
+    return (F.col("cand") == F.col("term")) & (F.col("is_prefix") | (F.col("cand_len") == F.col("tok_len")))
 
 
 def token_matches(tokens: DataFrame, lex: Lexicon, kind: str | None = None,
@@ -75,99 +49,56 @@ def token_matches(tokens: DataFrame, lex: Lexicon, kind: str | None = None,
     entries = entries.select(F.col("line_no").alias("lex_line"), "term", "is_prefix", "category")
     cols = tokens.columns
     exploded = tokens.select(*cols, F.inline(candidates(F.col(token_col), lex)))
-    joined = exploded.join(_side(entries, lex), _join_condition(F.col(token_col)), "inner")
-    return joined.select(*cols, "lex_line", "term", "category")
+    return exploded.join(entries, _is_match()).select(*cols, "lex_line", "term", "category")
 
 
-def _side(entries: DataFrame, lex: Lexicon) -> DataFrame:
-    return F.broadcast(entries) if lex.small else entries
-
+def _all_candidates(tokens_col: str, lex: Lexicon) -> Column:
+    tokens = F.coalesce(F.col(tokens_col), F.array().cast("array<string>"))
+    return F.flatten(F.transform(tokens, lambda t: candidates(t, lex)))
 
-def _token_candidates(tokens: Column, lex: Lexicon) -> Column:
-    return F.flatten(F.transform(tokens, lambda t: F.transform(
-        candidates(t, lex), lambda c: F.struct(
-            F.lit(None).cast("string").alias("doc_key"), c["cand"].alias("cand"),
-            c["cand_len"].alias("cand_len"), F.length(t).alias("tok_len")))))
 
+def _counted(keys: DataFrame, group: list[str]) -> DataFrame:
+    return keys.groupBy(*group, "key").agg(F.count(F.lit(1)).alias("n"))
 
-def _cond() -> Column:
-    return (F.col("cand") == F.col("term")) & (F.col("is_prefix") | (F.col("cand_len") == F.col("tok_len")))
 
+def _matches_by_document(docs: DataFrame, tokens_col: str, lex: Lexicon, group: list[str]) -> DataFrame:
+    """``(*group, found)``: the category of each match of a document, for all documents, in one pass.
 
-def _match_keys_large(docs: DataFrame, tokens_col: str, lex: Lexicon, group: list[str],
-                      categories: bool, coverage: bool) -> DataFrame:
-    from flowlex.session import materialize
-
-    tokens = F.coalesce(F.col(tokens_col), F.array().cast("array<string>"))
-    # One marker per document keeps documents without tokens; the id tells documents apart.
-    marker = F.array(F.struct(F.lit("doc").alias("doc_key"), F.lit(None).cast("string").alias("cand"),
-                              F.lit(None).cast("int").alias("cand_len"), F.lit(None).cast("int").alias("tok_len")))
-    with_id = docs.withColumn("_doc", F.monotonically_increasing_id())
-    rows = with_id.select(*group, "_doc", F.inline(F.concat(marker, _token_candidates(tokens, lex))))
-    entries = lex.entries.select("term", "is_prefix", "category")
-    matched = materialize(rows.join(entries, _cond(), "left").select(*group, "_doc", "doc_key", "category"),
-                          "lexicon-matches")
-    parts = []
-    if categories:
-        parts.append(matched.where(F.col("category").isNotNull())
-                     .groupBy(*group, F.col("category").alias("key")).agg(F.count(F.lit(1)).alias("n")))
-    if coverage:
-        per_doc = matched.groupBy(*group, "_doc").agg(F.count("category").alias("_m"))
-        flag = F.when(F.col("_m") > 0, F.lit(INFO)).otherwise(F.lit(NULL_KEY))
-        parts.append(per_doc.groupBy(*group, flag.alias("key")).agg(F.count(F.lit(1)).alias("n")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def match_keys(docs: DataFrame, tokens_col: str, lex: Lexicon, group: list[str],
-               categories: bool = True, coverage: bool = True) -> DataFrame:
-    """Count report keys per group in one pass over the documents.
-
-    Keys are the categories of all matches (when ``categories``) and, per
-    document, ``Info`` if any token matches else ``Null`` (when ``coverage``).
-    Each document row is exploded once into its candidate prefixes plus one
-    marker element that carries its coverage key; a left broadcast hash join
-    attaches categories; one aggregation counts keys.
+    Beside its candidates each document sends a marker that matches nothing, so that
+    documents without a match are kept. Markers differ, or a join by shuffle would
+    bring all of them to one task.
     """
-    if not lex.small:
-        return _match_keys_large(docs, tokens_col, lex, group, categories, coverage)
-    tokens = F.coalesce(F.col(tokens_col), F.array().cast("array<string>"))
-    per_token = _token_candidates(tokens, lex)
-    elements = per_token if categories else F.array().cast(
-        "array<struct<doc_key:string,cand:string,cand_len:int,tok_len:int>>")
-    if coverage:
-        flag = F.when(has_match(F.col(tokens_col), lex), F.lit(INFO)).otherwise(F.lit(NULL_KEY))
-        marker = F.array(F.struct(flag.alias("doc_key"), F.lit(None).cast("string").alias("cand"),
-                                  F.lit(None).cast("int").alias("cand_len"),
-                                  F.lit(None).cast("int").alias("tok_len")))
-        elements = F.concat(marker, elements)
-    rows = docs.select(*group, F.inline(elements))
+    number = F.monotonically_increasing_id()
+    none = F.lit(None).cast("int")
+    marker = F.array(F.struct(F.col("_doc").cast("string").alias("cand"), none.alias("cand_len"), none.alias("tok_len")))
+    rows = docs.withColumn("_doc", number).select(
+        *group, "_doc", F.inline(F.concat(marker, _all_candidates(tokens_col, lex))))
     entries = lex.entries.select("term", "is_prefix", "category")
-    joined = rows.join(F.broadcast(entries), _cond(), "left")
-    keys = joined.select(*group, F.coalesce(F.col("doc_key"), F.col("category")).alias("key"))
-    return (keys.where(F.col("key").isNotNull())
-            .groupBy(*group, "key").agg(F.count(F.lit(1)).alias("n")))
+    found = rows.join(entries, _is_match() & F.col("tok_len").isNotNull(), "left")
+    return (found.where(F.col("tok_len").isNull() | F.col("term").isNotNull())
+            .groupBy(*group, "_doc").agg(F.collect_list("category").alias("found")).drop("_doc"))
+
+
+def _coverage() -> Column:
+    return F.when(F.size("found") > 0, INFO).otherwise(NULL_KEY)
 
 
 def category_counts(docs: DataFrame, tokens_col: str, lex: Lexicon, group: list[str] | None = None) -> DataFrame:
     """Matches per category (not documents); categories without a match are absent."""
     group = group or []
-    return match_keys(docs, tokens_col, lex, group, categories=True, coverage=False).withColumnRenamed(
-        "key", "category")
+    rows = docs.select(*group, F.inline(_all_candidates(tokens_col, lex)))
+    found = rows.join(lex.entries.select("term", "is_prefix", F.col("category").alias("key")), _is_match())
+    return _counted(found, group).withColumnRenamed("key", "category")
 
 
 def coverage_counts(docs: DataFrame, tokens_col: str, lex: Lexicon, group: list[str] | None = None) -> DataFrame:
     """Documents with at least one match (``Info``) and without (``Null``)."""
     group = group or []
-    if not lex.small:
-        return match_keys(docs, tokens_col, lex, group, categories=False, coverage=True)
-    flag = F.when(has_match(F.col(tokens_col), lex), F.lit(INFO)).otherwise(F.lit(NULL_KEY))
-    return docs.groupBy(*group, flag.alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    return _counted(_matches_by_document(docs, tokens_col, lex, group).select(*group, _coverage().alias("key")), group)
 
 
 def lexicon_report(docs: DataFrame, tokens_col: str, lex: Lexicon, group: list[str] | None = None) -> DataFrame:
     """Category match counts plus Info/Null document counts, as ``(*group, key, n)``."""
     group = group or []
-    return match_keys(docs, tokens_col, lex, group)
+    found = _matches_by_document(docs, tokens_col, lex, group)
+    return _counted(found.select(*group, F.explode(F.concat(F.array(_coverage()), "found")).alias("key")), group)

@@ -2,10 +2,8 @@
 
 Flag ``1`` marks a prefix term; any other non-empty flag an exact term; an
 empty flag skips the line. Terms and categories are kept exactly as written,
-and repeated entries each count. A lexicon is configuration: after a size
-check it is brought to the driver once, to plan the matching join (term
-lengths, term sets) and to broadcast it as a local table. A lexicon above the
-size bound stays distributed and is matched by a shuffle join.
+and repeated entries each count. A lexicon of any size is stored once as a table;
+Spark picks the join that matches it from the table's size.
 """
 
 from __future__ import annotations
@@ -14,19 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-DEFAULT_FILE = "lexicon/full_16.dic"
-# Largest lexicon brought to the driver and broadcast.
-MAX_ENTRIES = 200_000
+from flowlex.session import materialize
 
-ENTRY_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("term", T.StringType()),
-    T.StructField("is_prefix", T.BooleanType()),
-    T.StructField("category", T.StringType()),
-])
+DEFAULT_FILE = "lexicon/full_16.dic"
 
 # Characters a token can never hold: deleted or turned into separators by the tokenizer.
 UNMATCHABLE_PATTERN = r"[ \t\-+`.~@$#&%;=*^!':(),?{}\[\]_\\/\"]"
@@ -64,56 +53,20 @@ def lexicon_rejects(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A loaded lexicon: the entries as a small local table plus what plans the match."""
+    """A loaded lexicon: its entries as a stored table, and the lengths of its terms."""
 
     entries: DataFrame
-    exact_terms: tuple[str, ...]
-    prefix_terms: tuple[str, ...]
     lengths: tuple[int, ...]          # distinct term lengths, in characters
-    prefix_lengths: tuple[int, ...]   # distinct prefix-term lengths
-    small: bool = True                # entries held on the driver and broadcast
-
-    @property
-    def all_terms(self) -> tuple[str, ...]:
-        return tuple(sorted(set(self.exact_terms) | set(self.prefix_terms)))
 
 
-def load_lexicon(spark: SparkSession, lines: DataFrame, file: str = DEFAULT_FILE,
-                 max_entries: int = MAX_ENTRIES) -> Lexicon:
-    """Validate and load one lexicon file; a missing file or a bad line raises.
+def load_lexicon(spark: SparkSession, lines: DataFrame, file: str = DEFAULT_FILE) -> Lexicon:
+    """Validate and store one lexicon file; a missing file or a bad line raises.
 
-    A lexicon of at most ``max_entries`` entries is held on the driver and
-    broadcast. A larger one stays a distributed table: only its distinct term
-    lengths (at most the longest term's length) come to the driver, and
-    matching uses a shuffle join instead (see :mod:`flowlex.operators.lexicon`).
+    Only the distinct term lengths, at most as many as the longest term has
+    characters, come to the driver.
     """
-    rows = lexicon_entries(lines, file).limit(max_entries + 1).collect()
-    if not rows and lines.where(F.col("file_name") == file).limit(1).count() == 0:
-        raise FileNotFoundError(f"lexicon file {file!r} not found")
-    if len(rows) > max_entries:
-        return _large_lexicon(spark, lines, file)
-    entries = spark.createDataFrame([tuple(r) for r in rows], ENTRY_SCHEMA)
-    exact = tuple(sorted({r.term for r in rows if not r.is_prefix}))
-    prefix = tuple(sorted({r.term for r in rows if r.is_prefix}))
-    return Lexicon(
-        entries=entries,
-        exact_terms=exact,
-        prefix_terms=prefix,
-        lengths=tuple(sorted({len(t) for t in exact} | {len(t) for t in prefix})),
-        prefix_lengths=tuple(sorted({len(t) for t in prefix})),
-    )
-
-
-def _large_lexicon(spark: SparkSession, lines: DataFrame, file: str) -> Lexicon:
-    from flowlex.session import materialize
-
     entries = materialize(lexicon_entries(lines, file), "lexicon-entries")
-    lengths = entries.select(F.length("term").alias("n"), "is_prefix").distinct().collect()
-    return Lexicon(
-        entries=entries,
-        exact_terms=(),
-        prefix_terms=(),
-        lengths=tuple(sorted({r.n for r in lengths})),
-        prefix_lengths=tuple(sorted({r.n for r in lengths if r.is_prefix})),
-        small=False,
-    )
+    lengths = sorted(r.n for r in entries.select(F.length("term").alias("n")).distinct().collect())
+    if not lengths and lines.where(F.col("file_name") == file).limit(1).count() == 0:
+        raise FileNotFoundError(f"lexicon file {file!r} not found")
+    return Lexicon(entries, tuple(lengths))

@@ -1,16 +1,16 @@
 """Tables maintained incrementally across runs: per-host totals and current comment versions.
 
-Both tables are versioned folders on the shared file system::
+Each run applies the input files that no earlier run has applied, so its cost depends
+on what is new. Below the table's folder on the shared file system lie::
 
-    <table>/versions/v=000007/   the table after step 7 (Parquet)
-    <table>/applied/v=000007/    the input files step 7 applied (text)
+    applied/v=7/          the files that step 7 applied
+    totals/batch=7/       host totals of those files, by file (the table adds up all steps)
+    versions/v=000007/    the comment versions after step 7
 
-A step writes its new version first and its ``applied`` list last; Spark's
-job commit makes each list appear whole, so the highest listed version is the
-committed state. A run that stops between the two writes leaves an orphan
-version that the next run overwrites. Files already listed are skipped, so a
-re-run or restart never applies a file twice and never loses one. Older
-versions are kept for inspection; deleting them is left to the operator.
+A step writes its data first and its list of files last; Spark's job commit makes
+each list appear whole. A run that stops between the two leaves data that the next
+run, which applies the same files, replaces. A re-run or restart thus never applies a
+file twice and never loses one.
 """
 
 from __future__ import annotations
@@ -21,79 +21,72 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlex.operators.traffic import traffic_legs
 from flowlex.plans import text as text_sql
 from flowlex.plans import traffic as traffic_sql
 from flowlex.session import materialize, run_dir
 from flowlex.sources import comments as src
 from flowlex.sources.tables import read_table
 from flowlex.sources.traces import parse_adus, with_roles
+from flowlex.streaming.sinks import compact, summed_values
 
 TOTALS_SCHEMA = "host string, bytes_sent bigint, bytes_recv bigint"
+#: Steps between summaries of the host totals.
+SUMMARY_STEPS = 8
 
 
-def _applied(spark: SparkSession, table: str) -> tuple[set[str], int]:
+def _applied(spark: SparkSession, table: str) -> tuple[DataFrame, int]:
+    """The files applied so far and the last step."""
+    schema = "file_name string, v int"
     try:
-        log = spark.read.schema("value string, v int").text(f"{table}/applied")
-        rows = log.collect()
+        log = spark.read.schema(schema).parquet(f"{table}/applied")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return set(), 0
-    return {r.value for r in rows}, max((r.v for r in rows), default=0)
+        log = spark.createDataFrame([], schema)
+    return log, log.agg(F.max("v")).first()[0] or 0
 
 
-def _version_path(table: str, v: int) -> str:
-    return f"{table}/versions/v={v:06d}"
+def _pending(lines: DataFrame, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of files that are not applied yet, and the names of those files."""
+    known = applied.select(F.col("file_name").alias("_known"))
+    fresh = lines.join(known, F.col("file_name").eqNullSafe(F.col("_known")), "left_anti")
+    return fresh, materialize(fresh.select("file_name").distinct(), "new-files")
+
 
+def _commit(files: DataFrame, table: str, step: int) -> None:
+    files.coalesce(1).write.mode("overwrite").parquet(f"{table}/applied/v={step}")
 
-def _commit(spark: SparkSession, table: str, v: int, data: DataFrame, files: list[str]) -> None:
-    data.write.mode("overwrite").parquet(_version_path(table, v))
-    (spark.createDataFrame([(f,) for f in files], "value string").coalesce(1)
-     .write.mode("overwrite").text(f"{table}/applied/v={v:06d}"))
+
+def _version_path(table: str, v: int) -> str:
+    return f"{table}/versions/v={v:06d}"
 
 
-def fold_trace_files(spark: SparkSession, lines: DataFrame, table: str, files_per_step: int = 1) -> DataFrame:
-    """Add each trace file's clean-row host totals into ``table``, one step per file group.
+def fold_trace_files(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
+    """Add the clean-row host totals of each trace file not yet applied to ``table``.
 
-    The totals of all pending files are computed in one scan of the trace and
-    stored partitioned by file. Every step then reads only its files'
-    partitions and upserts by host: the current totals and the new totals
-    are unioned and summed per host (new hosts inserted, existing ones
-    updated), and the result is written as the next version.
+    The new files' totals are appended. Reading adds them up per host, from a
+    summary that is renewed every ``SUMMARY_STEPS`` steps.
     """
-    applied, version = _applied(spark, table)
-    files = sorted(r[0] for r in lines.select("file_name").distinct().collect())
-    pending = [f for f in files if f not in applied]
-    if pending:
-        flows = with_roles(parse_adus(lines.where(F.col("file_name").isin(*pending))))
-        per_file = flows.where(F.col("problem").isNull()).select("file_name", F.inline(F.array(
-            F.struct(F.col("sender").alias("host"), F.col("bytes").alias("bytes_sent"),
-                     F.lit(0).cast("bigint").alias("bytes_recv")),
-            F.struct(F.col("receiver").alias("host"), F.lit(0).cast("bigint").alias("bytes_sent"),
-                     F.col("bytes").alias("bytes_recv")))))
-        totals = per_file.groupBy("file_name", "host").agg(F.sum("bytes_sent").alias("bytes_sent"),
-                                                          F.sum("bytes_recv").alias("bytes_recv"))
-        increments = materialize(totals, "trace-file-totals", partition_by=["file_name"])
-    for i in range(0, len(pending), files_per_step):
-        step = pending[i:i + files_per_step]
-        increment = increments.where(F.col("file_name").isin(*step)).select("host", "bytes_sent", "bytes_recv")
-        if version:
-            current = spark.read.schema(TOTALS_SCHEMA).parquet(_version_path(table, version))
-            increment = current.unionByName(increment)
-        merged = increment.groupBy("host").agg(F.sum("bytes_sent").alias("bytes_sent"),
+    applied, step = _applied(spark, table)
+    fresh, files = _pending(lines, applied)
+    log = (f"{table}/totals", ["host"], ["bytes_sent", "bytes_recv"], TOTALS_SCHEMA)
+    if not files.isEmpty():
+        step += 1
+        legs = traffic_legs(with_roles(parse_adus(fresh)))
+        (legs.groupBy("file_name", "host").agg(F.sum("bytes_sent").alias("bytes_sent"),
                                                F.sum("bytes_recv").alias("bytes_recv"))
-        version += 1
-        _commit(spark, table, version, merged, step)
-    if not version:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(_version_path(table, version))
+         .write.mode("overwrite").parquet(f"{table}/totals/batch={step}"))
+        _commit(files, table, step)
+        if step % SUMMARY_STEPS == 0:
+            compact(spark, *log, combine="sum")
+    return summed_values(spark, *log)
 
 
-def host_traffic_incremental_merge(spark: SparkSession, data_dir: str, table: str | None = None,
-                                   files_per_step: int = 1) -> DataFrame:
-    """Fold the trace files one at a time into a persistent per-host totals table."""
+def host_traffic_incremental_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Fold each new trace file into a persistent per-host totals table."""
     table = table or run_dir(spark, "host_traffic_table")
-    return fold_trace_files(spark, read_table(spark, data_dir, "adu_lines"), table, files_per_step)
+    return fold_trace_files(spark, read_table(spark, data_dir, "adu_lines"), table)
 
 
 VERSION_COLUMNS = ["file_name", "line_no", "period", "retrieved_on", "score", "edited", "body"]
@@ -116,24 +109,27 @@ def latest_versions(records: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     return best.select("id", *[F.col(f"_v.{c}").alias(c) for c in [*VERSION_COLUMNS, *more]])
 
 
-def upsert_latest_versions(spark: SparkSession, records: DataFrame, table: str,
-                           source: str = "all dumps") -> DataFrame:
-    """Merge new comment versions into ``table`` keyed by id; re-running changes nothing."""
-    _, version = _applied(spark, table)
-    incoming = latest_versions(records)
-    if version:
-        current = spark.read.schema(VERSIONS_SCHEMA).parquet(_version_path(table, version))
-        incoming = latest_versions(current.unionByName(incoming))
-    version += 1
-    _commit(spark, table, version, incoming, [source])
-    return spark.read.schema(VERSIONS_SCHEMA).parquet(_version_path(table, version))
+def upsert_dumps(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
+    """Merge the comments of dumps not yet applied into ``table``, keyed by id."""
+    applied, step = _applied(spark, table)
+    fresh, files = _pending(lines, applied)
+    if not files.isEmpty():
+        incoming = latest_versions(src.comment_records(fresh))
+        if step:
+            current = spark.read.schema(VERSIONS_SCHEMA).parquet(_version_path(table, step))
+            incoming = latest_versions(current.unionByName(incoming))
+        step += 1
+        incoming.write.mode("overwrite").parquet(_version_path(table, step))
+        _commit(files, table, step)
+    if not step:
+        return spark.createDataFrame([], VERSIONS_SCHEMA)
+    return spark.read.schema(VERSIONS_SCHEMA).parquet(_version_path(table, step))
 
 
 def latest_comment_versions(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """The current version of every comment id across all dumps, upserted into a table."""
     table = table or run_dir(spark, "comment_versions")
-    records = src.comment_records(read_table(spark, data_dir, "comment_lines"))
-    return upsert_latest_versions(spark, records, table)
+    return upsert_dumps(spark, read_table(spark, data_dir, "comment_lines"), table)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -103,8 +103,8 @@ def test_incremental_merge_never_applies_twice(spark, sf0001, trace_dir, tmp_pat
     lines = lines.withColumn("file_name", F.concat("file_name", F.lit("#"), (F.col("line_no") % 3).cast("string")))
     first = incremental.fold_trace_files(spark, lines.where(~F.col("file_name").endswith("#2")), table)
     assert first.count() > 0
-    # An orphan version left by a stopped run is overwritten, not counted.
-    first.write.parquet(f"{table}/versions/v=000003")
+    # Totals that a stopped run left without its list of files are replaced, not counted.
+    first.write.parquet(f"{table}/totals/batch=2")
     again = incremental.fold_trace_files(spark, lines, table)
     rerun = incremental.fold_trace_files(spark, lines, table)
     expected = traffic.host_traffic(spark, sf0001)

@@ -73,7 +73,8 @@ def report(df):
 
 def test_lexicon_load_rules(lex):
     assert len(lex.entries.collect()) == 9
-    assert lex.prefix_terms == ("bank", "interest rate", "peace", "ruin")
+    prefixes = {r.term for r in lex.entries.where("is_prefix").collect()}
+    assert prefixes == {"bank", "interest rate", "peace", "ruin"}
 
 
 def test_report_text_mode(lex, comment_lines):
@@ -151,18 +152,30 @@ def test_compat_body_cut(spark):
     assert got == ['a\\"b', None, "tail"]
 
 
-def test_large_lexicon_path_agrees(spark, lex, comment_lines):
-    lines = lines_df(spark, LEXICON, "lex/test.dic").withColumn("line_no", F.col("line_no").cast("int"))
-    large = load_lexicon(spark, lines, "lex/test.dic", max_entries=3)
-    assert not large.small and large.lengths == lex.lengths
-    for mode, bodies in (("text", src.comment_bodies), ("compat", src.comment_bodies_compat)):
-        docs = bodies(comment_lines).withColumn("tokens", token_array(F.col("body"), mode))
-        for group in ([], ["period"]):
-            small_rows = sorted(map(tuple, match.lexicon_report(docs, "tokens", lex, group).collect()))
-            large_rows = sorted(map(tuple, match.lexicon_report(docs, "tokens", large, group).collect()))
-            assert small_rows == large_rows
-        assert (sorted(map(tuple, match.coverage_counts(docs, "tokens", large).collect()))
-                == sorted(map(tuple, match.coverage_counts(docs, "tokens", lex).collect())))
-    tokens = spark.createDataFrame([("warp", 1), ("war", 2), ("banking", 3)], "token string, pos int")
-    assert (sorted(map(tuple, match.token_matches(tokens, large).collect()))
-            == sorted(map(tuple, match.token_matches(tokens, lex).collect())))
+def test_shuffled_lexicon_agrees(spark, lex, comment_lines):
+    """A lexicon too large to broadcast gives the same results."""
+    def results():
+        for mode, bodies in (("text", src.comment_bodies), ("compat", src.comment_bodies_compat)):
+            docs = bodies(comment_lines).withColumn("tokens", token_array(F.col("body"), mode))
+            for group in ([], ["period"]):
+                yield match.lexicon_report(docs, "tokens", lex, group)
+            yield match.coverage_counts(docs, "tokens", lex)
+            yield match.category_counts(docs, "tokens", lex)
+        yield match.token_matches(spark.createDataFrame([("warp",), ("war",), ("banking",)], "token string"), lex)
+
+    usual = [sorted(map(tuple, df.collect())) for df in results()]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = [sorted(map(tuple, df.collect())) for df in results()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert usual == shuffled and all(usual)
+
+
+def test_lexicon_of_many_entries(spark):
+    entries = spark.range(20_000).select(
+        F.lit("lex/many.dic").alias("file_name"), "id", F.format_string("term%05d/0/c%d", "id", F.col("id") % 3).alias("line"))
+    many = load_lexicon(spark, entries.withColumnRenamed("id", "line_no"), "lex/many.dic")
+    docs = spark.createDataFrame([(["term00001", "term19999", "term"],), ([],), (None,)], "tokens array<string>")
+    assert report(match.lexicon_report(docs, "tokens", many)) == {((), "c1"): 2, ((), "Info"): 1, ((), "Null"): 2}
