@@ -11,6 +11,7 @@ relative to it.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -84,15 +85,26 @@ def _repeated(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _send_contexts(buckets: int):
-    """Send, by gram, the text around each sample whose gram occurs more than once."""
+    """Send, by gram, the text around each sample whose gram occurs more than once.
+
+    Two equal contexts are proof enough: of further ones only the place is sent.
+    """
+    def head(chosen: list[tuple[int, int, int, bytes]]) -> bytes:
+        return exchange.squeeze(*(np.array(c, np.int64) for c in (
+            [h[1] for h in chosen], [h[2] for h in chosen], [len(h[3]) for h in chosen])))
+
     def flush(held: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
         held.sort(key=lambda h: h[0])  # equal contexts lie together and compress away
-        rows = []
-        for bucket, own in exchange.dealt(np.array([h[0] for h in held], np.uint64), buckets):
-            chosen = [held[i] for i in own]
-            head = exchange.squeeze(*(np.array(c, np.int64) for c in (
-                [h[1] for h in chosen], [h[2] for h in chosen], [len(h[3]) for h in chosen])))
-            rows.append((bucket, len(chosen), head, zstandard.compress(b"".join(h[3] for h in chosen), 3)))
+        times: Counter[bytes] = Counter()
+        compared, settled, rows = [], [], []
+        for context in held:
+            times[context[3]] += 1
+            (compared if times[context[3]] <= 2 else settled).append(context)
+        for bucket, own in exchange.dealt(np.array([h[0] for h in compared], np.uint64), buckets):
+            chosen = [compared[i] for i in own]
+            rows.append((bucket, len(chosen), head(chosen), zstandard.compress(b"".join(h[3] for h in chosen), 3)))
+        if settled:
+            rows.append((exchange.settled_bucket(held[0][0]), len(settled), head(settled), b""))
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
             zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)],
             ["bucket", "n", "head", "body"])
@@ -117,14 +129,20 @@ def _send_contexts(buckets: int):
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ranges of the windows that occur more than once among the contexts of each bucket."""
-    for rows in exchange.bucketwise(batches):
-        found = list(_repeated_windows(rows))
+    for bucket, rows in exchange.bucketwise(batches):
+        found = list(_repeated_windows(rows) if bucket >= 0 else _whole_contexts(rows))
         for at in range(0, len(found), 50_000):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in zip(*found[at:at + 50_000], strict=True)],
                 ["doc_id", "start", "end"])
 
 
+def _whole_contexts(rows: list[tuple]) -> Iterator[tuple[int, int, int]]:
+    for n, head, _ in rows:
+        for doc, first, size in zip(*(c.tolist() for c in exchange.unsqueeze(head, n, *[np.int64] * 3)), strict=True):
+            yield doc, first, first + size
+
+
 def _repeated_windows(rows: list[tuple]) -> Iterator[tuple[int, int, int]]:
     """``(document, start, end)`` of the repeated windows around samples whose grams met.
 

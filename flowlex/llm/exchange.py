@@ -4,7 +4,8 @@ Both repeat finders send one entry (key, document, position) for each place they
 consider, several per sentence. As single rows these would outweigh the corpus, so
 entries travel packed: tasks deal them into buckets by key and compress each bucket's
 columns. The number of buckets follows the amount of text, so what meets in one task
-stays the same at any size; a key that many documents share brings one entry per place.
+stays the same at any size. A key that many documents share is settled where it can be:
+of what one task gathers at a time, two entries stand for all whose answer is known.
 """
 
 from __future__ import annotations
@@ -65,14 +66,41 @@ def dealt(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
         yield int(own[order[start]]), order[start:end]
 
 
-def send(entries: Callable, buckets: int) -> Callable:
+def by_key(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of entries by key, then id, and where each key starts in it."""
+    order = np.lexsort((ids, keys))
+    ordered = keys[order]
+    return order, np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+
+
+def known(keys: np.ndarray, ids: np.ndarray, repeated: Callable) -> np.ndarray:
+    """Entries already sure to be repeated, but for the first and last of each key, which tell the others."""
+    order, starts = by_key(keys, ids)
+    inner = repeated(ids[order], starts)
+    inner[starts] = inner[np.r_[starts[1:], len(keys)] - 1] = False
+    found = np.empty(len(keys), bool)
+    found[order] = inner
+    return found
+
+
+def settled_bucket(key: int) -> int:
+    """A bucket for what needs no comparison; these are negative and spread like keys."""
+    return -1 - (int(key) >> 1)
+
+
+def send(entries: Callable, repeated: Callable, buckets: int) -> Callable:
     """A task function that sends ``entries(text, ...) -> (keys, places)`` of every row, packed by bucket."""
     def flush(held: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         keys = np.concatenate([k for _, k, _ in held])
         places = np.concatenate([p for _, _, p in held]).astype(np.uint32)
         ids = np.repeat(np.array([d for d, _, _ in held], np.int64), [len(k) for _, k, _ in held])
-        rows = []
-        for bucket, own in dealt(keys, buckets):
+        settled = known(keys, ids, repeated)
+        open_ones, rows = np.flatnonzero(~settled), []
+        parts = [(bucket, open_ones[own]) for bucket, own in dealt(keys[open_ones], buckets)]
+        if settled.any():
+            parts.append((settled_bucket(keys[0]), np.flatnonzero(settled)))
+            keys[settled] = 0  # no longer needed, and zeros take no room
+        for bucket, own in parts:
             steps = np.diff(ids[own], prepend=0)
             rows.append((bucket, len(own), squeeze(keys[own], steps, places[own])))
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
@@ -96,18 +124,18 @@ def send(entries: Callable, buckets: int) -> Callable:
     return run
 
 
-def bucketwise(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """The rows of one bucket after the other, without the bucket; a task may get several, in order."""
+def bucketwise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple]]]:
+    """Each bucket with its rows, one after the other; a task may get several, in order."""
     held, current = [], None
     for batch in batches:
         for bucket, *rest in zip(*batch.columns, strict=True):
             if bucket.as_py() != current and held:
-                yield held
+                yield current, held
                 held = []
             current = bucket.as_py()
             held.append(tuple(value.as_py() for value in rest))
     if held:
-        yield held
+        yield current, held
 
 
 def meet(sent: DataFrame) -> DataFrame:
@@ -121,15 +149,15 @@ def receive(repeated: Callable) -> Callable:
     ``repeated`` gets entries sorted by key, with the start of each key, and returns a mask.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in bucketwise(batches):
+        for bucket, rows in bucketwise(batches):
             held = [unsqueeze(data, n, np.uint64, np.int64, np.uint32) for n, data in rows]
             keys = np.concatenate([k for k, _, _ in held])
             ids = np.concatenate([np.cumsum(d) for _, d, _ in held])
             places = np.concatenate([p for _, _, p in held])
-            order = np.argsort(keys, kind="stable")
-            keys, ids, places = keys[order], ids[order], places[order]
-            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-            chosen = np.flatnonzero(repeated(ids, starts))
+            chosen = np.arange(len(keys))
+            if bucket >= 0:
+                order, starts = by_key(keys, ids)
+                chosen = order[repeated(ids[order], starts)]
             for at in range(0, len(chosen), 100_000):
                 part = chosen[at:at + 100_000]
                 yield pa.RecordBatch.from_arrays(
@@ -144,7 +172,7 @@ RETURNED = "doc_id bigint, place bigint"
 
 def marked_places(rows: DataFrame, entries: Callable, repeated: Callable, buckets: int) -> DataFrame:
     """``(doc_id, marks)``: places of each document whose key ``repeated`` marks, in any order."""
-    met = meet(rows.mapInArrow(send(entries, buckets), SENT))
+    met = meet(rows.mapInArrow(send(entries, repeated, buckets), SENT))
     return (met.mapInArrow(receive(repeated), RETURNED)
             .groupBy("doc_id").agg(F.collect_list("place").alias("marks")))
 

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -72,9 +73,11 @@ def test_shards_lose_no_link_within_the_radius(spark):
     assert _smallest_reachable(range(len(values)), found) == _smallest_reachable(range(len(values)), pairs)
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("tasks", [1, 8])
+def test_repeated_passages(spark, tasks):
     texts = dict(enumerate(_texts()))
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").withColumn("marks", F.lit(1))
+    docs = docs.repartition(tasks)
     first = {}
     split = {i: (t or "").split() for i, t in texts.items()}
     for i, words in split.items():
@@ -87,9 +90,10 @@ def test_repeated_passages(spark):
     assert any(expected.values()) and found == expected
 
 
-def test_repeated_bytes(spark):
+@pytest.mark.parametrize("tasks", [1, 8])
+def test_repeated_bytes(spark, tasks):
     texts = {i: (t or "").encode() for i, t in enumerate(_texts())}
-    docs = spark.createDataFrame(list(enumerate(_texts())), "doc_id bigint, text string")
+    docs = spark.createDataFrame(list(enumerate(_texts())), "doc_id bigint, text string").repartition(tasks)
     starts = defaultdict(list)
     for i, text in texts.items():
         for at in range(len(text) - 399):
