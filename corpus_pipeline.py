@@ -22,10 +22,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; a repeated row stays once."""
+    """The document with the smallest id of each near-duplicate group.
+
+    A repeated row stays once. Rows without an id stay, as do different texts under one id.
+    """
     groups = simhash.near_duplicate_groups(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = groups.where(F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id")))
+    kept = kept.select(F.col("doc_id").alias("_kept"))
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

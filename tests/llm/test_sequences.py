@@ -66,3 +66,14 @@ def test_pipeline(spark, sf0001):
         assert docs.columns == columns
     packed = corpus_pipeline.run(spark, sf0001)
     assert 0 < packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_near_duplicate_stage_keeps_rows_it_cannot_tell_apart(spark):
+    import corpus_pipeline
+
+    words = " ".join(f"w{i}" for i in range(60))
+    other = " ".join(f"v{i}" for i in range(60))
+    rows = [(1, words), (2, words), (1, words), (3, other), (3, None), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, words), (3, other), (3, None), (None, "no id")], key=str)
