@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +27,7 @@ from flowlex.session import materialize, run_dir
 from flowlex.sources import comments as src
 from flowlex.sources.tables import read_table
 from flowlex.sources.traces import parse_adus, with_roles
-from flowlex.streaming.sinks import compact, summed_values
+from flowlex.streaming.sinks import compact, stored, summed_values
 
 TOTALS_SCHEMA = "host string, bytes_sent bigint, bytes_recv bigint"
 #: Steps between summaries of the host totals.
@@ -38,12 +37,7 @@ SUMMARY_STEPS = 8
 def _applied(spark: SparkSession, table: str) -> tuple[DataFrame, int]:
     """The files applied so far and the last step."""
     schema = "file_name string, v int"
-    try:
-        log = spark.read.schema(schema).parquet(f"{table}/applied")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        log = spark.createDataFrame([], schema)
+    log = stored(spark, f"{table}/applied", schema)
     return log, log.agg(F.max("v")).first()[0] or 0
 
 

@@ -40,13 +40,19 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def stored(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of a table of batches; none when nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_log(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The rows of all batches with their ``batch``; none when nothing has been written yet."""
-    try:
-        return spark.read.schema(f"{schema}, batch bigint").parquet(table)
-    except AnalysisException:
-        # No batch has been written yet: an empty input gives an empty result.
-        return spark.createDataFrame([], f"{schema}, batch bigint")
+    return stored(spark, table, f"{schema}, batch bigint")
 
 
 def _snapshots(table: str) -> str:
@@ -54,11 +60,8 @@ def _snapshots(table: str) -> str:
 
 
 def _latest_snapshot(spark: SparkSession, table: str, schema: str) -> tuple[int, DataFrame | None]:
-    try:
-        marks = spark.read.schema(f"{schema}, upto bigint").parquet(_snapshots(table))
-        upto = marks.select(F.max("upto")).first()[0]
-    except AnalysisException:
-        return -1, None
+    marks = stored(spark, _snapshots(table), f"{schema}, upto bigint")
+    upto = marks.select(F.max("upto")).first()[0]
     if upto is None:
         return -1, None
     return upto, marks.where(F.col("upto") == upto).drop("upto")

@@ -3,6 +3,8 @@
 import glob
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from flowlex.operators import ranking
 from flowlex.sources import results
 from flowlex.plans import jobs
 from flowlex.plans import text, traffic
+from flowlex.streaming.sinks import read_log
 
 
 def _same(a, b):
@@ -126,3 +129,10 @@ def test_read_results_dispatch(spark, sf0001, tmp_dir):
     back_rep = results.read_results(spark, f"{tmp_dir}/rep", "report", jobs.COUNT_SCHEMA)
     assert back_tsv.exceptAll(counts).count() == 0 and back_rep.exceptAll(counts).count() == 0
     assert back_tsv.count() == back_rep.count() == counts.count()
+
+
+def test_a_log_that_cannot_be_read_is_an_error_not_an_empty_log(spark, tmp_dir):
+    assert read_log(spark, f"{tmp_dir}/none", "host string").count() == 0
+    spark.range(1).write.parquet(f"{tmp_dir}/log/batch=0")
+    with pytest.raises(AnalysisException, match="COLUMN_ALREADY_EXISTS"):
+        read_log(spark, f"{tmp_dir}/log", "host string, host string")
