@@ -6,7 +6,9 @@ sorts a sample and induces the rest, as induced sorting does: of every ``LENGTH`
 window only the suffix at its smallest 32-byte gram is sampled, about one in 190
 bytes. Equal windows sample the same place. Samples with equal grams meet first;
 windows around a gram that occurs twice are then compared in full, at their place
-relative to it.
+relative to it. A string shorter than a window may lie in very many texts, each with other
+text around it. Around such a crowded gram, each window goes by its own hash instead,
+so that different surroundings spread over all tasks.
 """
 
 from __future__ import annotations
@@ -30,6 +32,11 @@ REACH = LENGTH - GRAM + 1
 #: Bytes of text hashed at once, and windows compared at once.
 CHUNK = 1 << 22
 FLUSH_BYTES = 24 << 20
+#: Different contexts from which on a gram is crowded, as estimated from one block of text in SHARE.
+CROWD = 20_000
+SHARE = 16
+BLOCK = 1 << 16
+RANGE = "doc_id bigint, start bigint, end bigint"
 
 
 def _hashes(text: np.ndarray, *lengths: int) -> list[np.ndarray]:
@@ -84,8 +91,61 @@ def _repeated(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.repeat(counts > 1, counts)
 
 
-def _send_contexts(buckets: int):
-    """Send, by gram, the text around each sample whose gram occurs more than once.
+def _crowded(texts: DataFrame) -> np.ndarray:
+    """Grams with more different contexts than should meet in one task, in order."""
+    share = SHARE
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0):
+                text = text.as_py()
+                for start in range(0, len(text), BLOCK):
+                    block = text[start:start + BLOCK + LENGTH - 1]
+                    if xxhash.xxh64_intdigest(block) % share:
+                        continue
+                    found = [(gram, xxhash.xxh64_intdigest(block[first:end - 1 + LENGTH]))
+                             for gram, _, first, end in samples(block)]
+                    pairs = np.array(found, np.uint64).reshape(-1, 2).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["gram", "context"])
+
+    counts = texts.select("text").mapInArrow(run, "gram bigint, context bigint").distinct().groupBy("gram").count()
+    grams = counts.where(F.col("count") > CROWD // SHARE).select("gram").toArrow().column("gram").to_numpy()
+    return np.sort(grams.astype(np.int64).view(np.uint64))
+
+
+def _among(gram: int, ordered: np.ndarray) -> bool:
+    at = int(np.searchsorted(ordered, np.uint64(gram)))
+    return at < len(ordered) and int(ordered[at]) == gram
+
+
+def _crowded_windows(crowded: np.ndarray):
+    """Hashes and starts of the windows that sample a crowded gram."""
+    def entries(text: pa.Scalar, marks: pa.Scalar):
+        text, marked = text.as_py(), set(exchange.places(marks).tolist())
+        found = [(first, end) for gram, _, first, end in samples(text) if first in marked and _among(gram, crowded)]
+        if not found:
+            return (), ()
+        return (np.concatenate([_hashes(np.frombuffer(text, np.uint8, end - 1 + LENGTH - first, first), LENGTH)[0]
+                                for first, end in found]),
+                np.concatenate([np.arange(first, end) for first, end in found]))
+
+    return entries
+
+
+def _ranges_of_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ranges that the marked windows of each document cover."""
+    for batch in batches:
+        for doc, marks in zip(*batch.columns, strict=True):
+            starts = np.sort(exchange.places(marks))
+            last = np.r_[np.diff(starts) > 1, True]
+            firsts, ends = starts[np.r_[True, last[:-1]]], starts[last] + LENGTH
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(firsts), doc.as_py(), np.int64)), pa.array(firsts), pa.array(ends)],
+                ["doc_id", "start", "end"])
+
+
+def _send_contexts(buckets: int, crowded: np.ndarray):
+    """Send, by gram, the text around each sample whose gram occurs more than once and is not crowded.
 
     Two equal contexts are proof enough: of further ones only the place is sent.
     """
@@ -115,7 +175,7 @@ def _send_contexts(buckets: int):
             for doc, text, marks in zip(*batch.columns, strict=True):
                 doc, text, marked = doc.as_py(), text.as_py(), set(exchange.places(marks).tolist())
                 for gram, _, first, end in samples(text):
-                    if first in marked:
+                    if first in marked and not _among(gram, crowded):
                         held.append((gram, doc, first, text[first:end - 1 + LENGTH]))
                         size += len(held[-1][3])
                     if size >= FLUSH_BYTES:
@@ -202,9 +262,13 @@ def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     texts = exchange.texts_by_id(docs, doc_id, text)
     buckets = exchange.n_buckets(texts)
     sampled = exchange.marked_places(texts, _places, _repeated, buckets)
-    contexts = texts.join(sampled, "doc_id").select("doc_id", "text", "marks").mapInArrow(
-        _send_contexts(buckets), "bucket bigint, n bigint, head binary, body binary")
-    ranges = exchange.meet(contexts).mapInArrow(_compare, "doc_id bigint, start bigint, end bigint")
+    near = texts.join(sampled, "doc_id").select("doc_id", "text", "marks")
+    crowded = _crowded(texts)
+    contexts = near.mapInArrow(_send_contexts(buckets, crowded), "bucket bigint, n bigint, head binary, body binary")
+    ranges = exchange.meet(contexts).mapInArrow(_compare, RANGE)
+    if len(crowded):  # one entry per byte, so more and smaller buckets
+        windows = exchange.marked_places(near, _crowded_windows(crowded), _repeated, 4 * buckets)
+        ranges = ranges.union(windows.mapInArrow(_ranges_of_windows, RANGE))
     marks = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     return (texts.join(marks, "doc_id", "left")
             .select(F.when(F.col("doc_id") < exchange.NO_ID, F.col("doc_id")).alias("doc_id"), "text",

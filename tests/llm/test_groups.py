@@ -1,14 +1,15 @@
 """Operators that compare texts or vectors with each other, against comparing all pairs."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
-from flowlex.llm import byte_repeats, embeddings, passages, simhash
+from flowlex.llm import byte_repeats, embeddings, exchange, passages, simhash
 
 
 def _smallest_reachable(ids, links):
@@ -90,10 +91,8 @@ def test_repeated_passages(spark, tasks):
     assert any(expected.values()) and found == expected
 
 
-@pytest.mark.parametrize("tasks", [1, 8])
-def test_repeated_bytes(spark, tasks):
-    texts = {i: (t or "").encode() for i, t in enumerate(_texts())}
-    docs = spark.createDataFrame(list(enumerate(_texts())), "doc_id bigint, text string").repartition(tasks)
+def _repeated_bytes(texts):
+    """The bytes of each text that lie in a string of 400 bytes with another start."""
     starts = defaultdict(list)
     for i, text in texts.items():
         for at in range(len(text) - 399):
@@ -102,11 +101,42 @@ def test_repeated_bytes(spark, tasks):
     for places in starts.values():
         for i, at in places if len(places) > 1 else ():
             hit[i].update(range(at, at + 400))
+    return hit
+
+
+@pytest.mark.parametrize("tasks", [1, 8])
+def test_repeated_bytes(spark, tasks):
+    hit = _repeated_bytes({i: (t or "").encode() for i, t in enumerate(_texts())})
+    docs = spark.createDataFrame(list(enumerate(_texts())), "doc_id bigint, text string").repartition(tasks)
     found = {r.doc_id: {k for s in r.spans for k in range(s.start, s.end)}
              for r in byte_repeats.repeated_bytes(docs).collect()}
     assert any(hit.values()) and found == hit
 
 
+def test_a_short_string_in_many_texts_does_not_bring_them_to_one_task(spark, monkeypatch):
+    monkeypatch.setattr(byte_repeats, "CROWD", 20, raising=False)
+    monkeypatch.setattr(byte_repeats, "SHARE", 1, raising=False)
+    sent, meet = [], exchange.meet
+    monkeypatch.setattr(exchange, "meet", lambda rows: sent.append(rows) or meet(rows))
+    rng = random.Random(5)
+    shared = " ".join(_words(rng, 75))[:300]
+    texts = [" ".join([*_words(rng, 100), shared, *_words(rng, 100)]) for _ in range(200)]
+    texts += [f"{rng.random()} {t[150:1000]} {rng.random()}" for t in texts[:9]] + texts[9:12] + _texts()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: {k for s in r.spans for k in range(s.start, s.end)}
+             for r in byte_repeats.repeated_bytes(docs).collect()}
+    assert found == _repeated_bytes({i: (t or "").encode() for i, t in enumerate(texts)})
+    contexts, = (rows for rows in sent if "body" in rows.columns)
+    grams = Counter()
+    for row in contexts.where("bucket >= 0").collect():
+        size = exchange.unsqueeze(row.head, row.n, *[np.int64] * 3)[2]
+        body, at = zstandard.decompress(row.body), 0
+        for n in size.tolist():
+            grams[shared.encode()[100:200] in body[at:at + n]] += 1
+            at += n
+    assert grams[True] < 100  # beside other grams, a context may still reach into the string
+
+
 def test_sampling_is_the_same_in_any_stretch(monkeypatch):
     text = " ".join(_words(random.Random(1), 900)).encode()
     whole = {(g, p) for g, p, _, _ in byte_repeats.samples(text)}
