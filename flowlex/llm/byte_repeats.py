@@ -257,9 +257,9 @@ def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     Texts are UTF-8 bytes and come back as such; a null text is empty. A string of 400
     bytes that starts at two places, in one document or two, repeats at both. Ids must be
-    unique; of rows that share one, or have none, the marks are shared too.
+    unique; of rows that share one the marks are shared too. Rows may have none.
     """
-    texts = exchange.texts_by_id(docs, doc_id, text)
+    texts, numbered = exchange.texts_by_id(docs, doc_id, text)
     buckets = exchange.n_buckets(texts)
     sampled = exchange.marked_places(texts, _places, _repeated, buckets)
     near = texts.join(sampled, "doc_id").select("doc_id", "text", "marks")
@@ -270,6 +270,5 @@ def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         windows = exchange.marked_places(near, _crowded_windows(crowded), _repeated, 4 * buckets)
         ranges = ranges.union(windows.mapInArrow(_ranges_of_windows, RANGE))
     marks = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    return (texts.join(marks, "doc_id", "left")
-            .select(F.when(F.col("doc_id") < exchange.NO_ID, F.col("doc_id")).alias("doc_id"), "text",
-                    exchange.union_of_ranges("ranges").alias("spans")))
+    return (exchange.own_ids(texts.join(marks, "doc_id", "left"), numbered)
+            .select("doc_id", "text", exchange.union_of_ranges("ranges").alias("spans")))

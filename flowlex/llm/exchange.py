@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlex.llm.texts import per_value
+from flowlex.session import materialize
 
 #: Text per bucket, in characters.
 BUCKET_CHARS = 10_000_000
@@ -27,8 +28,8 @@ FLUSH_ENTRIES = 500_000
 RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 #: Odd numbers that spread hashes over 64 bits.
 FACTOR, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-#: Rows without an id rank behind all others.
-NO_ID = (1 << 63) - 1
+#: Rows without an id are numbered from here down, so that they rank behind all others.
+LAST_ID = (1 << 63) - 1
 
 
 def squeeze(*columns: np.ndarray) -> bytes:
@@ -51,10 +52,27 @@ def n_buckets(texts: DataFrame) -> int:
     return 1 + chars // BUCKET_CHARS
 
 
-def texts_by_id(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``(doc_id, text)`` with the text as bytes; a null text is empty, a null id ranks last."""
-    return docs.select(F.coalesce(F.col(doc_id).cast("bigint"), F.lit(NO_ID)).alias("doc_id"),
-                       F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
+def texts_by_id(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """``(doc_id, text)`` with the text as bytes, and ``(doc_id, numbered)`` of the rows that had no id.
+
+    A null text is empty. Each row without an id gets a number of its own, which is stored,
+    since marks come back by it.
+    """
+    texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"),
+                        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
+    numbered = materialize(texts.where("doc_id IS NULL").select(
+        (F.lit(LAST_ID) - F.monotonically_increasing_id()).alias("doc_id"), "text", F.lit(True).alias("numbered")),
+        "texts-without-id")
+    # No null is left, but only coalesce tells the planner: both joins with the texts then share one shuffle.
+    every = texts.where("doc_id IS NOT NULL").union(numbered.select("doc_id", "text")).select(
+        F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id"), "text")
+    return every, numbered.select("doc_id", "numbered")
+
+
+def own_ids(rows: DataFrame, numbered: DataFrame) -> DataFrame:
+    """``rows`` with a null id again where :func:`texts_by_id` gave a number."""
+    return rows.join(numbered, "doc_id", "left").withColumn(
+        "doc_id", F.when(F.col("numbered").isNull(), F.col("doc_id"))).drop("numbered")
 
 
 def dealt(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:

@@ -104,9 +104,10 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     Words are separated by ASCII white space and compared as they are. A null text is
     empty; texts of fewer than 13 words repeat nothing. Ids order the documents and must
-    be unique among different texts; rows without an id rank last. Texts come as bytes.
+    be unique among different texts; rows without an id rank last, in any order among
+    themselves. Texts come as bytes.
     """
-    texts = exchange.texts_by_id(docs, doc_id, text)
+    texts, numbered = exchange.texts_by_id(docs, doc_id, text)
     buckets = exchange.n_buckets(texts)
     anchored = exchange.marked_places(texts, _anchors(WordHashes()), _in_several, buckets)
     repeats = exchange.marked_places(texts.join(anchored, "doc_id").select("doc_id", "text", "marks"),
@@ -116,6 +117,5 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     def windows(marks: pa.Array) -> pa.Array:
         return pa.array([_ranges(exchange.places(m)) for m in marks], exchange.RANGES)
 
-    return (texts.join(repeats, "doc_id", "left")
-            .select(F.when(F.col("doc_id") < exchange.NO_ID, F.col("doc_id")).alias("doc_id"),
-                    "text", windows("marks").alias("spans")))
+    return (exchange.own_ids(texts.join(repeats, "doc_id", "left"), numbered)
+            .select("doc_id", "text", windows("marks").alias("spans")))

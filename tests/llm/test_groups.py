@@ -137,6 +137,20 @@ def test_a_short_string_in_many_texts_does_not_bring_them_to_one_task(spark, mon
     assert grams[True] < 100  # beside other grams, a context may still reach into the string
 
 
+def test_texts_without_an_id_keep_their_own_marks(spark):
+    rng = random.Random(7)
+    known, unique, twice = (" ".join(_words(rng, 150)) for _ in range(3))
+    texts = [(4, known), (None, f"{known} a"), (None, unique), (None, twice), (None, twice), (None, None)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(3)
+    marked = {"passages": [], "bytes": []}
+    for name, find in (("passages", passages.repeated_passages), ("bytes", byte_repeats.repeated_bytes)):
+        rows = find(docs).collect()
+        assert sorted((r.doc_id or 0, r.text.decode()) for r in rows) == sorted((i or 0, t or "") for i, t in texts)
+        marked[name] = sorted(r.text.decode() for r in rows if r.spans)
+    assert marked == {"passages": sorted([f"{known} a", twice]),
+                      "bytes": sorted([known, f"{known} a", twice, twice])}
+
+
 def test_sampling_is_the_same_in_any_stretch(monkeypatch):
     text = " ".join(_words(random.Random(1), 900)).encode()
     whole = {(g, p) for g, p, _, _ in byte_repeats.samples(text)}
