@@ -49,7 +49,7 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES) ->
                 rooms ^= 1 << room
         else:
             room = min((c for c in capacities if c >= length),
-                       key=lambda c: ((c + OVERHEAD) / min(c, waiting), c))
+                       key=lambda c: ((c + OVERHEAD) / max(1, min(c, waiting)), c))
             sequence = len(used)
             used.append(0)
             limits.append(room)

@@ -35,6 +35,12 @@ def test_best_fit_takes_the_tightest_room():
     assert (sequences, positions, capacities) == ([0, 1, 1, 0], [0, 0, 700, 900], [1000, 1000])
 
 
+def test_packing_of_empty_documents_only(spark):
+    assert packing.best_fit([8192, 0]) == ([0, 1], [0, 0], [8192, 1024])
+    packed = packing.pack(spark.createDataFrame([(1, 0), (2, None)], "doc_id bigint, n_tokens bigint")).collect()
+    assert sorted((r.doc_id, r.piece, r.length, r.used) for r in packed) == [(1, 0, 0, 0), (2, 0, 0, 0)]
+
+
 def test_preferences(spark):
     # Made-up conversations.
     chosen = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "Sum?"), (1, 3, "assistant", "Four"),
