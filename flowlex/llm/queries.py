@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlex.llm import (
-    byte_repeats, decontamination, embeddings, packing, passages, personal_data, simhash, token_counts, toxicity)
+    byte_repeats, decontamination, embeddings, manifest, packing, passages, personal_data, simhash, token_counts,
+    toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -127,3 +128,20 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per piece of a document: its training sequence and its place there."""
     return pack_documents(_table(spark, data_dir, "documents"))
+
+
+def document_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(doc_id, leaf, subroot, root, proof_sha256, folded_root, verified)``: does each document prove unchanged?
+
+    To show what the witnesses catch, half of the documents are checked without their line breaks.
+    """
+    columns = ("doc_id", "source", "lang", "n_chars")
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit("")))
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", "source", manifest.row_digest(*columns, "text").alias("leaf"),
+        manifest.row_digest(*columns, F.coalesce(altered, "text")).alias("held"))
+    proved = manifest.prove(docs)
+    proof = F.array_join(F.transform("witness", lambda s: F.concat(s["before"], s["after"])), "")
+    return proved.select("doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"),
+                         manifest.folded(F.col("held"), F.col("witness")).alias("folded_root")).withColumn(
+                             "verified", F.col("folded_root") == F.col("root"))
