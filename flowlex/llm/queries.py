@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlex.llm import (
-    byte_repeats, decontamination, embeddings, manifest, packing, passages, personal_data, simhash, token_counts,
-    toxicity)
+    archives, byte_repeats, decontamination, embeddings, manifest, packing, passages, personal_data, simhash,
+    token_counts, toxicity)
+from flowlex.session import run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -145,3 +146,16 @@ def document_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:
     return proved.select("doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"),
                          manifest.folded(F.col("held"), F.col("witness")).alias("folded_root")).withColumn(
                              "verified", F.col("folded_root") == F.col("root"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(page_id, payload_bytes, payload_digest, record_type, refers_to)``: pages read back from their web archive.
+
+    Every page is looked up by its URL in the capture index of the archives just written.
+    """
+    pages, folder = _table(spark, data_dir, "pages"), run_dir(spark, "archives")
+    index = archives.build_index(archives.write_archives(pages, folder), folder)
+    wanted = pages.select(archives.capture_key(F.col("url")).alias("key"))
+    found = archives.find_captures(wanted, index, folder)
+    return archives.read_records(found, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
