@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlex.llm import (
-    archives, byte_repeats, decontamination, embeddings, manifest, packing, passages, personal_data, simhash,
-    token_counts, toxicity)
+    archives, byte_repeats, decontamination, embeddings, manifest, packing, passages, personal_data, search,
+    simhash, token_counts, toxicity)
 from flowlex.session import run_dir
 
 
@@ -159,3 +159,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = archives.find_captures(wanted, index, folder)
     return archives.read_records(found, folder, payloads=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(item_id, rank, doc_id, score)``: the 20 documents closest in wording to each benchmark item."""
+    return search.ranked_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
