@@ -1,4 +1,4 @@
-"""Connected components by star contraction, and the components of the host graph.
+"""The graph of hosts that talk to each other: components, clustering and importance.
 
 ``link_components`` alternates two steps over a table of links between 64-bit
 ids. The first hangs every larger neighbour of a node on the node's smallest
@@ -72,19 +72,90 @@ def host_pairs(adus: DataFrame) -> DataFrame:
     return usable.select(F.least("host1", "host2").alias("a"), F.greatest("host1", "host2").alias("b")).distinct()
 
 
+def identified_links(adus: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(host, id)`` of every host, self-talkers included, and ``(id_a, id_b)`` of every linked pair, once."""
+    pairs = materialize(host_pairs(adus), "host-pairs")
+    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("host")).distinct()
+                      .select("host", F.monotonically_increasing_id().alias("id")), "host-ids")
+    links = (pairs.where(F.col("a") != F.col("b"))
+             .join(ids.select(F.col("host").alias("a"), F.col("id").alias("id_a")), "a")
+             .join(ids.select(F.col("host").alias("b"), F.col("id").alias("id_b")), "b"))
+    return ids, links.select("id_a", "id_b")
+
+
 def connected_components(adus: DataFrame) -> DataFrame:
     """``(host, component, n_hosts)``: component is the smallest host of the component.
 
     Hosts get 64-bit ids for the contraction; names come back once, at the end.
     """
-    pairs = materialize(host_pairs(adus), "component-pairs")
-    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("host")).distinct()
-                      .select("host", F.monotonically_increasing_id().alias("id")), "component-hosts")
-    links = (pairs.where(F.col("a") != F.col("b"))
-             .join(ids.select(F.col("host").alias("a"), F.col("id").alias("id_a")), "a")
-             .join(ids.select(F.col("host").alias("b"), F.col("id").alias("id_b")), "b"))
+    ids, links = identified_links(adus)
     roots = link_components(links, "id_a", "id_b")
     members = materialize(ids.join(roots, ids.id == roots.node, "left")
                           .select("host", F.coalesce("component", "id").alias("root")), "component-members")
     names = members.groupBy("root").agg(F.min("host").alias("component"), F.count(F.lit(1)).alias("n_hosts"))
     return members.join(names, "root").select("host", "component", "n_hosts")
+
+
+def clustering(adus: DataFrame) -> DataFrame:
+    """``(host, n_peers, n_triangles, clustering)``: how many of a host's peers are peers of each other.
+
+    Each link points to its end with more peers, so even a hub keeps a list of at most the
+    root of twice the number of links. A triangle is found once, where the lists at both
+    ends of a link share a host. No pairs of peers are written out.
+    """
+    ids, links = identified_links(adus)
+    links = materialize(links, "host-links")
+    peers = materialize(links.select(F.explode(F.array("id_a", "id_b")).alias("id")).groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_peers")), "host-peers")
+
+    def end(name: str) -> DataFrame:
+        return peers.select(F.col("id").alias(f"id_{name}"), F.struct("n_peers", "id").alias(name))
+
+    directed = links.join(end("a"), "id_a").join(end("b"), "id_b").select(
+        F.least("a", "b")["id"].alias("low"), F.greatest("a", "b")["id"].alias("high"))
+    lists = materialize(directed.groupBy("low").agg(F.collect_list("high").alias("above")), "higher-peers")
+    shared = (lists.select("low", "above", F.explode("above").alias("high"))
+              .join(lists.select(F.col("low").alias("high"), F.col("above").alias("_above")), "high")
+              .select("low", "high", F.array_intersect("above", "_above").alias("third")).where(F.size("third") > 0))
+    corners = shared.select(F.explode(F.concat(
+        F.array(F.struct(F.col("low").alias("id"), F.size("third").alias("n")),
+                F.struct(F.col("high").alias("id"), F.size("third").alias("n"))),
+        F.transform("third", lambda t: F.struct(t.alias("id"), F.lit(1).alias("n"))))).alias("c")).select("c.*")
+    triangles = corners.groupBy("id").agg(F.sum("n").alias("n_triangles"))
+    none = F.lit(0).cast("bigint")
+    n = F.col("n_peers")
+    return ids.join(peers, "id", "left").join(triangles, "id", "left").select(
+        "host", F.coalesce("n_peers", none).alias("n_peers"), F.coalesce("n_triangles", none).alias("n_triangles")).withColumn(
+        "clustering", F.when(n >= 2, F.col("n_triangles") * 2.0 / (n.cast("double") * (n - 1))))
+
+
+DAMPING = 0.85
+#: Greatest relative change of a rank in the last step; what is left to come is under six times as much.
+TOLERANCE = 5e-5
+#: Steps between stored ranks.
+STEPS = 4
+
+
+def importance(flows: DataFrame) -> DataFrame:
+    """``(host, rank)``: PageRank weighted by the bytes that hosts send each other, over clean records.
+
+    A host that sends others nothing passes its rank on to all hosts alike. That only scales
+    all ranks, so it is left out of the steps and made good by dividing by the sum at the end.
+    """
+    clean = flows.where(F.col("problem").isNull())
+    sums = materialize(clean.groupBy("sender", "receiver").agg(F.sum("bytes").alias("bytes")), "host-bytes")
+    links = sums.where((F.col("sender") != F.col("receiver")) & (F.col("bytes") > 0))
+    sent = links.groupBy("sender").agg(F.sum("bytes").alias("sent"))
+    shares = materialize(links.join(sent, "sender").select(
+        "sender", F.col("receiver").alias("_to"), (F.col("bytes") / F.col("sent")).alias("share")), "host-shares")
+    ranks = materialize(sums.select(F.explode(F.array("sender", "receiver")).alias("host")).distinct()
+                        .select("host", F.lit(1.0).alias("rank"), F.lit(0.0).alias("before")), "host-ranks")
+    while (ranks.agg(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank"))).first()[0] or 0) > TOLERANCE:
+        for _ in range(STEPS):
+            got = shares.join(ranks.select(F.col("host").alias("sender"), "rank"), "sender").groupBy("_to").agg(
+                F.sum(F.col("share") * F.col("rank")).alias("_got"))
+            ranks = ranks.join(got, F.col("host") == F.col("_to"), "left").select(
+                "host", (1 + DAMPING * F.coalesce("_got", F.lit(0.0))).alias("rank"), F.col("rank").alias("before"))
+        ranks = materialize(ranks, "host-ranks")
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("host", (F.col("rank") / F.lit(total).cast("double")).alias("rank"))

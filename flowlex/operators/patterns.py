@@ -6,7 +6,8 @@ pattern's dots, equals the pattern. Hosts emit their masked parts and meet the
 patterns in a hash join, so no host is ever compared with every pattern. Only the
 distinct layouts (length and dot positions) shape the plan. Patterns with other syntax
 are evaluated as expressions. Layouts and expressions are both taken ``BATCH`` at a
-time, which bounds the plan and what the driver holds.
+time, and the matches of each batch are stored before the next one starts. So neither
+a plan nor the driver ever holds more than one batch, however long the list is.
 
 Patterns follow POSIX extended syntax as far as Java's expressions share it; bracket
 classes such as ``[:digit:]`` are translated. An invalid pattern matches nothing.
@@ -16,14 +17,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
-from itertools import batched
+from itertools import batched, chain
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from flowlex.session import materialize
+from flowlex.session import materialize, run_dir
 
 BATCH = 500
 #: Syntax that makes a pattern more than literal characters and dots.
@@ -87,10 +88,12 @@ def matching_patterns(df: DataFrame, col: str, patterns: DataFrame, id_col: str,
     listed = materialize(patterns.select(F.col(id_col).alias("id"), F.col(pattern_col).alias("pattern"))
                          .where("id IS NOT NULL AND pattern IS NOT NULL").distinct(), "patterns")
     special = F.col("pattern").rlike(SYNTAX) | (F.col("pattern") == "")
-    hits = [*_literal_hits(hosts, listed.where(~special)), *_expression_hits(hosts, listed.where(special))]
-    if not hits:
-        return hosts.select("host", F.lit(None).cast(listed.schema["id"].dataType).alias("id")).limit(0)
-    return reduce(DataFrame.unionByName, hits).distinct()
+    spark, folder = df.sparkSession, run_dir(df.sparkSession, "pattern-hits")
+    schema = StructType([hosts.schema["host"], listed.schema["id"]])
+    spark.createDataFrame([], schema).write.parquet(folder)
+    for hits in chain(_literal_hits(hosts, listed.where(~special)), _expression_hits(hosts, listed.where(special))):
+        hits.write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder).distinct()
 
 
 def pattern_semi_join(df: DataFrame, col: str, patterns: DataFrame, pattern_col: str) -> DataFrame:

@@ -34,9 +34,9 @@ def sort_by_value(df: DataFrame, value: str, key: str, ascending: bool = False)
     return df.orderBy(*_order(value, key, ascending))
 
 
-def sort_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Ascending code-point order of a string key ('01' ... '16', 'Info', 'Null')."""
-    return df.orderBy(F.col(key).asc())
+def sort_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """Ascending code-point order of string keys ('01' ... '16', 'Info', 'Null'), null first."""
+    return df.orderBy(*keys)
 
 
 def with_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
@@ -74,7 +74,7 @@ def top_k(df: DataFrame, value: str, key: str, k: int | None, ascending: bool =
     if k is None or k <= 0:
         ranked = with_rank(df, order, rank_col or "rank")
         return ranked if rank_col else ranked.drop("rank")
-    best = df.orderBy(*order).limit(int(k))
+    best = sort_by_value(df, value, key, ascending).limit(int(k))
     if not rank_col:
         return best
     # At most k rows reach this window.

@@ -10,6 +10,8 @@ count-error bound.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +44,27 @@ def heavy_hitters(counts: DataFrame, key: str, value: str, share: float = 0.01)
     """
     total = counts.agg(F.sum(value)).first()[0] or 0
     return counts.where(F.col(value) >= F.lit(share * total))
+
+
+#: Logarithm of a stored sketch's size; its relative standard deviation is under 1%.
+SKETCH_LOG_SIZE = 14
+
+
+def hourly_hosts(adus: DataFrame) -> DataFrame:
+    """``(hour_start, hosts)``: a mergeable sketch of the hosts active in each UTC hour."""
+    known = adus.where(F.col("host1").isNotNull() & F.col("host2").isNotNull() & F.col("ts").isNotNull())
+    return known.select(F.date_trunc("hour", "ts").alias("hour_start"), F.explode(F.array("host1", "host2")).alias("host")
+                        ).groupBy("hour_start").agg(F.hll_sketch_agg("host", SKETCH_LOG_SIZE).alias("hosts"))
+
+
+def distinct_by_period(sketches: DataFrame, hours: Sequence[int]) -> DataFrame:
+    """``(hour_start, hours, distinct_hosts)``: distinct hosts of the periods that end with each stored hour."""
+    one_each = sketches.groupBy("hour_start").agg(F.hll_union_agg("hosts").alias("hosts"))
+    lengths = F.explode(F.array(*[F.lit(h) for h in sorted(set(hours))])).alias("hours")
+    # An hour counts in every period that ends with it or up to hours - 1 hours later.
+    spread = one_each.select("hour_start", "hosts", lengths).select(
+        "hosts", "hours", F.explode(F.sequence(F.lit(0), F.col("hours") - 1)).alias("_later"), "hour_start").select(
+        "hosts", "hours", F.timestamp_seconds(F.unix_seconds("hour_start") + F.col("_later") * 3600).alias("hour_start"))
+    ends = sketches.select("hour_start").distinct()
+    return spread.join(ends, "hour_start").groupBy("hour_start", "hours").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("hosts")).cast("double").alias("distinct_hosts"))

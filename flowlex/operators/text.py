@@ -20,12 +20,6 @@ def tokenize(docs: DataFrame, text_col: str, keys: list[str], mode: str = "text"
             .select(*keys, (F.col("_p") + 1).cast("int").alias("pos"), "token"))
 
 
-def word_counts(tokens: DataFrame, group: list[str] | None = None, token_col: str = "token") -> DataFrame:
-    """Occurrences of every distinct token (per group), as ``word, n``."""
-    group = group or []
-    return tokens.groupBy(*group, F.col(token_col).alias("word")).agg(F.count(F.lit(1)).alias("n"))
-
-
 def doc_word_counts(docs: DataFrame, text_col: str, group: list[str] | None = None,
                     mode: str = "text") -> DataFrame:
     """Word frequencies straight from documents, without keeping positions."""

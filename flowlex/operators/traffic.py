@@ -8,6 +8,8 @@ all lines costs one row per map task in the shuffle, not one row per line.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -214,3 +216,24 @@ def network_traffic(flows: DataFrame) -> DataFrame:
         for n in NETWORK_LEVELS]))).where("network IS NOT NULL")
     return levels.groupBy("level", "network").agg(
         _count().alias("n_hosts"), *[F.sum(f"t.{c}").alias(c) for c in ("bytes_out", "bytes_in", "bytes_inside")])
+
+
+def heavy_networks(totals: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """``(level, network, bytes, bytes_left)``: the smallest networks with ``min_share`` of all bytes by themselves.
+
+    ``totals`` has ``host`` and ``bytes``. Level 4 holds single hosts, levels 3 to 1 networks.
+    What a listed host or network accounts for no longer counts in the networks around it.
+    At most ``1 / min_share`` rows are listed, so leaving their hosts out takes no shuffle.
+    """
+    totals = materialize(totals.select("host", "bytes"), "host-sizes")
+    limit = max(1, math.ceil(Decimal(str(min_share)) * (totals.agg(F.sum("bytes")).first()[0] or 0)))
+    left, listed = totals, []
+    for level in (4, *reversed(NETWORK_LEVELS)):
+        name = F.col("host") if level == 4 else network_of(F.col("host"), level)
+        found = materialize(left.groupBy(name.alias("network")).agg(F.sum("bytes").alias("bytes_left")).where(
+            F.col("network").isNotNull() & (F.col("bytes_left") >= limit)), "heavy-networks")
+        whole = totals.withColumn("network", name).join(found, "network").groupBy("network", "bytes_left").agg(
+            F.sum("bytes").alias("bytes"))
+        listed.append(whole.select(F.lit(level).alias("level"), "network", "bytes", "bytes_left"))
+        left = left.withColumn("network", name).join(found, "network", "left_anti").select("host", "bytes")
+    return reduce(DataFrame.unionByName, listed)

@@ -70,7 +70,7 @@ def _stage_lines(spark: SparkSession, lines: DataFrame, out: str, overwrite: boo
 
 
 def _top_tsv(df: DataFrame, path: str, value: str, k: int, cols: list[str], overwrite: bool) -> None:
-    top = ranking.top_k(df, value, "host", k).orderBy("rank").coalesce(1)
+    top = ranking.top_k(df, value, "host", k).repartition(1).sortWithinPartitions("rank")
     results.tsv_lines(top, cols).write.mode(_mode(overwrite)).text(path)
 
 
@@ -135,7 +135,7 @@ def _host_bytes(spark: SparkSession, lines: DataFrame, out: str, parts: int, ove
     _top_tsv(totals, f"{out}/top_receivers", "bytes_recv", TOP_K, cols, overwrite)
     senders = ranking.top_k(totals, "bytes_sent", "host", TOP_K, rank_col=None)
     receivers = ranking.top_k(totals, "bytes_recv", "host", TOP_K, rank_col=None).select("host")
-    overlap = senders.join(receivers, "host", "left_semi").orderBy("host").coalesce(1)
+    overlap = senders.join(receivers, "host", "left_semi").repartition(1).sortWithinPartitions("host")
     results.tsv_lines(overlap, cols).write.mode(_mode(overwrite)).text(f"{out}/overlap")
     return totals
 
@@ -251,7 +251,7 @@ def single_month_lexicon_job(spark: SparkSession, data_dir: str, month: str = "2
     report = spark.read.parquet(f"{out}/rows")
     results.write_report(report, f"{out}/Out_RC_{month}", "key", "n", [F.col("key").asc()],
                          single_file=True, overwrite=overwrite)
-    return report.orderBy("key")
+    return ranking.sort_by_key(report, "key")
 
 
 def monthly_lexicon_job(spark: SparkSession, data_dir: str, file: str = DEFAULT_FILE,

@@ -16,6 +16,7 @@ from flowlex.functions.text import token_array
 from flowlex.operators import lexicon as match
 from flowlex.operators import sketches
 from flowlex.operators import text as words
+from flowlex.operators.ranking import sort_by_key
 from flowlex.session import materialize
 from flowlex.sources import comments as src
 from flowlex.sources.lexicon import DEFAULT_FILE, Lexicon, load_lexicon
@@ -47,7 +48,7 @@ def _compat_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sorted_report(df: DataFrame, group: list[str]) -> DataFrame:
-    return df.select(*group, "key", "n").orderBy(*group, "key")
+    return sort_by_key(df.select(*group, "key", "n"), *group, "key")
 
 
 # ---------------------------------------------------------------- records

@@ -55,9 +55,7 @@ def write_report(df: DataFrame, path: str, key: str, value: str, order: list[Col
     lines in result order. ``single_file`` is for small reports (a lexicon
     report, a top list): its rows pass through one task.
     """
-    ordered = df.orderBy(*order)
-    if single_file:
-        ordered = ordered.coalesce(1)
+    ordered = df.repartition(1).sortWithinPartitions(*order) if single_file else df.orderBy(*order)
     report_lines(ordered, key, value).write.mode(_mode(overwrite)).text(path)
 
 

@@ -1,4 +1,4 @@
-"""Tables maintained incrementally across runs: per-host totals and current comment versions.
+"""Tables maintained incrementally across runs: host totals, hourly activity, current comment versions.
 
 Each run applies the input files that no earlier run has applied, so its cost depends
 on what is new. Below the table's folder on the shared file system lie::
@@ -6,6 +6,7 @@ on what is new. Below the table's folder on the shared file system lie::
     applied/v=7/          the files that step 7 applied
     totals/batch=7/       host totals of those files, by file (the table adds up all steps)
     versions/v=000007/    the comment versions after step 7
+    hours/batch=7/        sketches of the hosts active in each hour of those files
 
 A step writes its data first and its list of files last; Spark's job commit makes
 each list appear whole. A run that stops between the two leaves data that the next
@@ -20,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlex.operators.sketches import distinct_by_period, hourly_hosts
 from flowlex.operators.traffic import traffic_legs
 from flowlex.plans import text as text_sql
 from flowlex.plans import traffic as traffic_sql
@@ -83,6 +85,30 @@ def host_traffic_incremental_merge(spark: SparkSession, data_dir: str, table: st
     return fold_trace_files(spark, read_table(spark, data_dir, "adu_lines"), table)
 
 
+HOURS_SCHEMA = "hour_start timestamp, hosts binary"
+
+
+def fold_active_hosts(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
+    """Add hourly sketches of the hosts in each trace file not yet applied; returns all stored sketches.
+
+    Late lines add another sketch to their hour; sketches of one hour are merged when read.
+    """
+    applied, step = _applied(spark, table)
+    fresh, files = _pending(lines, applied)
+    if not files.isEmpty():
+        step += 1
+        hourly_hosts(parse_adus(fresh)).write.mode("overwrite").parquet(f"{table}/hours/batch={step}")
+        _commit(files, table, step)
+    return stored(spark, f"{table}/hours", HOURS_SCHEMA)
+
+
+def distinct_hosts_by_period_job(spark: SparkSession, data_dir: str, hours: Sequence[int] = (1, 6, 24),
+                                 table: str | None = None) -> DataFrame:
+    """How many hosts were active in the last hours before each hour's end, from stored hourly summaries."""
+    table = table or run_dir(spark, "active_hosts")
+    return distinct_by_period(fold_active_hosts(spark, read_table(spark, data_dir, "adu_lines"), table), hours)
+
+
 VERSION_COLUMNS = ["file_name", "line_no", "period", "retrieved_on", "score", "edited", "body"]
 VERSIONS_SCHEMA = ("id string, file_name string, line_no bigint, period string, retrieved_on bigint, "
                    "score bigint, edited boolean, body string")
@@ -128,6 +154,16 @@ def latest_comment_versions(spark: SparkSession, data_dir: str, table: str | Non
 
 # ---------------------------------------------------------------- reference SQL
 
+#: Exact numbers to hold the estimates against.
+EXACT_HOSTS_BY_PERIOD_SQL = traffic_sql.PARSED_ADUS_SQL + """
+, active AS (
+  SELECT DISTINCT date_trunc('hour', ts) AS hour, unnest([host1, host2]) AS host FROM parsed
+  WHERE ts IS NOT NULL AND host1 IS NOT NULL AND host2 IS NOT NULL
+), periods AS (SELECT DISTINCT hour AS hour_start, unnest([1, 6, 24]) AS hours FROM active)
+SELECT p.hour_start, p.hours, count(DISTINCT a.host) AS distinct_hosts
+FROM periods p JOIN active a ON a.hour <= p.hour_start AND a.hour > p.hour_start - to_hours(p.hours)
+GROUP BY ALL"""
+
 HOST_TRAFFIC_INCREMENTAL_MERGE_SQL = traffic_sql.HOST_TRAFFIC_SQL
 LATEST_COMMENT_VERSIONS_SQL = f"""
 SELECT id, file_name, line_no, period, retrieved_on, score, edited, body FROM (

@@ -47,6 +47,15 @@ def test_top_k_cut_and_preview_cap(spark):
     assert ranking.preview(df, "n", "host", 0).count() == 300
 
 
+def test_sorted_by_value_and_by_key(spark):
+    rows = [("Null", 2), ("02", 7), ("Info", 7), ("01", 1), (None, 7), ("é", 2)]
+    df = spark.createDataFrame(rows, "key string, n bigint").repartition(4)
+    assert [r.key for r in ranking.sort_by_key(df, "key").collect()] == [None, "01", "02", "Info", "Null", "é"]
+    assert [r.key for r in ranking.sort_by_value(df, "n", "key").collect()] == [None, "02", "Info", "Null", "é", "01"]
+    assert [r.key for r in ranking.sort_by_value(df, "n", "key", ascending=True).collect()] == [
+        "01", "Null", "é", None, "02", "Info"]
+
+
 def test_top_k_per_group(spark):
     df = spark.createDataFrame([("a", "x", 3), ("a", "y", 3), ("a", "z", 1), ("b", "x", 1)],
                                "period string, word string, n bigint")

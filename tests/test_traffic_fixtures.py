@@ -197,3 +197,17 @@ def test_long_watch_list_and_syntax_only_the_engine_rejects(spark):
     found = {r.host: r.n_patterns for r in screen_hosts(
         hosts, "host", spark.createDataFrame(rows, "id bigint, p string"), "id", "p").collect()}
     assert found == {f"10.{i}.0.1": 2 if i == 7 else 1 for i in range(50)}
+
+
+def test_each_plan_holds_one_batch_of_patterns(spark, monkeypatch):
+    """However long a list of expressions is, no plan grows with it."""
+    from flowlex.operators import patterns
+    monkeypatch.setattr(patterns, "BATCH", 3)
+    hosts = spark.createDataFrame([(f"10.{i}.0.1",) for i in range(30)], "host string")
+    found = {}
+    for n in (6, 24):
+        listed = spark.createDataFrame([(i, rf"^10\.{i}\.") for i in range(n)], "id int, p string")
+        hits = patterns.matching_patterns(hosts, "host", listed, "id", "p")
+        assert {tuple(r) for r in hits.collect()} == {(f"10.{i}.0.1", i) for i in range(n)}
+        found[n] = hits._jdf.queryExecution().optimizedPlan().toString().count("\n")
+    assert found[6] == found[24]
