@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowlex.functions.text import token_array
 from flowlex.operators import lexicon as match
+from flowlex.operators.phrases import phrases
 from flowlex.operators.threads import reply_trees
 from flowlex.plans import text as text_sql
 from flowlex.session import materialize
@@ -20,10 +21,10 @@ from flowlex.sources.tables import read_table
 from flowlex.streaming.incremental import latest_versions
 
 
-def _current_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version of each comment with the id it answers."""
+def _current_comments(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """The latest version of each comment with ``more`` of its fields."""
     records = src.comment_records(read_table(spark, data_dir, "comment_lines"))
-    return materialize(latest_versions(records, ["parent_id"]), "current-comments")
+    return materialize(latest_versions(records, more), "current-comments")
 
 
 def _answers(comments: DataFrame) -> DataFrame:
@@ -46,14 +47,14 @@ def _lift(both: str, total: int, left: str, right: str) -> Column:
 
 def comment_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment's topmost ancestor, its depth and how many comments hang below it."""
-    comments = _current_comments(spark, data_dir)
+    comments = _current_comments(spark, data_dir, "parent_id")
     return reply_trees(comments, _answers(comments))
 
 
 def reply_uptake_job(spark: SparkSession, data_dir: str, file: str = DEFAULT_FILE) -> DataFrame:
     """How often replies take up lexicon categories of the comment they answer, per pair of categories."""
     lex = load_lexicon(spark, read_table(spark, data_dir, "lexicon_lines"), file)
-    comments = _current_comments(spark, data_dir)
+    comments = _current_comments(spark, data_dir, "parent_id")
     docs = comments.select("id", token_array(F.col("body"), "text").alias("tokens"))
     found = materialize(_categories(docs, "tokens", lex, "id"), "comment-categories")
     replies = materialize(
@@ -124,6 +125,35 @@ def lexicon_trends_job(spark: SparkSession, data_dir: str, file: str = DEFAULT_F
         (F.col("rate") / F.nullif("year_before", F.lit(0.0))).alias("ratio"))
 
 
+def comment_phrases_job(spark: SparkSession, data_dir: str, min_n: int = 5) -> DataFrame:
+    """The set phrases of all comments: word sequences that recur more often than chance."""
+    comments = _current_comments(spark, data_dir)
+    return phrases(materialize(comments.select(token_array(F.col("body"), "text").alias("tokens")), "comment-words"),
+                   "tokens", min_n)
+
+
+def community_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of communities with common authors, and how alike their authors are.
+
+    Authors with the same communities are counted together first, so that the many who
+    write in two or three places cost one row per combination.
+    """
+    comments = _current_comments(spark, data_dir, "author", "subreddit")
+    written = comments.where((F.col("author") != "[deleted]") & F.col("subreddit").isNotNull())
+    # An author has no more entries than there are communities.
+    groups = materialize(
+        written.groupBy("author").agg(F.array_sort(F.collect_set("subreddit")).alias("all")).groupBy("all").agg(
+            F.count(F.lit(1)).alias("n")), "community-groups")
+    sizes = groups.select(F.explode("all").alias("community"), "n").groupBy("community").agg(F.sum("n").alias("n"))
+    shared = (groups.select("n", "all", F.posexplode("all").alias("i", "community_a"))
+              .select("n", "community_a", F.explode(F.slice("all", F.col("i") + 2, F.size("all"))).alias("community_b"))
+              .groupBy("community_a", "community_b").agg(F.sum("n").alias("n_shared")))
+    return (shared.join(sizes.select(F.col("community").alias("community_a"), F.col("n").alias("n_a")), "community_a")
+            .join(sizes.select(F.col("community").alias("community_b"), F.col("n").alias("n_b")), "community_b")
+            .select("community_a", "community_b", "n_shared", "n_a", "n_b",
+                    (F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))).alias("similarity")))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _LATEST = f"""
@@ -193,3 +223,17 @@ rates AS (
 SELECT r.period, r.category, r.n, r.n_comments, r.rate, y.rate AS year_before, r.rate / nullif(y.rate, 0) AS ratio
 FROM rates r LEFT JOIN rates y ON y.category = r.category
   AND y.period = printf('%04d', CAST(substr(r.period, 1, 4) AS INTEGER) - 1) || substr(r.period, 5)"""
+
+COMMUNITY_OVERLAP_JOB_SQL = f"""
+WITH latest AS (
+  SELECT author, subreddit FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC NULLS LAST, file_name DESC,
+                                                          line_no DESC) AS pick
+    FROM ({text_sql.COMMENT_RECORDS_SQL}) records WHERE id IS NOT NULL) ranked
+  WHERE pick = 1
+), members AS (SELECT DISTINCT author, subreddit AS c FROM latest WHERE author <> '[deleted]' AND subreddit IS NOT NULL),
+sizes AS (SELECT c, count(*) AS n FROM members GROUP BY c)
+SELECT a.c AS community_a, b.c AS community_b, count(*) AS n_shared, any_value(x.n) AS n_a, any_value(y.n) AS n_b,
+       count(*) / (any_value(x.n) + any_value(y.n) - count(*)) AS similarity
+FROM members a JOIN members b ON a.author = b.author AND a.c < b.c JOIN sizes x ON x.c = a.c JOIN sizes y ON y.c = b.c
+GROUP BY a.c, b.c"""

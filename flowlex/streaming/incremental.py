@@ -29,7 +29,7 @@ from flowlex.session import materialize, run_dir
 from flowlex.sources import comments as src
 from flowlex.sources.tables import read_table
 from flowlex.sources.traces import parse_adus, with_roles
-from flowlex.streaming.sinks import compact, stored, summed_values
+from flowlex.streaming.sinks import compact, current, stored, summed
 
 TOTALS_SCHEMA = "host string, bytes_sent bigint, bytes_recv bigint"
 #: Steps between summaries of the host totals.
@@ -66,7 +66,7 @@ def fold_trace_files(spark: SparkSession, lines: DataFrame, table: str) -> DataF
     """
     applied, step = _applied(spark, table)
     fresh, files = _pending(lines, applied)
-    log = (f"{table}/totals", ["host"], ["bytes_sent", "bytes_recv"], TOTALS_SCHEMA)
+    log = (f"{table}/totals", TOTALS_SCHEMA, summed(["host"], ["bytes_sent", "bytes_recv"]))
     if not files.isEmpty():
         step += 1
         legs = traffic_legs(with_roles(parse_adus(fresh)))
@@ -75,8 +75,8 @@ def fold_trace_files(spark: SparkSession, lines: DataFrame, table: str) -> DataF
          .write.mode("overwrite").parquet(f"{table}/totals/batch={step}"))
         _commit(files, table, step)
         if step % SUMMARY_STEPS == 0:
-            compact(spark, *log, combine="sum")
-    return summed_values(spark, *log)
+            compact(spark, *log)
+    return current(spark, *log)
 
 
 def host_traffic_incremental_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -136,8 +136,8 @@ def upsert_dumps(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame
     if not files.isEmpty():
         incoming = latest_versions(src.comment_records(fresh))
         if step:
-            current = spark.read.schema(VERSIONS_SCHEMA).parquet(_version_path(table, step))
-            incoming = latest_versions(current.unionByName(incoming))
+            known = spark.read.schema(VERSIONS_SCHEMA).parquet(_version_path(table, step))
+            incoming = latest_versions(known.unionByName(incoming))
         step += 1
         incoming.write.mode("overwrite").parquet(_version_path(table, step))
         _commit(files, table, step)

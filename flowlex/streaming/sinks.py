@@ -8,9 +8,12 @@ of the highest batch for each key: an aggregation over the log, not a
 rewrite of the whole table per batch.
 
 Additive increments (batch-local partial counts) use the same layout; their
-current result is the sum over batches. After a run, :func:`compact` writes the
-current result as a snapshot of all batches so far, so reads cost the result
-size plus the batches since, not the whole history.
+current result is the sum over batches. :func:`compact` writes the current result as
+a snapshot of all batches so far, after a run or every few batches, so reads cost the
+result size plus the batches since, not the whole history.
+
+A log is described by its folder, its schema and a function that turns the rows of all
+batches, which carry their ``batch``, into the current result.
 """
 
 from __future__ import annotations
@@ -59,47 +62,55 @@ def _snapshots(table: str) -> str:
     return f"{table}.snapshots"
 
 
-def _latest_snapshot(spark: SparkSession, table: str, schema: str) -> tuple[int, DataFrame | None]:
+#: Batches between two snapshots of a log that is read in every batch.
+SUMMARY_BATCHES = 8
+
+
+def summed(keys: list[str], values: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Current result of increments: per key, the sum over all batches."""
+    return lambda log: log.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+
+def latest(keys: list[str], values: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Current result of updates: per key, the values of its latest batch."""
+    return lambda log: log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v")).select(
+        *keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def _latest_snapshot(spark: SparkSession, table: str, schema: str, before: int | None) -> tuple[int, DataFrame | None]:
     marks = stored(spark, _snapshots(table), f"{schema}, upto bigint")
+    if before is not None:
+        marks = marks.where(F.col("upto") < before)
     upto = marks.select(F.max("upto")).first()[0]
     if upto is None:
         return -1, None
     return upto, marks.where(F.col("upto") == upto).drop("upto")
 
 
-def _current(spark: SparkSession, table: str, keys: list[str], values: list[str], schema: str,
-             combine: str) -> DataFrame:
-    upto, snapshot = _latest_snapshot(spark, table, schema)
+def current(spark: SparkSession, table: str, schema: str, combine: Callable[[DataFrame], DataFrame],
+            before: int | None = None) -> DataFrame:
+    """The current result of a log, or what it was ahead of batch ``before``."""
+    upto, snapshot = _latest_snapshot(spark, table, schema, before)
     log = read_log(spark, table, schema).where(F.col("batch") > upto)
+    if before is not None:
+        log = log.where(F.col("batch") < before)
     if snapshot is not None:
         log = snapshot.withColumn("batch", F.lit(upto).cast("bigint")).unionByName(log)
-    if combine == "latest":
-        latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-        return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-    return log.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
-
-
-def latest_values(spark: SparkSession, table: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
-    """Current result of an update log: per key, the values of its latest batch."""
-    return _current(spark, table, keys, values, schema, "latest")
-
-
-def summed_values(spark: SparkSession, table: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
-    """Current result of an increment log: per key, the sum over all batches."""
-    return _current(spark, table, keys, values, schema, "sum")
+    return combine(log)
 
 
-def compact(spark: SparkSession, table: str, keys: list[str], values: list[str], schema: str,
-            combine: str = "latest") -> None:
-    """Write the current result as a snapshot covering every batch written so far.
+def compact(spark: SparkSession, table: str, schema: str, combine: Callable[[DataFrame], DataFrame],
+            before: int | None = None) -> None:
+    """Write the current result as a snapshot covering every batch, or those ahead of ``before``.
 
     Later reads start from the newest snapshot and only read batches after
     it. Batches are never deleted; writing a snapshot again for the same last
-    batch replaces it with the same rows.
+    batch replaces it with the same rows. A batch that is still running must not be covered,
+    since it may run again.
     """
-    last = read_log(spark, table, schema).select(F.max("batch")).first()[0]
-    upto, _ = _latest_snapshot(spark, table, schema)
+    log = read_log(spark, table, schema)
+    last = (log if before is None else log.where(F.col("batch") < before)).select(F.max("batch")).first()[0]
+    upto, _ = _latest_snapshot(spark, table, schema, before)
     if last is None or last <= upto:
         return
-    current = _current(spark, table, keys, values, schema, combine)
-    current.write.mode("overwrite").parquet(f"{_snapshots(table)}/upto={last}")
+    current(spark, table, schema, combine, before).write.mode("overwrite").parquet(f"{_snapshots(table)}/upto={last}")

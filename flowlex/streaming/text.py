@@ -20,7 +20,7 @@ from flowlex.session import materialize, run_dir
 from flowlex.sources import comments as src
 from flowlex.sources.lexicon import DEFAULT_FILE, load_lexicon
 from flowlex.sources.tables import LINES_SCHEMA, read_table, stream_table
-from flowlex.streaming.sinks import batch_writer, compact, latest_values, run_to_end, summed_values
+from flowlex.streaming.sinks import batch_writer, compact, current, latest, run_to_end, summed
 
 
 def stream_monthly_lexicon_report(spark: SparkSession, data_dir: str, file: str = DEFAULT_FILE,
@@ -42,9 +42,9 @@ def stream_monthly_lexicon_report(spark: SparkSession, data_dir: str, file: str
              .option("checkpointLocation", f"{work}/checkpoints/report")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    args = (f"{work}/increments", ["period", "key"], ["n"], "period string, key string, n bigint")
-    compact(spark, *args, combine="sum")
-    return summed_values(spark, *args).select("period", "key", "n")
+    log = (f"{work}/increments", "period string, key string, n bigint", summed(["period", "key"], ["n"]))
+    compact(spark, *log)
+    return current(spark, *log)
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str, work: str | None = None,
@@ -58,9 +58,9 @@ def stream_word_counts(spark: SparkSession, data_dir: str, work: str | None = No
              .option("checkpointLocation", f"{work}/checkpoints/words")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    args = (f"{work}/words", ["word"], ["n"], "word string, n bigint")
-    compact(spark, *args)
-    return latest_values(spark, *args)
+    log = (f"{work}/words", "word string, n bigint", latest(["word"], ["n"]))
+    compact(spark, *log)
+    return current(spark, *log)
 
 
 # ---------------------------------------------------------------- reference SQL (final results)

@@ -19,7 +19,7 @@ from flowlex.plans import traffic as traffic_sql
 from flowlex.session import materialize, run_dir
 from flowlex.sources.tables import LINES_SCHEMA, read_table, stream_table
 from flowlex.sources.traces import parse_adus, with_roles
-from flowlex.streaming.sinks import compact, read_log, run_to_end, summed_values
+from flowlex.streaming.sinks import SUMMARY_BATCHES, compact, current, run_to_end, summed
 
 
 def _lines(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
@@ -35,19 +35,20 @@ def _legs(flows: DataFrame) -> DataFrame:
                  F.col("bytes").alias("bytes_recv")))))
 
 
-def _scored_batches(lines: DataFrame, work: str, name: str, increments) -> None:
+def _scored_batches(lines: DataFrame, work: str, name: str, **tables) -> None:
     """Run ``lines`` to the end, parsing each micro-batch once.
 
-    Per batch id, the rejected lines go to ``quarantine/batch=<id>`` and the
-    batch's partial totals (``increments(parsed)``) to ``<name>/batch=<id>``;
-    a replayed batch overwrites its own folders, so nothing counts twice.
+    Per batch id, the rejected lines go to ``quarantine/batch=<id>`` and the batch's partial
+    totals, ``tables[t](parsed)``, to ``<t>/batch=<id>``; a replayed batch overwrites its own
+    folders, so nothing counts twice.
     """
 
     def score(batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(with_roles(parse_adus(batch, keep_line=True)), f"{name}-batch")
         (parsed.where(F.col("problem").isNotNull()).select("file_name", "line_no", "line", "problem")
          .write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_id}"))
-        increments(parsed).write.mode("overwrite").parquet(f"{work}/{name}/batch={batch_id}")
+        for table, increments in tables.items():
+            increments(parsed).write.mode("overwrite").parquet(f"{work}/{table}/batch={batch_id}")
 
     query = (lines.writeStream.foreachBatch(score)
              .option("checkpointLocation", f"{work}/checkpoints/{name}")
@@ -55,6 +56,13 @@ def _scored_batches(lines: DataFrame, work: str, name: str, increments) -> None:
     run_to_end(query)
 
 
+TOTALS = ["bytes_sent", "bytes_recv"]
+
+
+def _summed_legs(*keys: str):
+    return lambda parsed: _legs(parsed).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in TOTALS])
+
+
 def stream_host_traffic(spark: SparkSession, data_dir: str, work: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running bytes sent and received per host; bad lines go to quarantine as they arrive.
@@ -68,34 +76,37 @@ def stream_host_traffic(spark: SparkSession, data_dir: str, work: str | None = N
         return _legs(parsed).groupBy("host").agg(F.sum("bytes_sent").alias("bytes_sent"),
                                                  F.sum("bytes_recv").alias("bytes_recv"))
 
-    _scored_batches(_lines(spark, data_dir, max_files_per_trigger), work, "host_traffic", totals)
-    args = (f"{work}/host_traffic", ["host"], ["bytes_sent", "bytes_recv"],
-            "host string, bytes_sent bigint, bytes_recv bigint")
-    compact(spark, *args, combine="sum")
-    return summed_values(spark, *args)
+    _scored_batches(_lines(spark, data_dir, max_files_per_trigger), work, "host_traffic", host_traffic=totals)
+    log = (f"{work}/host_traffic", "host string, bytes_sent bigint, bytes_recv bigint",
+           summed(["host"], ["bytes_sent", "bytes_recv"]))
+    compact(spark, *log)
+    return current(spark, *log)
 
 
 def stream_host_traffic_by_file(spark: SparkSession, data_dir: str, work: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Running bytes sent and received per trace file and host, which also feed a table of totals per host.
 
-    A file's lines may arrive in any number of micro-batches. Each run ends by replacing
-    the totals per host, stored below ``work`` as ``host_totals``, with those of all files.
+    A file's lines may arrive in any number of micro-batches. Each adds its sums to both
+    tables; :func:`stored_host_totals` reads the second.
     """
     work = work or run_dir(spark, "stream_host_traffic_by_file")
+    _scored_batches(_lines(spark, data_dir, max_files_per_trigger), work, "file_traffic",
+                    file_traffic=_summed_legs("file_name", "host"), host_totals=_summed_legs("host"))
+    log = (f"{work}/file_traffic", "file_name string, host string, bytes_sent bigint, bytes_recv bigint",
+           summed(["file_name", "host"], TOTALS))
+    compact(spark, *log)
+    compact(spark, *_host_totals(work))
+    return current(spark, *log)
+
+
+def _host_totals(work: str) -> tuple:
+    return f"{work}/host_totals", "host string, bytes_sent bigint, bytes_recv bigint", summed(["host"], TOTALS)
 
-    def by_file(parsed: DataFrame) -> DataFrame:
-        return _legs(parsed).groupBy("file_name", "host").agg(F.sum("bytes_sent").alias("bytes_sent"),
-                                                              F.sum("bytes_recv").alias("bytes_recv"))
 
-    _scored_batches(_lines(spark, data_dir, max_files_per_trigger), work, "file_traffic", by_file)
-    args = (f"{work}/file_traffic", ["file_name", "host"], ["bytes_sent", "bytes_recv"],
-            "file_name string, host string, bytes_sent bigint, bytes_recv bigint")
-    compact(spark, *args, combine="sum")
-    result = summed_values(spark, *args)
-    (result.groupBy("host").agg(F.sum("bytes_sent").alias("bytes_sent"), F.sum("bytes_recv").alias("bytes_recv"))
-     .write.mode("overwrite").parquet(f"{work}/host_totals"))
-    return result
+def stored_host_totals(spark: SparkSession, work: str) -> DataFrame:
+    """The totals per host that :func:`stream_host_traffic_by_file` keeps below ``work``; readable at any time."""
+    return current(spark, *_host_totals(work))
 
 
 def stream_watchlist_alerts(spark: SparkSession, data_dir: str, work: str | None = None,
@@ -103,13 +114,16 @@ def stream_watchlist_alerts(spark: SparkSession, data_dir: str, work: str | None
     """Sightings of watched hosts per pattern, with one alert at each first sighting.
 
     Every micro-batch stores its sightings, and under ``alerts`` the pairs of pattern
-    and host that no earlier batch has seen. A replayed batch replaces its own rows.
+    and host that have had no alert yet. A replayed batch replaces its own rows.
     """
     work = work or run_dir(spark, "stream_watchlist_alerts")
     patterns = read_table(spark, data_dir, "watch_patterns")
-    schema = "pattern_id bigint, host string, n_lines bigint, first_seen timestamp, last_seen timestamp"
-    sums = [F.sum("n_lines").alias("n_lines"), F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen")]
+    pair = ["pattern_id", "host"]
+    sightings_log = (
+        f"{work}/sightings", "pattern_id bigint, host string, n_lines bigint, first_seen timestamp, last_seen timestamp",
+        lambda log: log.groupBy(*pair).agg(F.sum("n_lines").alias("n_lines"), F.min("first_seen").alias("first_seen"),
+                                           F.max("last_seen").alias("last_seen")))
+    alerts = (f"{work}/alerts", "pattern_id bigint, host string", lambda log: log.select(*pair))
 
     def watch(batch: DataFrame, batch_id: int) -> None:
         flows = with_roles(parse_adus(batch)).where(F.col("problem").isNull())
@@ -121,15 +135,18 @@ def stream_watchlist_alerts(spark: SparkSession, data_dir: str, work: str | None
         sightings = materialize(hits.withColumnRenamed("id", "pattern_id").join(hosts, "host").select(
             F.col("pattern_id").cast("bigint").alias("pattern_id"), "host", "n_lines", "first_seen", "last_seen"),
             "sightings")
-        known = read_log(batch.sparkSession, f"{work}/sightings", schema).where(F.col("batch") < batch_id)
-        (sightings.join(known, ["pattern_id", "host"], "left_anti")
+        known = current(batch.sparkSession, *alerts, before=batch_id)
+        (sightings.select(*pair).join(known, pair, "left_anti")
          .write.mode("overwrite").parquet(f"{work}/alerts/batch={batch_id}"))
         sightings.write.mode("overwrite").parquet(f"{work}/sightings/batch={batch_id}")
+        if batch_id % SUMMARY_BATCHES == 0:
+            compact(batch.sparkSession, *alerts, before=batch_id)
 
     query = (_lines(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(watch)
              .option("checkpointLocation", f"{work}/checkpoints/watch").trigger(availableNow=True).start())
     run_to_end(query)
-    return read_log(spark, f"{work}/sightings", schema).groupBy("pattern_id", "host").agg(*sums)
+    compact(spark, *sightings_log)
+    return current(spark, *sightings_log)
 
 
 def stream_adu_problem_counts(spark: SparkSession, data_dir: str, work: str | None = None,
@@ -140,10 +157,11 @@ def stream_adu_problem_counts(spark: SparkSession, data_dir: str, work: str | No
     def counts(parsed: DataFrame) -> DataFrame:
         return parsed.where(F.col("problem").isNotNull()).groupBy("problem").agg(F.count(F.lit(1)).alias("n"))
 
-    _scored_batches(_lines(spark, data_dir, max_files_per_trigger), work, "problem_counts", counts)
-    args = (f"{work}/problem_counts", ["problem"], ["n"], "problem string, n bigint")
-    compact(spark, *args, combine="sum")
-    return summed_values(spark, *args)
+    _scored_batches(_lines(spark, data_dir, max_files_per_trigger), work, "problem_counts", problem_counts=counts)
+    log = (f"{work}/problem_counts", "problem string, n bigint",
+           summed(["problem"], ["n"]))
+    compact(spark, *log)
+    return current(spark, *log)
 
 
 def stream_hourly_host_bytes(spark: SparkSession, data_dir: str, work: str | None = None,
@@ -159,11 +177,11 @@ def stream_hourly_host_bytes(spark: SparkSession, data_dir: str, work: str | Non
         return (_legs(parsed.where(F.col("ts").isNotNull())).groupBy(hour, "host")
                 .agg(F.sum("bytes_sent").alias("bytes_sent"), F.sum("bytes_recv").alias("bytes_recv")))
 
-    _scored_batches(_lines(spark, data_dir, max_files_per_trigger), work, "hourly", hourly)
-    args = (f"{work}/hourly", ["window_start", "host"], ["bytes_sent", "bytes_recv"],
-            "window_start timestamp, host string, bytes_sent bigint, bytes_recv bigint")
-    compact(spark, *args, combine="sum")
-    return summed_values(spark, *args)
+    _scored_batches(_lines(spark, data_dir, max_files_per_trigger), work, "hourly", hourly=hourly)
+    log = (f"{work}/hourly", "window_start timestamp, host string, bytes_sent bigint, bytes_recv bigint",
+           summed(["window_start", "host"], ["bytes_sent", "bytes_recv"]))
+    compact(spark, *log)
+    return current(spark, *log)
 
 
 def stream_windowed_bytes_with_watermark(spark: SparkSession, data_dir: str, work: str | None = None,

@@ -10,12 +10,12 @@ import pandas as pd
 import pytest
 
 from flowlex.plans import console, conversations, discussion, hosts, jobs, text, traffic
-from flowlex.streaming import incremental
+from flowlex.streaming import incremental, replies, silence
 from flowlex.streaming import text as text_streams
 from flowlex.streaming import traffic as traffic_streams
 
 CASES = [(module, name[:-4].lower()) for module in (traffic, text, discussion, conversations, hosts, jobs, console, incremental,
-                                           text_streams, traffic_streams)
+                                           text_streams, traffic_streams, silence, replies)
          for name in dir(module)
          if name.endswith("_SQL") and not name.startswith("_") and hasattr(module, name[:-4].lower())]
 

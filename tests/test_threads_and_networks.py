@@ -89,5 +89,5 @@ def test_alerts_are_raised_once_across_batches_and_runs(spark, tmp_path):
 def test_file_totals_feed_host_totals(spark, sf0001, tmp_path):
     by_file = streams.stream_host_traffic_by_file(spark, sf0001, str(tmp_path))
     sums = by_file.groupBy("host").agg(F.sum("bytes_sent"), F.sum("bytes_recv"))
-    stored = spark.read.parquet(f"{tmp_path}/host_totals")
+    stored = streams.stored_host_totals(spark, str(tmp_path))
     assert stored.count() > 0 and sorted(map(tuple, sums.collect())) == sorted(map(tuple, stored.collect()))
