@@ -30,7 +30,7 @@ def answers(flows: DataFrame) -> DataFrame:
 
     The answer is the pair's next later record the other way; one may answer several. ``wait`` is null without one.
     """
-    records = sliced(_between_pairs(flows).where("host_a <> host_b").select(*PAIR, "us", "by_a"), PAIR, "us", "pair-records")
+    records = sliced(_between_pairs(flows).drop("bytes"), PAIR, "us", "pair-records").where("host_a <> host_b")
 
     def first(by_a: bool) -> F.Column:
         return F.min(F.when(F.col("by_a") == by_a, F.col("us")))

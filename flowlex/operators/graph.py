@@ -130,9 +130,9 @@ def clustering(adus: DataFrame) -> DataFrame:
 
 
 DAMPING = 0.85
-#: Greatest relative change of a rank in the last step; what is left to come is under six times as much.
-TOLERANCE = 5e-5
-#: Steps between stored ranks.
+#: Greatest relative change of a rank in the last round; what is left to come is about as much again.
+TOLERANCE = 3e-4
+#: Steps per round, after which ranks are stored.
 STEPS = 4
 
 
@@ -141,6 +141,8 @@ def importance(flows: DataFrame) -> DataFrame:
 
     A host that sends others nothing passes its rank on to all hosts alike. That only scales
     all ranks, so it is left out of the steps and made good by dividing by the sum at the end.
+    Between clients and servers ranks swing to and fro, so each round ends with the mean of
+    its last two steps. Ranks start at the mean that steps lead to in a closed group.
     """
     clean = flows.where(F.col("problem").isNull())
     sums = materialize(clean.groupBy("sender", "receiver").agg(F.sum("bytes").alias("bytes")), "host-bytes")
@@ -149,13 +151,14 @@ def importance(flows: DataFrame) -> DataFrame:
     shares = materialize(links.join(sent, "sender").select(
         "sender", F.col("receiver").alias("_to"), (F.col("bytes") / F.col("sent")).alias("share")), "host-shares")
     ranks = materialize(sums.select(F.explode(F.array("sender", "receiver")).alias("host")).distinct()
-                        .select("host", F.lit(1.0).alias("rank"), F.lit(0.0).alias("before")), "host-ranks")
+                        .select("host", F.lit(1 / (1 - DAMPING)).alias("rank"), F.lit(0.0).alias("before")), "host-ranks")
     while (ranks.agg(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank"))).first()[0] or 0) > TOLERANCE:
+        ranks = ranks.select("host", "rank", F.col("rank").alias("last"), F.col("rank").alias("before"))
         for _ in range(STEPS):
             got = shares.join(ranks.select(F.col("host").alias("sender"), "rank"), "sender").groupBy("_to").agg(
                 F.sum(F.col("share") * F.col("rank")).alias("_got"))
             ranks = ranks.join(got, F.col("host") == F.col("_to"), "left").select(
-                "host", (1 + DAMPING * F.coalesce("_got", F.lit(0.0))).alias("rank"), F.col("rank").alias("before"))
-        ranks = materialize(ranks, "host-ranks")
+                "host", (1 + DAMPING * F.coalesce("_got", F.lit(0.0))).alias("rank"), F.col("rank").alias("last"), "before")
+        ranks = materialize(ranks.select("host", ((F.col("rank") + F.col("last")) / 2).alias("rank"), "before"), "host-ranks")
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select("host", (F.col("rank") / F.lit(total).cast("double")).alias("rank"))
