@@ -1,8 +1,11 @@
 """Packing, preference formatting and the pipeline as a whole."""
 
+import math
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
+
 from flowlex.llm import packing, preferences
 
 
@@ -35,6 +38,42 @@ def test_best_fit_takes_the_tightest_room():
     assert (sequences, positions, capacities) == ([0, 1, 1, 0], [0, 0, 700, 900], [1000, 1000])
 
 
+def _least_cost(lengths, capacities):
+    """The cheapest of all ways to group the pieces."""
+    def groups(rest):
+        if not rest:
+            yield []
+            return
+        for others in groups(rest[1:]):
+            yield [[rest[0]], *others]
+            for i, group in enumerate(others):
+                yield [*others[:i], [rest[0], *group], *others[i + 1:]]
+
+    def cost(way):
+        sizes = [min((c for c in capacities if c >= sum(g)), default=None) for g in way]
+        return math.inf if None in sizes else sum(map(packing.sequence_cost, sizes))
+    return min(map(cost, groups(lengths)))
+
+
+def test_packing_comes_close_to_the_least_cost():
+    rng, ratios = random.Random(8), []
+    for _ in range(60):
+        lengths = sorted((int(rng.choice([1, 1, 4]) * rng.randrange(100, 2000)) for _ in range(7)), reverse=True)
+        _, _, sizes = packing.best_fit(lengths)
+        ratios.append(sum(map(packing.sequence_cost, sizes)) / _least_cost(lengths, packing.CAPACITIES))
+    assert max(ratios) < 1.35 and sum(ratios) / len(ratios) < 1.06
+
+
+def test_several_lengths_cost_less_than_the_longest_alone(sf001):
+    lengths = pq.read_table(f"{sf001}/documents.parquet", columns=["text"])["text"].to_pylist()
+    lengths = sorted((n for t in lengths for n in [min(len((t or "").encode()) + 1, 8192)]), reverse=True)
+    sizes = packing.best_fit(lengths)[2]
+    alone = packing.best_fit(lengths, [8192])[2]
+    assert len(set(sizes)) == 4
+    assert sum(map(packing.sequence_cost, sizes)) < 0.95 * sum(map(packing.sequence_cost, alone))
+    assert sum(lengths) > 0.9 * sum(sizes)
+
+
 def test_packing_of_empty_documents_only(spark):
     assert packing.best_fit([8192, 0]) == ([0, 1], [0, 0], [8192, 1024])
     packed = packing.pack(spark.createDataFrame([(1, 0), (2, None)], "doc_id bigint, n_tokens bigint")).collect()
