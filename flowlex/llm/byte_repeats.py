@@ -35,6 +35,8 @@ FLUSH_BYTES = 24 << 20
 #: Different contexts from which on a gram is crowded, as estimated from one block of text in SHARE.
 CROWD = 20_000
 SHARE = 16
+#: Bits of the filter that holds crowded grams.
+SLOTS = 1 << 22
 BLOCK = 1 << 16
 RANGE = "doc_id bigint, start bigint, end bigint"
 
@@ -92,7 +94,10 @@ def _repeated(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _crowded(texts: DataFrame) -> np.ndarray:
-    """Grams with more different contexts than should meet in one task, in order."""
+    """A filter of the grams with more different contexts than should meet in one task.
+
+    It has a fixed size. A gram that it takes for crowded by mistake only costs more entries.
+    """
     share = SHARE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,13 +114,16 @@ def _crowded(texts: DataFrame) -> np.ndarray:
                     yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["gram", "context"])
 
     counts = texts.select("text").mapInArrow(run, "gram bigint, context bigint").distinct().groupBy("gram").count()
-    grams = counts.where(F.col("count") > CROWD // SHARE).select("gram").toArrow().column("gram").to_numpy()
-    return np.sort(grams.astype(np.int64).view(np.uint64))
+    slot = F.pmod(F.col("gram"), F.lit(SLOTS)).alias("slot")
+    taken = counts.where(F.col("count") > CROWD // SHARE).select(slot).distinct().toArrow().column("slot").to_numpy()
+    crowded = np.zeros(SLOTS, bool)
+    crowded[taken] = True
+    return np.packbits(crowded)
 
 
-def _among(gram: int, ordered: np.ndarray) -> bool:
-    at = int(np.searchsorted(ordered, np.uint64(gram)))
-    return at < len(ordered) and int(ordered[at]) == gram
+def _among(gram: int, crowded: np.ndarray) -> bool:
+    slot = gram % SLOTS
+    return bool(crowded[slot >> 3] >> (7 - (slot & 7)) & 1)
 
 
 def _crowded_windows(crowded: np.ndarray):
@@ -266,7 +274,7 @@ def repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     crowded = _crowded(texts)
     contexts = near.mapInArrow(_send_contexts(buckets, crowded), "bucket bigint, n bigint, head binary, body binary")
     ranges = exchange.meet(contexts).mapInArrow(_compare, RANGE)
-    if len(crowded):  # one entry per byte, so more and smaller buckets
+    if crowded.any():  # one entry per byte, so more and smaller buckets
         windows = exchange.marked_places(near, _crowded_windows(crowded), _repeated, 4 * buckets)
         ranges = ranges.union(windows.mapInArrow(_ranges_of_windows, RANGE))
     marks = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))

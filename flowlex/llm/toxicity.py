@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +29,6 @@ from flowlex.session import materialize
 
 #: Labelled texts used for learning, at most: those with the smallest hash of their id.
 MAX_TOXIC, MAX_CLEAN = 4_000, 8_000
-MAX_TERMS = 20_000
 MIN_TERM, MAX_TERM = 4, 16
 #: Terms of this length or more may be misspelled by one edit.
 MIN_FUZZY = 5
@@ -190,8 +189,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
                   toxic: str = "toxic") -> LexiconAutomaton:
     """Learn the lexicon from labelled rows (``toxic`` 1 or 0; others are ignored).
 
-    At most MAX_TOXIC toxic and MAX_CLEAN clean rows are used. Near copies of a text
-    count once, or words that only they share would pass for a class's. Without toxic rows the lexicon is empty and every score is 0.
+    At most MAX_TOXIC toxic and MAX_CLEAN clean rows are used, which also bounds the lexicon. Near copies of a text
+    count once, or words that only they share would pass for a class's. Without toxic rows
+    the lexicon is empty and every score is 0.
     """
     def some(label: int, n: int) -> DataFrame:
         return (labels.where((F.col(toxic) == label) & F.col(doc_id).isNotNull())
@@ -213,14 +213,16 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     counts = _text_counts(sample, lambda: _beginnings)
     found = {r.key: (r.toxic, r.clean) for r in counts.where(
         (F.col("toxic") * surprise >= MIN_EVIDENCE) & (F.col("clean") <= 0.01 * F.col("toxic")))
-        .orderBy(F.desc("toxic"), "key").limit(MAX_TERMS).collect()}
+        .orderBy(F.desc("toxic"), "key").collect()}
+    longer_by = defaultdict(list)
+    for key in found:
+        longer_by[key[:-1]].append(key)
     terms = {}
     for term in sorted(found, key=len):
         if term[-1] == " " or any(term[:n] in found for n in range(MIN_TERM, len(term))):
             continue  # a shorter beginning already says as much
         support = found[term]
-        while longer := [k for k in found if len(k) == len(term) + 1 and k.startswith(term) and k[-1] != " "
-                         and found[k][0] >= 0.95 * support[0]]:
+        while longer := [k for k in longer_by[term] if k[-1] != " " and found[k][0] >= 0.95 * support[0]]:
             term = longer[0]
         in_toxic, in_clean = (support[0] + 0.1) / (n_toxic + 0.2), (support[1] + 0.1) / (n_clean + 0.2)
         whole = found.get(f"{term} ", (0, 0))[0] >= 0.5 * support[0]
@@ -230,7 +232,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     def near_misses():
         return lambda value: {w for w in set(WORD.findall((value or "").lower())) if (lexicon.match(w) or "  ")[1] is True}
 
-    seen = _text_counts(sample, near_misses).where("clean > 0").orderBy(F.desc("clean"), "key").limit(MAX_TERMS)
+    seen = _text_counts(sample, near_misses).where("clean > 0")
     innocent = [r.key for r in seen.collect()]
     # A term that many clean words resemble says nothing when misspelled.
     for term, n in Counter(lexicon.match(word)[0] for word in innocent).items():
