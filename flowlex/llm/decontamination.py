@@ -5,18 +5,22 @@ streams through it: after each word the automaton knows the longest run of words
 ending there, that occurs in some item. A run of ``window`` words or more is
 contamination; items shorter than a window count when they occur whole.
 
-Texts are read once, without a shuffle. Items are broadcast in automata of at most
-``MAX_ITEM_WORDS`` words; a larger benchmark takes several passes over the texts, with
-one automaton in memory at a time.
+Texts are read once, without a shuffle. Items are broadcast in packed automata of at
+most ``MAX_ITEM_WORDS`` words; a task opens one at a time for each batch of texts. Only
+a benchmark of more than ``MAX_AUTOMATA`` of them takes another pass over the texts.
 
 Words are the runs of ``[0-9a-z]`` and non-ASCII characters after lower-casing A-Z.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -29,6 +33,7 @@ from flowlex.session import materialize
 
 WINDOW = 10
 MAX_ITEM_WORDS = 200_000
+MAX_AUTOMATA = 16
 MAX_COVERAGE = 0.5
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 #: Lower-cases A-Z and turns every ASCII character that no word holds into a space.
@@ -145,44 +150,54 @@ class ItemAutomaton:
         return spans, items
 
 
-def _merged(spans: list[list[int]]) -> list[list[int]]:
-    merged: list[list[int]] = []
+def _merged(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
+    merged: list[dict[str, int]] = []
     for start, end in sorted(spans):
-        if merged and merged[-1][1] >= start:
-            merged[-1][1] = max(merged[-1][1], end)
+        if merged and merged[-1]["end"] >= start:
+            merged[-1]["end"] = max(merged[-1]["end"], end)
         else:
-            merged.append([start, end])
+            merged.append({"start": start, "end": end})
     return merged
 
 
-def _automata(items: DataFrame, item_id: str, text: str, window: int, limit: int) -> Iterator[ItemAutomaton]:
-    """One automaton for each ``limit`` words of items; the driver holds one at a time."""
+def _automata(items: DataFrame, item_id: str, text: str, window: int, limit: int) -> Iterator[bytes]:
+    """One packed automaton for each ``limit`` words of items; the driver holds one open at a time."""
+    def pack(shard: list[tuple[str | None, list[bytes]]]) -> bytes:
+        return zlib.compress(pickle.dumps(ItemAutomaton(shard, window)), 1)
+
     shard, size = [], 0
     for name, body in items.select(F.col(item_id).cast("string"), F.col(text).cast("binary")).toLocalIterator():
         found = words(bytes(body) if body is not None else None)
         if shard and size + len(found) > limit:
-            yield ItemAutomaton(shard, window)
+            yield pack(shard)
             shard, size = [], 0
         shard.append((name, found))
         size += len(found)
-    yield ItemAutomaton(shard, window)
+    yield pack(shard)
+
 
+@lru_cache(maxsize=1)
+def _opened(packed: Broadcast) -> ItemAutomaton:
+    """A broadcast automaton; each Python worker keeps the last one it used."""
+    return pickle.loads(zlib.decompress(packed.value))
 
-def _find(shared: Broadcast):
-    """A column function that adds an automaton's findings to those of earlier ones."""
+
+def _find(automata: list[Broadcast]):
+    """A column function that adds the automata's findings to those of an earlier pass."""
     arrow_type = to_arrow_type(_parse_datatype_string(OVERLAP))
 
     @F.arrow_udf(OVERLAP)
     def overlap(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        found = []
-        for body, before in zip(texts, earlier, strict=True):
-            body, before = words(body.as_py()), before.as_py()
-            spans, names = shared.value.overlaps(body)
-            if before:
-                spans = _merged([*spans, *([s["start"], s["end"]] for s in before["spans"])])
-                names |= set(before["items"])
-            spans = [{"start": a, "end": b} for a, b in spans]
-            found.append({"n_words": len(body), "spans": spans, "items": sorted(n for n in names if n is not None)})
+        found = [before or {"n_words": 0, "spans": [], "items": []} for before in earlier.to_pylist()]
+        for packed in automata:
+            automaton = _opened(packed)
+            for row, text in zip(found, texts, strict=True):
+                body = words(text.as_py())
+                spans, names = automaton.overlaps(body)
+                row["n_words"] = len(body)
+                if spans:
+                    row["spans"] = _merged([*map(tuple, spans), *((s["start"], s["end"]) for s in row["spans"])])
+                    row["items"] = sorted(names.union(row["items"]) - {None})
         return pa.array(found, type=arrow_type)
 
     return overlap.asNondeterministic()
@@ -199,14 +214,14 @@ def with_overlap(docs: DataFrame, items: DataFrame, text: str = "text", item_id:
     """
     spark = docs.sparkSession
     docs = docs.withColumn(into, F.lit(None).cast(OVERLAP))
-    previous = None
-    for automaton in _automata(items, item_id, item_text, window, max_item_words):
-        if previous is not None:
+    previous: list[Broadcast] = []
+    for packed in batched(_automata(items, item_id, item_text, window, max_item_words), MAX_AUTOMATA):
+        if previous:
             docs = materialize(docs, "overlap")
-            previous.unpersist()
-        shared = previous = spark.sparkContext.broadcast(automaton)
-
-        docs = docs.withColumn(into, _find(shared)(F.col(text).cast("binary"), F.col(into)))
+            for automaton in previous:
+                automaton.unpersist()
+        previous = [spark.sparkContext.broadcast(automaton) for automaton in packed]
+        docs = docs.withColumn(into, _find(previous)(F.col(text).cast("binary"), F.col(into)))
     return docs
 
 

@@ -65,8 +65,9 @@ def _overlap(text):
     return len(words), sorted(hit), sorted(names)
 
 
-@pytest.mark.parametrize("limit", [decontamination.MAX_ITEM_WORDS, 5])
-def test_benchmark_overlap(spark, limit):
+@pytest.mark.parametrize(("limit", "automata"), [(decontamination.MAX_ITEM_WORDS, 1), (5, 16), (5, 2)])
+def test_benchmark_overlap(spark, monkeypatch, limit, automata):
+    monkeypatch.setattr(decontamination, "MAX_AUTOMATA", automata)
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id int, text string")
     items = spark.createDataFrame(ITEMS, "item_id string, text string")
     found = decontamination.with_overlap(docs, items, max_item_words=limit).collect()
