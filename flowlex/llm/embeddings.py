@@ -3,10 +3,13 @@
 Two unit vectors have a cosine of at least t exactly when they lie within
 ``eps = sqrt(2 - 2t)`` of each other. Vectors are projected on their leading
 principal axes and sorted by the grid cells of width ``eps`` they fall in. The sorted
-sequence is cut into blocks of bounded size. Pairs of blocks whose boxes on the axes
-are further apart than ``eps`` are dropped; the others are joined recursively, again
-skipping intervals that are provably too far apart, down to small ones that are
-compared in full.
+sequence is cut into blocks of bounded size. The length of what the axes leave out is one
+more coordinate. Pairs of blocks whose boxes are further apart than ``eps`` are dropped;
+the others are joined recursively, again skipping intervals that are provably too far
+apart, down to small ones that are compared in full.
+
+Runs of ``TILE_BLOCKS`` blocks meet in one task, so that a block travels once for all its
+partners there and not once for each.
 
 Only vectors with equal labels are compared. Equal vectors enter once with their
 count, and each pair of blocks returns a count and one connecting link per vector, not
@@ -33,6 +36,8 @@ AXES = 4
 AXES_SAMPLE = 4096
 BLOCK_ROWS = 1024
 LEAF_ROWS = 256
+#: Blocks that travel together. A task holds two such runs at a time.
+TILE_BLOCKS = 8
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -54,16 +59,22 @@ def _principal_axes(distinct: DataFrame) -> dict[int, np.ndarray]:
     return axes
 
 
+def _coordinates(units: np.ndarray, axes: dict[int, np.ndarray]) -> np.ndarray:
+    """Places on the axes, and the length of the rest. No two vectors are closer than their coordinates."""
+    size = units.shape[1]
+    on_axes = units @ axes[size].T if size in axes else units[:, :AXES]
+    rest = np.sqrt(np.maximum(0, 1 - np.square(on_axes).sum(axis=1, keepdims=True)))
+    return np.hstack([on_axes, rest])
+
+
 def _blocks(distinct: DataFrame, axes: dict[int, np.ndarray], eps: float) -> DataFrame:
     """Blocks of the grid-ordered sequence: their box on the axes, and their rows packed as bytes."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = []
             for vector in batch.column("vector").to_pylist():
-                unit = _unit(np.array([vector], np.float64))[0]
-                own = axes.get(len(vector))
-                on_axes = own @ unit if own is not None else unit[:AXES]
-                cells.append(np.floor(on_axes / eps).astype(np.int32).tolist())
+                at = _coordinates(_unit(np.array([vector], np.float64)), axes)[0]
+                cells.append(np.floor(at / eps).astype(np.int32).tolist())
             yield batch.append_column("cells", pa.array(cells, pa.list_(pa.int32())))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,11 +99,10 @@ def _blocks(distinct: DataFrame, axes: dict[int, np.ndarray], eps: float) -> Dat
 
 def _block(number: int, rows: list[dict], axes: dict[int, np.ndarray]) -> pa.RecordBatch:
     units = _unit(np.array([r["vector"] for r in rows], np.float64))
-    size = units.shape[1]
-    on_axes = units @ axes[size].T if size in axes else units[:, :AXES]
+    at = _coordinates(units, axes)
     return pa.RecordBatch.from_pylist([{
-        "block": number, "label": rows[0]["label"], "size": size,
-        "low": on_axes.min(axis=0).tolist(), "high": on_axes.max(axis=0).tolist(),
+        "block": number, "label": rows[0]["label"], "size": units.shape[1],
+        "low": at.min(axis=0).tolist(), "high": at.max(axis=0).tolist(),
         "ids": np.array([r["id"] for r in rows], np.int64).tobytes(),
         "copies": np.array([r["copies"] for r in rows], np.int64).tobytes(), "units": units.tobytes()}],
         pa.schema([("block", pa.int64()), ("label", pa.string()), ("size", pa.int32()),
@@ -111,9 +121,11 @@ def _close_blocks(blocks: DataFrame, eps: float) -> DataFrame:
                         F.explode(F.sequence(slab("low"), slab("high"))).alias("slab_a"))
     right = boxes.select(*(F.col(c).alias(f"{c}_b") for c in boxes.columns),
                          F.explode(F.sequence(slab("low") - 1, slab("high") + 1)).alias("slab_b"))
-    margin = eps * (1 + 1e-9)
-    near = F.expr(f"forall(arrays_zip(low_a, high_a, low_b, high_b), "
-                  f"x -> x.low_a <= x.high_b + {margin!r}D AND x.low_b <= x.high_a + {margin!r}D)")
+    gaps = F.zip_with(F.zip_with("low_a", "high_b", lambda low, high: low - high),
+                      F.zip_with("low_b", "high_a", lambda low, high: low - high),
+                      lambda above, below: F.greatest(above, below, F.lit(0.0)))
+    # The margin is for rounding, which the square root of the rest makes larger near 0.
+    near = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap) <= (eps + 1e-6) ** 2
     return left.join(right, (F.col("label_a") == F.col("label_b")) & (F.col("size_a") == F.col("size_b"))
                      & (F.col("slab_a") == F.col("slab_b")) & (F.col("block_a") <= F.col("block_b")) & near
                      ).select(F.col("block_a").alias("a"), F.col("block_b").alias("b")).distinct()
@@ -182,21 +194,21 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
     eps = float(np.sqrt(2 - 2 * threshold))
     blocks = materialize(_blocks(distinct, _principal_axes(distinct), eps), "vector-blocks")
-    payload = blocks.select("block", F.struct("ids", "copies", "units").alias("rows"))
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for one, other, left, right in zip(*batch.columns, strict=True):
-                for ids, partners, group in _join(_Side(**left.as_py()), _Side(**right.as_py()),
-                                                  one.as_py() == other.as_py(), threshold):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(x, pa.int64()) for x in (ids, partners, group)], ["id", "partners", "group"])
-
-    pairs = (_close_blocks(blocks, eps)
-             .join(payload.select(F.col("block").alias("a"), F.col("rows").alias("rows_a")), "a")
-             .join(payload.select(F.col("block").alias("b"), F.col("rows").alias("rows_b")), "b")
-             .select("a", "b", "rows_a", "rows_b"))
-    found = materialize(pairs.mapInArrow(join, "id bigint, partners bigint, group bigint"), "vector-links")
+    def join(tile: pa.Table) -> pa.Table:
+        sides = {row["block"]: (_Side(row["ids"], row["copies"], row["units"]), row["partners"])
+                 for row in tile.to_pylist()}
+        links = [found for one, (left, partners) in sides.items() for other in partners
+                 for found in _join(left, sides[other][0], one == other, threshold)]
+        columns = [np.concatenate(column) for column in zip(*links, strict=True)] or [np.array([], np.int64)] * 3
+        return pa.table(columns, ["id", "partners", "group"])
+
+    tiles = [F.expr(f"{side} div {TILE_BLOCKS}").alias(f"tile_{side}") for side in ("a", "b")]
+    needed = (_close_blocks(blocks, eps)
+              .select(*tiles, F.expr("inline(array(named_struct('block', a, 'partner', b), "
+                                     "named_struct('block', b, 'partner', cast(null as bigint))))"))
+              .groupBy("tile_a", "tile_b", "block").agg(F.collect_list("partner").alias("partners")))
+    met = needed.join(blocks.select("block", "ids", "copies", "units"), "block").groupBy("tile_a", "tile_b")
+    found = materialize(met.applyInArrow(join, "id bigint, partners bigint, group bigint"), "vector-links")
     partners = found.groupBy("id").agg(F.sum("partners").alias("partners"))
     groups = link_components(found, "id", "group")
     linked = (distinct.join(partners, "id", "left").join(groups, distinct.id == groups.node, "left")
