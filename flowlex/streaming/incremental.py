@@ -5,7 +5,7 @@ on what is new. Below the table's folder on the shared file system lie::
 
     applied/v=7/          the files that step 7 applied
     totals/batch=7/       host totals of those files, by file (the table adds up all steps)
-    versions/v=000007/    the comment versions after step 7
+    versions/batch=7/     the newest version of each comment in those files (the table takes the newest of all steps)
     hours/batch=7/        sketches of the hosts active in each hour of those files
 
 A step writes its data first and its list of files last; Spark's job commit makes
@@ -32,7 +32,7 @@ from flowlex.sources.traces import parse_adus, with_roles
 from flowlex.streaming.sinks import compact, current, stored, summed
 
 TOTALS_SCHEMA = "host string, bytes_sent bigint, bytes_recv bigint"
-#: Steps between summaries of the host totals.
+#: Steps between summaries of the host totals and of the comment versions.
 SUMMARY_STEPS = 8
 
 
@@ -54,10 +54,6 @@ def _commit(files: DataFrame, table: str, step: int) -> None:
     files.coalesce(1).write.mode("overwrite").parquet(f"{table}/applied/v={step}")
 
 
-def _version_path(table: str, v: int) -> str:
-    return f"{table}/versions/v={v:06d}"
-
-
 def fold_trace_files(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
     """Add the clean-row host totals of each trace file not yet applied to ``table``.
 
@@ -130,20 +126,22 @@ def latest_versions(records: DataFrame, more: Sequence[str] = ()) -> DataFrame:
 
 
 def upsert_dumps(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:
-    """Merge the comments of dumps not yet applied into ``table``, keyed by id."""
+    """Merge the comments of dumps not yet applied into ``table``, keyed by id.
+
+    A step appends the new dumps' comments only. Reading takes the newest version per
+    id, from a summary that is renewed every ``SUMMARY_STEPS`` steps. A version that is
+    stored twice changes nothing, so the table can be read whenever a run stopped.
+    """
     applied, step = _applied(spark, table)
     fresh, files = _pending(lines, applied)
+    log = (f"{table}/versions", VERSIONS_SCHEMA, latest_versions)
     if not files.isEmpty():
-        incoming = latest_versions(src.comment_records(fresh))
-        if step:
-            known = spark.read.schema(VERSIONS_SCHEMA).parquet(_version_path(table, step))
-            incoming = latest_versions(known.unionByName(incoming))
         step += 1
-        incoming.write.mode("overwrite").parquet(_version_path(table, step))
+        latest_versions(src.comment_records(fresh)).write.mode("overwrite").parquet(f"{table}/versions/batch={step}")
         _commit(files, table, step)
-    if not step:
-        return spark.createDataFrame([], VERSIONS_SCHEMA)
-    return spark.read.schema(VERSIONS_SCHEMA).parquet(_version_path(table, step))
+        if step % SUMMARY_STEPS == 0:
+            compact(spark, *log)
+    return current(spark, *log)
 
 
 def latest_comment_versions(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flowlex.operators import graph
 from flowlex.plans import text, traffic
+from flowlex.sources import comments
 from flowlex.sources.traces import parse_adus
 from conftest import lines_df
 from flowlex.streaming import incremental
@@ -120,6 +121,24 @@ def test_latest_versions_upsert_is_idempotent(spark, sf001, tmp_path):
     assert once.count() == records.select("id").distinct().count()
 
 
+def test_versions_of_each_step_hold_new_dumps_only(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "SUMMARY_STEPS", 2)
+    table = str(tmp_path / "versions")
+    lines = spark.read.parquet(f"{sf0001}/comment_lines.parquet")
+    lines = lines.withColumn("file_name", F.concat("file_name", F.lit("#"), (F.crc32("line") % 3).cast("string")))
+    for step in range(1, 4):
+        known = lines.where(F.substring_index("file_name", "#", -1).cast("int") < step)
+        if step == 3:
+            # A run that stopped ahead of its list of files left some of its data.
+            incremental.latest_versions(text.comment_records(spark, sf0001)).limit(3).withColumn(
+                "file_name", F.concat("file_name", F.lit("#2"))).write.parquet(f"{table}/versions/batch=3")
+        found = incremental.upsert_dumps(spark, known, table)
+        assert _same(found, incremental.latest_versions(comments.comment_records(known)))
+        stored = spark.read.parquet(f"{table}/versions/batch={step}").select("file_name").distinct().collect()
+        assert stored and all(r.file_name.endswith(f"#{step - 1}") for r in stored)
+    assert (tmp_path / "versions" / "versions.snapshots" / "upto=2").exists()
+
+
 def test_latest_version_order(spark):
     rows = [("a", "RC_1/p", 1, None, 1), ("a", "RC_1/p", 2, 5, 2), ("a", "RC_2/p", 1, 5, 3),
             ("b", "RC_1/p", 3, None, 4), ("b", "RC_1/p", 4, None, 5)]
