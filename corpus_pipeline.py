@@ -17,8 +17,7 @@ from flowlex.session import materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity score does not reject; null and empty texts stay."""
     lexicon = queries.toxicity_lexicon(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = docs.withColumn("_toxicity", toxicity.toxicity(F.col("text"), lexicon))
-    return scored.where(F.col("_toxicity") < toxicity.THRESHOLD).drop("_toxicity")
+    return docs.where(toxicity.toxicity(F.col("text"), lexicon) < toxicity.THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
