@@ -252,8 +252,10 @@ def remove_overlap(docs: DataFrame, items: DataFrame, text: str = "text",
     A text of which more than ``max_coverage`` of the words are contaminated goes as a
     whole. Clean texts, empty and null ones included, stay as they are.
     """
-    found = with_overlap(docs, items, text, into="_overlap", **options)
-    n_hit = F.aggregate("_overlap.spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
-    kept = found.where(n_hit <= max_coverage * F.col("_overlap.n_words"))
-    cleaned = F.when(F.size("_overlap.spans") > 0, without_words(F.col(text), F.col("_overlap.spans")))
-    return kept.withColumn(text, F.coalesce(cleaned, text)).drop("_overlap")
+    into = "_".join(["overlap", *docs.columns])  # longer than any column's name, so none of them is replaced
+    found = with_overlap(docs, items, text, into=into, **options)
+    spans = F.col(f"`{into}`.spans")
+    n_hit = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    kept = found.where(n_hit <= max_coverage * F.col(f"`{into}`.n_words"))
+    cleaned = F.when(F.size(spans) > 0, without_words(F.col(text), spans))
+    return kept.withColumn(text, F.coalesce(cleaned, text)).drop(into)

@@ -6,7 +6,8 @@ principal axes and sorted by the grid cells of width ``eps`` they fall in. The s
 sequence is cut into blocks of bounded size. The length of what the axes leave out is one
 more coordinate. Pairs of blocks whose boxes are further apart than ``eps`` are dropped;
 the others are joined recursively, again skipping intervals that are provably too far
-apart, down to small ones that are compared in full.
+apart, down to small ones that are compared in full: first in single precision and, where
+that leaves a link possible, in double precision.
 
 Runs of ``TILE_BLOCKS`` blocks meet in one task, so that a block travels once for all its
 partners there and not once for each.
@@ -136,6 +137,12 @@ class _Side:
         self.ids = np.frombuffer(ids, np.int64)
         self.copies = np.frombuffer(copies, np.int64)
         self.units = np.frombuffer(units, np.float64).reshape(len(self.ids), -1)
+        self.rough = self.units.astype(np.float32)
+
+
+def _rough_error(size: int) -> float:
+    """How far the product of two unit vectors in single precision can be from the true one."""
+    return (size + 4) * 2.0 ** -23
 
 
 def _join(a: _Side, b: _Side, same: bool, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -158,6 +165,8 @@ def _join(a: _Side, b: _Side, same: bool, threshold: float) -> Iterator[tuple[np
                 middle = (b0 + b1) // 2
                 waiting += [(a0, a1, b0, middle), (a0, a1, middle, b1)]
             continue
+        if not (a.rough[a0:a1] @ b.rough[b0:b1].T >= threshold - _rough_error(left.shape[1])).any():
+            continue
         linked = left @ right.T >= threshold
         if same:
             linked &= np.arange(a0, a1)[:, None] < np.arange(b0, b1)
@@ -182,16 +191,19 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding
 
     Vectors link when their labels are equal and not null and their cosine is at least
     ``threshold``. Null, empty and zero vectors and those with null or non-finite
-    components link with nothing, and neither do vectors of different lengths. Ids must
-    be unique and not null; ``kept`` marks the smallest id of each group.
+    components link with nothing, and neither do vectors of different lengths. ``kept``
+    marks the smallest id of each group. Rows that share an id are vectors of their own. A
+    row without an id links like any other, and is kept only if its whole group has no id.
     """
     rows = vectors.select(F.col(vec_id).cast("bigint").alias("vec_id"), F.col(label).cast("string").alias("label"),
                           F.col(embedding).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     comparable = F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
     valid = rows.where(comparable)
-    distinct = materialize(valid.groupBy("label", "vector").agg(
-        F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
+    named = materialize(valid.groupBy("label", "vector").agg(
+        F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
+        .withColumn("id", F.monotonically_increasing_id()), "vectors")
+    distinct = named.drop("vec_id")
     eps = float(np.sqrt(2 - 2 * threshold))
     blocks = materialize(_blocks(distinct, _principal_axes(distinct), eps), "vector-blocks")
     def join(tile: pa.Table) -> pa.Table:
@@ -210,12 +222,14 @@ def near_duplicate_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding
     met = needed.join(blocks.select("block", "ids", "copies", "units"), "block").groupBy("tile_a", "tile_b")
     found = materialize(met.applyInArrow(join, "id bigint, partners bigint, group bigint"), "vector-links")
     partners = found.groupBy("id").agg(F.sum("partners").alias("partners"))
-    groups = link_components(found, "id", "group")
-    linked = (distinct.join(partners, "id", "left").join(groups, distinct.id == groups.node, "left")
+    joined = link_components(found, "id", "group").withColumnRenamed("node", "id")
+    groups = joined.unionByName(joined.select(F.col("component").alias("id"), "component").distinct())
+    smallest = groups.join(named.select("id", "vec_id"), "id").groupBy("component").agg(F.min("vec_id").alias("smallest"))
+    linked = (named.join(partners, "id", "left").join(groups.join(smallest, "component"), "id", "left")
               .select("label", "vector", (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                      F.coalesce("component", "id").alias("component_id")))
+                      F.coalesce("smallest", "vec_id").alias("component_id")))
     keyed = rows.withColumn("label", F.when(comparable, F.col("label")))
     return (keyed.join(linked, ["label", "vector"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+            .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.col("component_id").isNull())))

@@ -38,11 +38,16 @@ def _learned(turns: Column) -> Column:
 
 
 def _conversations(turns: DataFrame, pair_id: str, side: str) -> DataFrame:
-    """One row per conversation, turns in order; a null role or text counts as empty."""
+    """One row per conversation, turns in order; a null role or text counts as empty.
+
+    ``alone`` numbers the turns without a pair id, each a conversation of its own.
+    """
     turn = F.struct(F.col("turn"), F.coalesce("role", F.lit("")).alias("role"),
                     F.coalesce("text", F.lit("")).alias("text"))
-    return (turns.groupBy(F.col(pair_id).alias("pair_id"))
-            .agg(F.transform(F.array_sort(F.collect_list(turn)),
+    alone = F.when(F.col(pair_id).isNull(), F.monotonically_increasing_id()).otherwise(0)
+    return (turns.select(F.col(pair_id).alias("pair_id"), alone.alias("alone"), turn.alias("said"))
+            .groupBy("pair_id", "alone")
+            .agg(F.transform(F.array_sort(F.collect_list("said")),
                              lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias(side)))
 
 
@@ -52,12 +57,13 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, pair_id: str = "p
     Both tables have the columns ``turn, role, text`` beside ``pair_id``. Turns are
     ordered by number, then role and text; repeated turns are kept. Conversations that
     agree to the end give empty completions. A pair with only one side has no common
-    turn: its prompt is empty and the missing side is an empty completion. Rows without
-    a pair id are one pair.
+    turn: its prompt is empty and the missing side is an empty completion. A turn
+    without a pair id belongs to no other: it is a pair with only one side.
     """
+    others = _conversations(rejected, pair_id, "r").withColumnsRenamed({"pair_id": "other_id", "alone": "other_alone"})
+    # Null ids meet nothing; the number spreads them over the tasks of the join.
     sides = _conversations(chosen, pair_id, "c").join(
-        _conversations(rejected, pair_id, "r").withColumnRenamed("pair_id", "other_id"),
-        F.col("pair_id").eqNullSafe(F.col("other_id")), "full")
+        others, (F.col("pair_id") == F.col("other_id")) & (F.col("alone") == F.col("other_alone")), "full")
     none = F.lit([]).cast("array<struct<role: string, text: string>>")
     sides = sides.select(F.coalesce("pair_id", "other_id").alias("pair_id"),
                          F.coalesce("c", none).alias("c"), F.coalesce("r", none).alias("r"))

@@ -180,6 +180,15 @@ def test_vector_groups(spark, monkeypatch):
     assert found == {i: (sum(i in link for link in links), groups[i], groups[i] == i) for i, _, _ in rows}
 
 
+def test_vectors_without_an_id_of_their_own(spark):
+    a, b, c = [1.0, 0.0], [1.0, 0.1], [0.0, 1.0]
+    rows = [(None, a), (5, b), (5, c), (7, c), (None, [-1.0, 0.0]), (None, [-1.0, 0.1]), (8, [0.0, -1.0]), (8, [0.0, -1.0])]
+    df = spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id bigint, embedding array<float>, label int")
+    found = sorted((tuple(r) for r in embeddings.near_duplicate_vectors(df).collect()), key=str)
+    assert found == sorted([(None, 1, 5, False), (5, 1, 5, True), (5, 1, 5, True), (7, 1, 5, False),
+                            (None, 1, None, True), (None, 1, None, True), (8, 1, 8, True), (8, 1, 8, True)], key=str)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert simhash.near_duplicate_groups(docs).count() == 0

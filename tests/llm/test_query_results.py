@@ -5,6 +5,7 @@ import re
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowlex.llm import queries
 from test_groups import _fingerprint, _repeated_bytes, _smallest_reachable, _texts
@@ -126,3 +127,28 @@ def test_empty_tables_give_no_rows(spark, tmp_dir):
                   queries.document_passages, queries.document_byte_repeats, queries.document_personal_data,
                   queries.packed_documents, queries.benchmark_search, queries.document_witnesses):
         assert query(spark, tmp_dir).collect() == [], query.__name__
+
+
+#: Names that the operators use for columns of their own.
+INNER = ("id", "node", "fp", "owner", "component", "component_id", "bucket", "spans", "marks", "numbered", "overlap",
+         "_overlap", "_toxicity", "_id", "_labelled", "sketch", "toxic", "n", "terms", "counts", "item", "rank", "score",
+         "tree", "place", "digest", "leaf", "witness", "subroot", "root", "steps", "row", "dealt", "piece", "word", "key")
+
+
+def test_extra_columns_change_nothing(spark, folder, texts, tmp_dir):
+    import corpus_pipeline
+
+    for name in ("documents", "benchmark", "labels"):
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        extra = {c: F.lit("extra") for c in INNER if c not in table.columns}
+        table.withColumns(extra).write.parquet(f"{tmp_dir}/{name}.parquet")
+    for query in (queries.document_toxicity, queries.benchmark_overlap, queries.document_groups,
+                  queries.document_passages, queries.document_byte_repeats, queries.document_personal_data,
+                  queries.benchmark_search, queries.document_witnesses):
+        plain, more = (sorted(map(tuple, query(spark, f).collect()), key=str) for f in (folder, tmp_dir))
+        assert plain and more == plain, query.__name__
+    docs = spark.read.parquet(f"{tmp_dir}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, tmp_dir)
+        assert kept.columns == docs.columns, name
+        assert kept.where("_overlap = 'extra' AND _toxicity = 'extra' AND fp = 'extra'").count() == kept.count() > 0

@@ -98,7 +98,18 @@ def test_preferences(spark):
     assert [one.rejected[s.start:s.end] for s in one.rejected_learned] == ["5<|im_end|>\n"]
     assert (found[2].n_prompt_turns, found[2].chosen, found[2].rejected) == (2, "", "")
     assert (found[3].prompt, found[3].rejected, found[3].rejected_learned) == ("", "", [])
-    assert found[None].n_prompt_turns == 1 and len(found) == 4
+
+
+
+def test_turns_without_a_pair_id_stand_alone(spark):
+    # Made-up turns.
+    schema = "pair_id bigint, turn bigint, role string, text string"
+    chosen = spark.createDataFrame([(None, 0, "user", "q"), (None, 1, "assistant", "a")], schema)
+    rejected = spark.createDataFrame([(None, 0, "user", "q")], schema)
+    found = preferences.format_preferences(chosen, rejected).collect()
+    question, answer = "<|im_start|>user\nq<|im_end|>\n", "<|im_start|>assistant\na<|im_end|>\n"
+    assert sorted((r.pair_id, r.prompt, r.chosen, r.rejected) for r in found) == sorted(
+        [(None, "", question, ""), (None, "", answer, ""), (None, "", "", question)], key=str)
 
 
 def test_pipeline(spark, sf0001):
