@@ -12,6 +12,7 @@ from conftest import lines_df
 from flowlex.operators import graph
 from flowlex.operators import traffic as ops
 from flowlex.plans import hosts
+from flowlex.session import materialize
 from flowlex.sources.traces import parse_adus, with_roles
 from flowlex.streaming import incremental
 
@@ -38,6 +39,23 @@ def test_importance_solves_the_equations(spark):
     assert np.abs(np.array([found[h] for h in order]) / exact - 1).max() < 1e-3
 
 
+def test_importance_deals_out_links_once(spark, monkeypatch):
+    plans = []
+
+    def store(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString().splitlines())
+        return materialize(df, name)
+
+    monkeypatch.setattr(graph, "materialize", store)
+    graph.importance(_flows(spark, [("a", "b", 3), ("b", "c", 2), ("c", "a", 1), ("a", "c", 1)]))
+    steps = [p for p in plans if any("CoGroups" in line for line in p)]
+    assert steps
+    for plan in steps:
+        begin = next(i for i, line in enumerate(plan) if "CoGroups" in line)
+        end = next(i for i, line in enumerate(plan) if i > begin and "InMemoryTableScan" in line)
+        assert not any("Exchange" in line or "Sort" in line for line in plan[begin:end])
+
+
 def test_clustering_of_a_hub_and_a_tight_group(spark):
     group = [("g1", "g2"), ("g2", "g3"), ("g3", "g1"), ("g1", "g4"), ("g4", "g2"), ("g3", "g4")]
     records = [*group, *[(b, a) for a, b in group], *[("hub", f"c{i}") for i in range(40)], ("hub", "g1"), ("me", "me")]
