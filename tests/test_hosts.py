@@ -3,9 +3,11 @@
 
 import itertools
 import random
+from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from conftest import lines_df
@@ -68,6 +70,26 @@ def test_clustering_of_a_hub_and_a_tight_group(spark):
         assert found[host] == (len(peers), n, n / pairs if pairs else None)
 
 
+def test_triangles_between_groups_and_in_batches(monkeypatch):
+    draw = random.Random(3)
+    links = {(a, b) for a, b in itertools.combinations(range(0, 300, 10), 2) if draw.random() < 0.5}
+    above = {a: [b for x, b in sorted(links) if x == a] for a, _ in links}
+    expected = Counter(x for a, b, c in itertools.combinations(range(0, 300, 10), 3)
+                       if {(a, b), (a, c), (b, c)} <= links for x in (a, b, c))
+
+    def lists(ids):
+        return pa.table({"id": pa.array(ids, pa.int64()), "above": pa.array([above[i] for i in ids], pa.list_(pa.int64()))})
+
+    for batch in (1, 50, 10_000):
+        monkeypatch.setattr(graph, "BATCH", batch)
+        found = Counter()
+        for low, high in itertools.product(range(3), repeat=2):
+            part = graph._triangles(lists([i for i in above if i // 10 % 3 == low]), lists([i for i in above if i // 10 % 3 == high]))
+            for corner in part.to_pylist():
+                found[corner["id"]] += corner["n"]
+        assert found == expected
+
+
 def test_heavy_networks_leave_out_what_is_listed(spark):
     rows = [("10.1.1.1", 50), ("10.1.1.2", 6), ("10.1.1.3", 6), ("10.1.2.1", 9), ("10.2.0.1", 9), ("odd", 9), ("10.3.3.3", 0),
             ("11.0.0.1", 11)]
