@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlex.operators.slices import earlier, exact_percentiles, inside, later, running_sums, sliced
+from flowlex.operators.slices import earlier, exact_percentiles, inside, later, running_sums, sliced, spread
 from flowlex.session import materialize
 
 #: Greatest pause within a conversation, in microseconds.
@@ -37,7 +37,7 @@ def answers(flows: DataFrame) -> DataFrame:
 
     # Newest first, so that a running minimum over later records needs one pass.
     after = inside(PAIR).orderBy(F.desc("us")).rangeBetween(Window.unboundedPreceding, -1)
-    in_slice = records.withColumns({"_a": first(True).over(after), "_b": first(False).over(after)})
+    in_slice = spread(records, ["slice", *PAIR]).withColumns({"_a": first(True).over(after), "_b": first(False).over(after)})
     beyond = records.groupBy("slice", *PAIR).agg(first(True).alias("_a"), first(False).alias("_b")).select(
         "slice", *PAIR, F.min("_a").over(later(PAIR)).alias("_later_a"), F.min("_b").over(later(PAIR)).alias("_later_b"))
     answer = F.when(F.col("by_a"), F.coalesce("_b", "_later_b")).otherwise(F.coalesce("_a", "_later_a"))
@@ -65,7 +65,7 @@ def conversations(flows: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     pause = F.col("us") - F.lag("us").over(own)
     begins = F.when(pause.isNull() | (pause > max_gap), F.col("us"))
     runs = materialize(
-        records.withColumn("_begins", begins).withColumn("start", F.max("_begins").over(
+        spread(records, ["slice", *PAIR]).withColumn("_begins", begins).withColumn("start", F.max("_begins").over(
             own.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .groupBy("slice", *PAIR, "start").agg(
             F.max("us").alias("end"), F.count(F.lit(1)).alias("n_records"),
@@ -79,7 +79,7 @@ def conversations(flows: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     openings = edges.withColumn("_continues", continues).withColumn("_begun", begun).withColumn(
         "_opening", F.max("_begun").over(earlier(PAIR))).where("_continues").select("slice", *PAIR, "start", "_opening")
     joined = runs.join(openings, ["slice", *PAIR, "start"], "left").withColumn("start", F.coalesce("_opening", "start"))
-    return joined.groupBy(*PAIR, "start").agg(
+    return spread(joined, [*PAIR, "start"], runs).groupBy(*PAIR, "start").agg(
         F.max("end").alias("end"), *[F.sum(c).alias(c) for c in ("n_records", "bytes_a", "bytes_b")]).select(
         *PAIR, F.timestamp_micros("start").alias("started_at"), F.timestamp_micros("end").alias("ended_at"),
         "n_records", "bytes_a", "bytes_b")
@@ -99,5 +99,7 @@ def peaks(talks: DataFrame) -> DataFrame:
                          "open-conversations")
     # What closes at a moment is still open then.
     best = F.max(F.struct((F.col("running") + F.col("closed")).alias("peak"), (-F.col("us")).alias("_us")))
-    return after.groupBy("host").agg(F.sum("opened").alias("n_conversations"), best.alias("_best")).select(
+    # Rows are sorted by slice and host already; sorting them by host alone would hold them a second time.
+    in_slices = after.groupBy("slice", "host").agg(F.sum("opened").alias("_n"), best.alias("_best"))
+    return in_slices.groupBy("host").agg(F.sum("_n").alias("n_conversations"), F.max("_best").alias("_best")).select(
         "host", "n_conversations", "_best.peak", F.timestamp_micros(-F.col("_best._us")).alias("peak_at"))

@@ -7,16 +7,33 @@ earlier or later slices comes from a small table with one row per slice and key.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowlex.session import materialize
 
+#: Rows that a slice, and a task that works on slices, holds on average at most.
+SLICE_ROWS = 1_000_000
+
+
+def _tasks(stored: DataFrame) -> list[int]:
+    """How many tasks to deal a large stored table out to; nothing for a small one, where the session decides."""
+    n = math.ceil(stored.count() / SLICE_ROWS)
+    return [max(n, stored.sparkSession.sparkContext.defaultParallelism)] if n > 1 else []
+
 
 def sliced(df: DataFrame, keys: list[str], order: str, name: str) -> DataFrame:
     """``df``, stored, with the number of each row's ``slice``; rows equal in keys and order share one."""
     stored = materialize(df, name)  # finding the cuts would compute it again
-    return materialize(stored.repartitionByRange(*keys, order).withColumn("slice", F.spark_partition_id()), name)
+    return materialize(stored.repartitionByRange(*_tasks(stored), *keys, order).withColumn("slice", F.spark_partition_id()), name)
+
+
+def spread(rows: DataFrame, by: list[str], stored: DataFrame | None = None) -> DataFrame:
+    """``rows`` dealt out by columns, to more tasks the more rows ``stored`` has (default: ``rows``, if stored)."""
+    tasks = _tasks(rows if stored is None else stored)
+    return rows.repartition(*tasks, *by) if tasks else rows
 
 
 def inside(keys: list[str]) -> WindowSpec:
@@ -35,13 +52,16 @@ def later(keys: list[str]) -> WindowSpec:
 
 
 def running_sums(df: DataFrame, keys: list[str], order: str, value: str, name: str, out: str = "running") -> DataFrame:
-    """``df`` plus the sum of ``value`` over the key's rows up to this one; ``order`` is unique within a key."""
+    """``df`` plus its ``slice`` and the sum of ``value`` over the key's rows up to this one.
+
+    ``order`` is unique within a key.
+    """
     rows = sliced(df, keys, order, name)
     before = rows.groupBy("slice", *keys).agg(F.sum(value).alias("_own")).select(
         "slice", *keys, F.coalesce(F.sum("_own").over(earlier(keys)), F.lit(0)).alias("_before"))
     own = F.sum(value).over(inside(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return rows.withColumn("_own", own).join(before, ["slice", *keys]).withColumn(
-        out, F.col("_own") + F.col("_before")).drop("_own", "_before", "slice")
+    return spread(rows, ["slice", *keys]).withColumn("_own", own).join(before, ["slice", *keys]).withColumn(
+        out, F.col("_own") + F.col("_before")).drop("_own", "_before")
 
 
 def exact_percentiles(df: DataFrame, key: str, value: str, percents: dict[str, int], name: str) -> DataFrame:
@@ -50,7 +70,7 @@ def exact_percentiles(df: DataFrame, key: str, value: str, percents: dict[str, i
     ``percents`` gives each percentage its column. Null values do not count; a key without others is not returned.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    running = materialize(running_sums(counts, [key], value, "_n", name), name)
+    running = materialize(running_sums(counts, [key], value, "_n", name).drop("slice"), name)
     totals = running.groupBy(key).agg(F.max("running").alias("n"))
     return running.join(totals, key).groupBy(key).agg(F.first("n").alias("n"), *[
         F.min(F.when(F.col("running") * 100 >= F.col("n") * percent, F.col(value))).alias(column)

@@ -7,6 +7,7 @@ import pytest
 
 from conftest import lines_df
 from flowlex.operators import conversations as ops
+from flowlex.operators import slices
 from flowlex.operators.slices import exact_percentiles, running_sums
 from flowlex.sources.traces import parse_adus, with_roles
 
@@ -104,3 +105,18 @@ def test_running_sums_and_percentiles_of_a_hot_key(spark):
     own = sorted(v for k, v in rows if k == "hot")
     hot = exact_percentiles(df, "key", "v", {"p1": 1, "p90": 90}, "test").where("key = 'hot'").first()
     assert hot[1:] == (900, own[8], own[809])
+
+
+def test_more_rows_make_more_slices(spark, monkeypatch):
+    monkeypatch.setattr(slices, "SLICE_ROWS", 50)
+    df = spark.createDataFrame([("hot" if i % 10 else f"k{i}", i) for i in range(1000)], "key string, v int")
+    found = running_sums(df, ["key"], "v", "v", "test").collect()
+    assert all(r.running == sum(i for i in range(r.v + 1) if i % 10) for r in found if r.key == "hot")
+    assert len({r.slice for r in found}) > 15
+
+
+def test_conversations_and_peaks_in_small_slices(trace, monkeypatch):
+    monkeypatch.setattr(slices, "SLICE_ROWS", 20)
+    test_conversations(trace)
+    test_peaks(trace)
+    test_response_times(trace)
