console_tar_ext_detail: records of a host are found by its two hosts, before validation

Symptom: listing one host's records took 754 CPU seconds per GB of trace, most of it in the scan that parses and filters lines.
Evidence: Spark writes the parsing of a line out for every column in the filter. With sender and receiver in it, one generated method had 18,347 bytes of code; the JVM compiles none over 8,000 and interpreted it for every line.
Fix: the filter compares host1 and host2, which are the sender and receiver of every clean record, and validates only the records that match.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 992 -> 224 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 83 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5174 -> 697 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 4.40 GB, longest task 127 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 958 -> 220 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 81 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -98,6 +98,16 @@ def host_record_counts(flows: DataFrame) -> DataFrame:
                                     F.sum("r").cast("bigint").alias("n_recv"))
 
 
+def _records_of(flows: DataFrame, host: str) -> DataFrame:
+    """Clean records with ``host`` at either end, found by host1 and host2.
+
+    A clean record's sender and receiver are its two hosts. Spark moves the filter down to the split
+    line and writes the parsing out for every column in it; with the roles, that code gets too long
+    for the JVM to compile. Most records fail the test on hosts, so it comes before validation.
+    """
+    return flows.where(((F.col("host1") == host) | (F.col("host2") == host)) & clean())
+
+
 def host_lookup(flows: DataFrame, host: str) -> DataFrame:
     """Both byte totals of one host as exactly one row; NULL for a role it never had.
 
@@ -119,8 +129,7 @@ def host_detail(flows: DataFrame, host: str, store: bool = True, order_by: str |
     aggregate of at most two rows, broadcast back. No window or collect over
     the host is used: a busy host may own a tenth of all records.
     """
-    mine = flows.where(clean() & ((F.col("sender") == host) | (F.col("receiver") == host)))
-    legs = mine.select(
+    legs = _records_of(flows, host).select(
         "file_name", "line_no",
         F.inline(F.array(
             F.struct(F.lit("sent").alias("role"), (F.col("sender") == host).alias("_hit"),

@@ -82,6 +82,42 @@ def test_lookup_and_detail(flows):
     assert detail == [("recv", 0, 4000), ("recv", 4000, 4000), ("sent", 100, 200), ("sent", 100, 200)]
 
 
+# Made up for the test: only the first three lines are clean records of 10.0.0.1.
+LINES_NAMING_A_HOST = [
+    "x x 10.0.0.1.1 > 10.0.0.1.2 7", "x x 10.0.0.9.1 < 10.0.0.1.2 5", "x x 10.0.0.1.1 > 10.0.0.9.2 3",
+    "x x 10.0.0.1.1 x 10.0.0.9.2 3", "x x 10.0.0.1.1 > 10.0.0.9.2 -3", "x x 10.0.0.1.1 > nowhere 3",
+    "x x 10.0.0.1.1 > 10.0.0.9.2", "x x 10.0.0.10.1 > 110.0.0.1.2 3", "x x 10.0.0.1.1", "", None]
+
+
+@pytest.fixture(scope="module")
+def naming(spark):
+    return with_roles(parse_adus(lines_df(spark, LINES_NAMING_A_HOST)))
+
+
+def longest_method(df):
+    """Bytes of the longest Java method that Spark generates for ``df``."""
+    spark, key = df.sparkSession, "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # else the code is generated only as the query runs
+    try:
+        code = df.select("*")._jdf.queryExecution().debug().codegenToSeq()
+        return max(code.apply(i)._3().maxMethodCodeSize() for i in range(code.size()))
+    finally:
+        spark.conf.set(key, before)
+
+
+# The JVM never compiles methods that are longer.
+COMPILED_BYTES = 8000
+
+
+def test_detail_of_clean_records_only(naming):
+    detail = ops.host_detail(naming, "10.0.0.1", store=False)
+    assert sorted((r.line_no, r.role, r.bytes, r.role_total) for r in detail.collect()) == [
+        (1, "recv", 7, 7), (1, "sent", 7, 15), (2, "sent", 5, 15), (3, "sent", 3, 15)]
+    assert ops.host_detail(naming, "10.0.0", store=False).collect() == []
+    assert longest_method(detail) < COMPILED_BYTES
+
+
 def test_overlap_exact_and_by_pattern(flows):
     totals = ops.host_traffic(flows)
     senders = ranking.top_k(totals, "bytes_sent", "host", 3, rank_col=None)
