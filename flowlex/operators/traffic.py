console_tar_lookup: the host is tested by the record's two hosts, before validation

Symptom: looking up one host's byte totals took 750 CPU seconds per GB of trace, nearly all in the one scan.
Evidence: the filter on sender and receiver repeated the parsing of a line many times over. The method generated for it had 16,406 bytes of code; the JVM compiles none over 8,000 and interpreted it for every line.
Fix: the filter compares host1 and host2, as for the host's detail, and validates only the records that match.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 890 -> 198 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 90 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5509 -> 698 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 3.94 GB, longest task 127 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 969 -> 230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 126 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -114,8 +114,7 @@ def host_lookup(flows: DataFrame, host: str) -> DataFrame:
     A global aggregate over the records that name the host: the filter runs
     before any shuffle and the result is a single row.
     """
-    mine = flows.where(clean() & ((F.col("sender") == host) | (F.col("receiver") == host)))
-    return mine.agg(
+    return _records_of(flows, host).agg(
         F.sum(F.when(F.col("sender") == host, F.col("bytes"))).alias("bytes_sent"),
         F.sum(F.when(F.col("receiver") == host, F.col("bytes"))).alias("bytes_recv"),
     ).select(F.lit(host).alias("host"), "bytes_sent", "bytes_recv")

@@ -118,6 +118,13 @@ def test_detail_of_clean_records_only(naming):
     assert longest_method(detail) < COMPILED_BYTES
 
 
+def test_lookup_of_clean_records_only(naming):
+    found = ops.host_lookup(naming, "10.0.0.1")
+    assert [tuple(r) for r in found.collect()] == [("10.0.0.1", 15, 7)]
+    assert [tuple(r) for r in ops.host_lookup(naming, "10.0.0").collect()] == [("10.0.0", None, None)]
+    assert longest_method(found) < COMPILED_BYTES
+
+
 def test_overlap_exact_and_by_pattern(flows):
     totals = ops.host_traffic(flows)
     senders = ranking.top_k(totals, "bytes_sent", "host", 3, rank_col=None)
