peak_conversations_job: records are summed per pair and stretch of time before they move

Symptom: the greatest number of open conversations per host took 1,437 CPU seconds per GB of trace and read 51.9 million rows for 2.6 million lines.
Evidence: records, and later the starts and ends of conversations, were each stored, sampled, sorted into a global order, stored again and then shuffled by key; parts of conversations were joined back to find where they began.
Fix: records of a pair within one stretch of the allowed pause always belong together, so they are summed first and pauses are looked for between the sums. Peaks are found per host and stretch of time, and only these go on to the running total.
Effect: at 1 GB of input CPU 1335 -> 1071 s, shuffle 7.85 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 2.56 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 503 -> 403 MB; at 6 GB of input CPU 6503 -> 5576 s, shuffle 47.73 -> 28.88 GB, spill 8.81 -> 7.63 GB, read 29.75 -> 18.53 GB, longest task 28 -> 40 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 1367 -> 1042 s, shuffle 7.85 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 2.56 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlex.operators.slices import earlier, exact_percentiles, inside, later, running_sums, sliced, spread
+from flowlex.operators.slices import earlier, even_width, exact_percentiles, inside, later, running_sums, sliced, spread
 from flowlex.session import materialize
 
 #: Greatest pause within a conversation, in microseconds.
@@ -57,29 +57,19 @@ def response_times(flows: DataFrame) -> DataFrame:
 def conversations(flows: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """One row per run of records between two hosts without a pause over ``max_gap`` microseconds.
 
-    Runs are found inside slices first. A slice's first run may continue the one before; only
-    the ends of slices are compared for that.
+    A pair's records within one stretch of ``max_gap`` always belong together. They are summed first,
+    before any shuffle, so a busy pair has one row per stretch when its pauses are looked for.
     """
-    records = sliced(_between_pairs(flows), PAIR, "us", "pair-records")
-    own = inside(PAIR).orderBy("us")
-    pause = F.col("us") - F.lag("us").over(own)
-    begins = F.when(pause.isNull() | (pause > max_gap), F.col("us"))
-    runs = materialize(
-        spread(records, ["slice", *PAIR]).withColumn("_begins", begins).withColumn("start", F.max("_begins").over(
-            own.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .groupBy("slice", *PAIR, "start").agg(
-            F.max("us").alias("end"), F.count(F.lit(1)).alias("n_records"),
-            F.sum(F.when(F.col("by_a"), F.col("bytes")).otherwise(0)).alias("bytes_a"),
-            F.sum(F.when(F.col("by_a"), 0).otherwise(F.col("bytes"))).alias("bytes_b")), "conversation-parts")
-    edges = runs.groupBy("slice", *PAIR).agg(F.min("start").alias("start"), F.max("start").alias("_last"),
-                                             F.max("end").alias("_end"))
-    continues = F.coalesce(F.col("start") - F.max("_end").over(earlier(PAIR)) <= max_gap, F.lit(False))
-    # Where the run that is open at a slice's end began, unless it has been open since before the slice.
-    begun = F.when(~F.col("_continues") | (F.col("_last") > F.col("start")), F.col("_last"))
-    openings = edges.withColumn("_continues", continues).withColumn("_begun", begun).withColumn(
-        "_opening", F.max("_begun").over(earlier(PAIR))).where("_continues").select("slice", *PAIR, "start", "_opening")
-    joined = runs.join(openings, ["slice", *PAIR, "start"], "left").withColumn("start", F.coalesce("_opening", "start"))
-    return spread(joined, [*PAIR, "start"], runs).groupBy(*PAIR, "start").agg(
+    records = sliced(_between_pairs(flows), PAIR, "us", "pair-records", width=max(max_gap, 1))
+    parts = materialize(records.groupBy("slice", *PAIR).agg(
+        F.min("us").alias("start"), F.max("us").alias("end"), F.count(F.lit(1)).alias("n_records"),
+        F.sum(F.when(F.col("by_a"), F.col("bytes")).otherwise(0)).alias("bytes_a"),
+        F.sum(F.when(F.col("by_a"), 0).otherwise(F.col("bytes"))).alias("bytes_b")), "conversation-parts")
+    before = earlier(PAIR)
+    pause = F.col("start") - F.max("end").over(before)
+    begins = F.when(pause.isNull() | (pause > max_gap), F.col("start"))
+    return spread(parts, PAIR).withColumn("_begins", begins).withColumn(
+        "start", F.coalesce("_begins", F.max("_begins").over(before))).groupBy(*PAIR, "start").agg(
         F.max("end").alias("end"), *[F.sum(c).alias(c) for c in ("n_records", "bytes_a", "bytes_b")]).select(
         *PAIR, F.timestamp_micros("start").alias("started_at"), F.timestamp_micros("end").alias("ended_at"),
         "n_records", "bytes_a", "bytes_b")
@@ -89,17 +79,26 @@ def peaks(talks: DataFrame) -> DataFrame:
     """Per host, its number of conversations, how many were open at once at most, and when that was first so.
 
     A conversation is open from its start to its end, both included, and counts once for a host that talks to itself.
+    Each slice of time finds its own peak first; what was open before it is added to that.
     """
+    def moment(us: str, opened: int, closed: int) -> F.Column:
+        return F.struct(F.col(us).alias("us"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed"))
+
     hosts = F.explode(F.array_distinct(F.array(*PAIR))).alias("host")
-    ends = talks.select("started_at", "ended_at", hosts).select("host", F.inline(F.array(
-        F.struct(F.unix_micros("started_at").alias("us"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
-        F.struct(F.unix_micros("ended_at").alias("us"), F.lit(0).alias("opened"), F.lit(1).alias("closed")))))
-    moments = ends.groupBy("host", "us").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
-    after = running_sums(moments.withColumn("_change", F.col("opened") - F.col("closed")), ["host"], "us", "_change",
-                         "open-conversations")
+    moments = F.when(F.col("start") == F.col("end"), F.array(moment("start", 1, 1))).otherwise(
+        F.array(moment("start", 1, 0), moment("end", 0, 1)))
+    ends = materialize(talks.select(F.unix_micros("started_at").alias("start"), F.unix_micros("ended_at").alias("end"),
+                                    hosts).select("host", F.inline(moments)), "conversation-ends")
+    rows = sliced(ends, ["host"], "us", "conversation-ends", width=even_width(ends, "us"))
+    now = inside(["host"]).orderBy("us")
     # What closes at a moment is still open then.
-    best = F.max(F.struct((F.col("running") + F.col("closed")).alias("peak"), (-F.col("us")).alias("_us")))
-    # Rows are sorted by slice and host already; sorting them by host alone would hold them a second time.
-    in_slices = after.groupBy("slice", "host").agg(F.sum("opened").alias("_n"), best.alias("_best"))
-    return in_slices.groupBy("host").agg(F.sum("_n").alias("n_conversations"), F.max("_best").alias("_best")).select(
+    closed = F.sum("closed").over(now.rangeBetween(Window.unboundedPreceding, -1))
+    own = F.sum("opened").over(now.rangeBetween(Window.unboundedPreceding, Window.currentRow)) - F.coalesce(closed, F.lit(0))
+    in_slices = spread(rows, ["slice", "host"], ends).withColumn("_open", own).groupBy("slice", "host").agg(
+        F.sum("opened").alias("_n"), F.sum(F.col("opened") - F.col("closed")).alias("_change"),
+        F.max(F.struct("_open", (-F.col("us")).alias("_us"))).alias("_best")).withColumnRenamed("slice", "_since")
+    after = running_sums(in_slices, ["host"], "_since", "_change", "open-conversations")
+    peak = F.col("running") - F.col("_change") + F.col("_best._open")
+    return after.groupBy("host").agg(F.sum("_n").alias("n_conversations"), F.max(
+        F.struct(peak.alias("peak"), F.col("_best._us").alias("_us"))).alias("_best")).select(
         "host", "n_conversations", "_best.peak", F.timestamp_micros(-F.col("_best._us")).alias("peak_at"))

@@ -2,7 +2,8 @@
 
 Rows are put in one global order, keys first, and cut into slices of similar size, so a
 busy key spreads over many slices. Windows then work inside a slice. What they need from
-earlier or later slices comes from a small table with one row per slice and key.
+earlier or later slices comes from a small table with one row per slice and key. Slices may
+also be stretches of fixed width, which takes no order.
 """
 
 from __future__ import annotations
@@ -24,8 +25,21 @@ def _tasks(stored: DataFrame) -> list[int]:
     return [max(n, stored.sparkSession.sparkContext.defaultParallelism)] if n > 1 else []
 
 
-def sliced(df: DataFrame, keys: list[str], order: str, name: str) -> DataFrame:
-    """``df``, stored, with the number of each row's ``slice``; rows equal in keys and order share one."""
+def even_width(stored: DataFrame, order: str) -> int:
+    """How wide slices over the whole number ``order`` may be to hold ``SLICE_ROWS`` rows of all keys on average at most."""
+    least, most, n = stored.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
+    slices = max(math.ceil(n / SLICE_ROWS), stored.sparkSession.sparkContext.defaultParallelism)
+    return math.ceil((most - least + 1) / slices) if n else 1
+
+
+def sliced(df: DataFrame, keys: list[str], order: str, name: str, width: int | None = None) -> DataFrame:
+    """``df``, stored, with the number of each row's ``slice``; rows equal in keys and order share one.
+
+    With ``width``, a slice is a stretch of so many units of the whole number ``order``, and its number
+    is where it begins. That takes no look at other rows, so ``df`` is neither stored nor moved.
+    """
+    if width:
+        return df.withColumn("slice", F.col(order) - F.pmod(F.col(order), F.lit(width)))
     stored = materialize(df, name)  # finding the cuts would compute it again
     return materialize(stored.repartitionByRange(*_tasks(stored), *keys, order).withColumn("slice", F.spark_partition_id()), name)
 

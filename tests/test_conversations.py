@@ -9,6 +9,7 @@ from conftest import lines_df
 from flowlex.operators import conversations as ops
 from flowlex.operators import slices
 from flowlex.operators.slices import exact_percentiles, running_sums
+from flowlex.session import materialize
 from flowlex.sources.traces import parse_adus, with_roles
 
 GAP = 1_000_000
@@ -97,6 +98,29 @@ def test_no_records(spark):
     assert ops.peaks(ops.conversations(flows)).collect() == []
 
 
+def test_a_busy_pair_is_summed_before_it_is_stored(spark, monkeypatch):
+    stored = []
+
+    def counted(df, name):
+        table = materialize(df, name)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(ops, "materialize", counted)
+    monkeypatch.setattr(slices, "materialize", counted)
+    # Invented records, one a second.
+    flows = with_roles(parse_adus(lines_df(spark, [f"ADU: {i}.5 a.1 > b.2 1" for i in range(500)])))
+    assert [(_us(r.started_at), _us(r.ended_at), *r[4:]) for r in ops.conversations(flows).collect()] == [
+        (500_000, 499_500_000, 500, 500, 0)]
+    assert stored == [1]
+
+
+def test_without_a_pause_each_moment_is_a_conversation(spark):
+    flows = with_roles(parse_adus(lines_df(spark, [f"ADU: 1.{us:06d} a.1 > b.2 1" for us in (3, 3, 4, 6)])))
+    assert sorted((_us(r.started_at), r.n_records) for r in ops.conversations(flows, 0).collect()) == [
+        (1_000_003, 2), (1_000_004, 1), (1_000_006, 1)]
+
+
 def test_running_sums_and_percentiles_of_a_hot_key(spark):
     rows = [("hot" if i % 10 else f"k{i}", (i * 37) % 1009) for i in range(1000)]
     df = spark.createDataFrame(rows, "key string, v int")
